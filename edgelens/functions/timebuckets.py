@@ -28,18 +28,18 @@ def _day_from_wall(wall: Column) -> Column:
 
 def local_day(ts: Column, tz: str = LOCAL_TZ) -> Column:
     """``yyyyMMdd`` of the instant in zone ``tz``; NULL for a NULL instant."""
-    return _day_from_wall(_wall_millis(ts, tz))
+    return F.when(ts.isNotNull(), _day_from_wall(_wall_millis(ts, tz)))
 
 
 def local_minute(ts: Column, tz: str = LOCAL_TZ) -> Column:
     """``yyyyMMddHHmm`` of the instant in zone ``tz``; NULL for a NULL instant."""
     wall = _wall_millis(ts, tz)
     in_day = F.pmod(wall, F.lit(_MS_PER_DAY))
-    return F.concat(
+    return F.when(ts.isNotNull(), F.concat(
         _day_from_wall(wall),
         F.format_string(
             "%02d%02d",
             (in_day / F.lit(3_600_000)).cast("int"),
             F.pmod((in_day / F.lit(60_000)).cast("long"), F.lit(60)).cast("int"),
         ),
-    )
+    ))
