@@ -32,9 +32,11 @@ from edgelens.operators.requests import (
     unwrap_envelopes as unwrap,
     valid_requests,
 )
-from edgelens.plans.inputs import RANGE_SEARCH_TEXT, VENDOR_PLACEHOLDER, Inputs
+from edgelens.config import fresh_folder
+from edgelens.operators import documents as docs
+from edgelens.plans.inputs import BANDWIDTH_INDEX, RANGE_SEARCH_TEXT, VENDOR_PLACEHOLDER, Inputs
 from edgelens.schemas import POSITION
-from edgelens.sinks.reports import write_quarantine
+from edgelens.sinks.reports import write_documents, write_quarantine
 
 STRUCTURED_COLUMNS = POSITION + [
     "edge_host",
@@ -318,3 +320,36 @@ def unowned_domain_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Served domains with no real customer, per local day."""
     inputs = Inputs(spark, folder)
     return rep.unowned_domain_traffic(_count_rows(inputs, ["domain", "day"]), inputs.owner_dim())
+
+
+# -------------------------------------------------------------- documents
+
+
+def _indexed(spark: SparkSession, documents: DataFrame, target: str | None, purpose: str) -> DataFrame:
+    return write_documents(documents, target or fresh_folder(spark, purpose))
+
+
+def domain_request_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Per-domain minute counts written as documents to the index of their day."""
+    rendered = docs.domain_request_documents(requests_by_domain(spark, folder))
+    return _indexed(spark, rendered, target, "domain_request_documents")
+
+
+def owner_request_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Per-customer minute counts written as documents to the index of their day."""
+    rendered = docs.owner_request_documents(requests_by_known_owner(spark, folder))
+    return _indexed(spark, rendered, target, "owner_request_documents")
+
+
+def geo_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Per-domain province and ISP counts written to the geographic index of their day."""
+    rendered = docs.geo_documents(geo_by_domain(spark, folder))
+    return _indexed(spark, rendered, target, "geo_documents")
+
+
+def bandwidth_documents(
+    spark: SparkSession, folder: str, target: str | None = None, index_name: str = BANDWIDTH_INDEX
+) -> DataFrame:
+    """Per-domain minute bandwidth appended to one fixed index."""
+    rendered = docs.bandwidth_documents(bandwidth_by_domain(spark, folder), index_name)
+    return _indexed(spark, rendered, target, "bandwidth_documents")

@@ -17,7 +17,8 @@ from edgelens.config import fresh_folder
 
 
 def _read_back(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+    # Partition columns come back last; restore the written column order.
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
 
 
 def write_table(
