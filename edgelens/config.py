@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Local time of the edge fleet: reports bucket requests by UTC+8 minutes.
 LOCAL_TZ = "+08:00"
@@ -58,3 +58,17 @@ def scratch_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the scratch root for one run of a job."""
     return f"{scratch_root(spark)}/edgelens/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the scratch root and read it back.
+
+    Cuts the lineage of a small, reused intermediate table in one job (an
+    RDD checkpoint computes its input twice), and the read-back carries
+    real file sizes for the optimizer's join choices.  The folder lives in
+    the cluster's shared checkpoint location, so a lost executor never
+    loses it.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from edgelens.config import (
     DEFAULT_CARRIER_PLACEHOLDER,
+    materialize,
     UNLOCATED_CARRIER,
     UNLOCATED_LOCATION,
 )
@@ -35,14 +36,18 @@ PREFIX_BITS = 16
 _RANGE_ORDER = ["ip_start", "ip_end", "location", "carrier"]
 
 
-def parse_ip_ranges(ranges: DataFrame, placeholder: str = DEFAULT_CARRIER_PLACEHOLDER) -> DataFrame:
-    """Distinct numeric ``[ip_start, ip_end, location, carrier]`` rows.
+def parse_ip_ranges(
+    ranges: DataFrame, placeholder: str = DEFAULT_CARRIER_PLACEHOLDER, distinct: bool = True
+) -> DataFrame:
+    """Numeric ``[ip_start, ip_end, location, carrier]`` rows.
 
     Rows whose bounds do not parse, or whose start exceeds the end, are left
-    out; the vendor's no-data carrier ``placeholder`` becomes ''.
+    out; the vendor's no-data carrier ``placeholder`` becomes ''.  Repeated
+    rows collapse unless ``distinct`` is false (for consumers that group by
+    start anyway, which saves a shuffle).
     """
     carrier = F.when(F.col("carrier") == F.lit(placeholder), F.lit("")).otherwise(F.col("carrier"))
-    return (
+    parsed = (
         ranges.select(
             ipv4_to_number(F.col("begin_ip")).alias("ip_start"),
             ipv4_to_number(F.col("end_ip")).alias("ip_end"),
@@ -54,8 +59,8 @@ def parse_ip_ranges(ranges: DataFrame, placeholder: str = DEFAULT_CARRIER_PLACEH
             & F.col("ip_end").isNotNull()
             & (F.col("ip_start") <= F.col("ip_end"))
         )
-        .distinct()
     )
+    return parsed.distinct() if distinct else parsed
 
 
 def ip_range_dimension(
@@ -173,7 +178,7 @@ class GeoIndex:
 
     ``table`` lists each disjoint lookup interval under every /16 prefix it
     touches, with its location and carrier and, when labels were given,
-    the normalised province and ISP names.  It is checkpointed once, so
+    the normalised province and ISP names.  It is materialised once, so
     each use (a job, or every micro-batch of a stream) reads it instead of
     recomputing the range scans.
     """
@@ -193,17 +198,17 @@ def build_geo_index(
     province_vocab: DataFrame | None = None,
     isp_vocab: DataFrame | None = None,
 ) -> GeoIndex:
-    """Build and checkpoint the prefix index of parsed range rows.
+    """Build and materialise the prefix index of parsed range rows.
 
     ``ranges`` has ``[ip_start, ip_end, location, carrier]`` (the output of
-    ``parse_ip_ranges`` or ``ip_range_dimension``).  With both vocabularies
-    the index also carries the normalised province and ISP names.  The
-    parsed ranges and the label table are each materialised once, since
-    several steps read them.  Fails when the range table has no usable row.
+    ``parse_ip_ranges`` or ``ip_range_dimension``; repeated rows are fine).
+    With both vocabularies the index also carries the normalised province
+    and ISP names.  The label table is materialised once, since several
+    steps read it.  Fails when the range table has no usable row.
     """
-    from edgelens.operators.labels import location_labels
+    from edgelens.operators.labels import label_table
 
-    ranges = ranges.select(*_RANGE_ORDER).checkpoint(eager=True)
+    ranges = ranges.select(*_RANGE_ORDER)
     if ranges.limit(1).count() == 0:
         raise ValueError("the IP range table is missing or has no usable rows")
     intervals = lookup_intervals(ranges)
@@ -215,29 +220,26 @@ def build_geo_index(
     ]
     unlocated = (None, None)
     if province_vocab is not None and isp_vocab is not None:
-        names = (
-            location_labels(ranges, province_vocab, isp_vocab)
-            .select("location", "carrier", "province", "isp")
-            .checkpoint(eager=True)
-        )
-        intervals = intervals.join(
-            F.broadcast(names) if fits_broadcast(names) else names, ["location", "carrier"], "left"
-        )
-        cols += [F.col("province").alias("_lk_province"), F.col("isp").alias("_lk_isp")]
-        row = (
-            names.where(
-                (F.col("location") == F.lit(UNLOCATED_LOCATION))
-                & (F.col("carrier") == F.lit(UNLOCATED_CARRIER))
+        table = materialize(label_table(ranges, province_vocab, isp_vocab), "ip_labels")
+        small = fits_broadcast(table)
+        for kind, text_col, out in (("province", "location", "province"), ("isp", "carrier", "isp")):
+            names = table.where(F.col("kind") == kind).select(
+                F.col("text").alias(text_col), F.col("name").alias(out)
             )
-            .select("province", "isp")
-            .first()
-        )
-        if row is not None:
-            unlocated = (row["province"], row["isp"])
+            intervals = intervals.join(F.broadcast(names) if small else names, text_col, "left")
+        cols += [F.col("province").alias("_lk_province"), F.col("isp").alias("_lk_isp")]
+        picked = {
+            r["kind"]: r["name"]
+            for r in table.where(
+                ((F.col("kind") == "province") & (F.col("text") == F.lit(UNLOCATED_LOCATION)))
+                | ((F.col("kind") == "isp") & (F.col("text") == F.lit(UNLOCATED_CARRIER)))
+            ).collect()
+        }
+        unlocated = (picked.get("province"), picked.get("isp"))
     prefixes = F.explode(
         F.sequence(F.shiftright("ip_start", PREFIX_BITS), F.shiftright("ip_end", PREFIX_BITS))
     )
-    table = intervals.select(prefixes.alias("_lk_prefix"), *cols).checkpoint(eager=True)
+    table = materialize(intervals.select(prefixes.alias("_lk_prefix"), *cols), "ip_prefix_index")
     return GeoIndex(table, fits_broadcast(table), *unlocated)
 
 

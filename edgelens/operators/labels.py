@@ -36,15 +36,10 @@ def _vocab_shape(vocab: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["width"] or 0)
 
 
-def label_matches(texts: DataFrame, text_col: str, vocab: DataFrame) -> DataFrame:
-    """``[text_col, name, code]``: the chosen vocabulary entry for each text.
-
-    ``texts`` should hold distinct texts; the result has one row per text.
-    """
-    entries_n, width = _vocab_shape(vocab)
-    text = F.col(text_col)
+def _substrings(text: F.Column, width: int) -> F.Column:
+    """Distinct non-empty substrings of ``text`` no longer than ``width``."""
     n = F.length(text)
-    subs = F.array_distinct(
+    return F.array_distinct(
         F.flatten(
             F.transform(
                 F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
@@ -55,33 +50,73 @@ def label_matches(texts: DataFrame, text_col: str, vocab: DataFrame) -> DataFram
             )
         )
     )
-    pieces = texts.select(text, F.explode(subs).alias("_piece")).where(F.length("_piece") > 0)
-    entries = vocab.select("name", "code")
+
+
+def tagged_label_matches(texts: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Chosen entry per ``(kind, text)``, for several vocabularies at once.
+
+    ``texts`` has ``[kind, text]`` (distinct), ``vocab`` has ``[kind, name,
+    code]``; a text is matched only against entries of its own kind.
+    Returns ``[kind, text, name, code]`` with one row per input text.
+    """
+    entries_n, width = _vocab_shape(vocab)
+    pieces = texts.select("kind", "text", F.explode(_substrings(F.col("text"), width)).alias("_piece")).where(
+        F.length("_piece") > 0
+    )
+    entries = vocab.select("kind", "name", "code")
     if entries_n <= BROADCAST_ROW_LIMIT:
         entries = F.broadcast(entries)
-    by_name = pieces.join(entries, pieces["_piece"] == entries["name"]).select(
-        text, F.lit(0).alias("_kind"), "name", "code"
-    )
-    by_code = pieces.join(entries, pieces["_piece"] == entries["code"]).select(
-        text, F.lit(1).alias("_kind"), "name", "code"
+    by_name = pieces.join(entries.withColumnRenamed("name", "_piece").withColumn("name", F.col("_piece")), ["kind", "_piece"])
+    by_code = pieces.join(entries.withColumnRenamed("code", "_piece").withColumn("code", F.col("_piece")), ["kind", "_piece"])
+    candidates = by_name.select("kind", "text", F.lit(0).alias("_rank"), "name", "code").unionByName(
+        by_code.select("kind", "text", F.lit(1).alias("_rank"), "name", "code")
     )
     best = (
-        by_name.unionByName(by_code)
-        .groupBy(text_col)
-        .agg(
-            F.min(
-                F.struct("_kind", (-F.length("name")).alias("_neg_len"), "name", "code")
-            ).alias("_best")
-        )
-        .select(text_col, F.col("_best.name").alias("name"), F.col("_best.code").alias("code"))
+        candidates.groupBy("kind", "text")
+        .agg(F.min(F.struct("_rank", (-F.length("name")).alias("_neg_len"), "name", "code")).alias("_best"))
+        .select("kind", "text", F.col("_best.name").alias("name"), F.col("_best.code").alias("code"))
     )
-    return texts.join(best, text_col, "left").select(
-        text_col,
+    return texts.join(best, ["kind", "text"], "left").select(
+        "kind",
+        "text",
         F.coalesce("name", F.lit(UNKNOWN_LABEL_NAME)).alias("name"),
         F.coalesce("code", F.lit(UNKNOWN_LABEL_CODE)).alias("code"),
     )
 
 
+def label_matches(texts: DataFrame, text_col: str, vocab: DataFrame) -> DataFrame:
+    """``[text_col, name, code]``: the chosen vocabulary entry for each text.
+
+    ``texts`` should hold distinct texts; the result has one row per text.
+    """
+    tagged = texts.select(F.lit("v").alias("kind"), F.col(text_col).alias("text"))
+    chosen = tagged_label_matches(tagged, vocab.select(F.lit("v").alias("kind"), "name", "code"))
+    return chosen.select(F.col("text").alias(text_col), "name", "code")
+
+
+def label_table(ranges: DataFrame, province_vocab: DataFrame, isp_vocab: DataFrame) -> DataFrame:
+    """``[kind, text, name, code]`` for every location (kind ``province``)
+    and carrier (kind ``isp``) of the ranges, plus the texts given to
+    clients outside every range.  Province depends only on the location and
+    ISP only on the carrier, so the two are matched independently, in one
+    pass.
+    """
+    spark = ranges.sparkSession
+    unlocated = spark.createDataFrame(
+        [("province", UNLOCATED_LOCATION), ("isp", UNLOCATED_CARRIER)], "kind string, text string"
+    )
+    texts = (
+        ranges.select(F.lit("province").alias("kind"), F.col("location").alias("text"))
+        .unionByName(ranges.select(F.lit("isp").alias("kind"), F.col("carrier").alias("text")))
+        .unionByName(unlocated)
+        .distinct()
+    )
+    vocab = province_vocab.select(F.lit("province").alias("kind"), "name", "code").unionByName(
+        isp_vocab.select(F.lit("isp").alias("kind"), "name", "code")
+    )
+    return tagged_label_matches(texts, vocab)
+
+
 def location_labels(dim: DataFrame, province_vocab: DataFrame, isp_vocab: DataFrame) -> DataFrame:
     """Province and ISP names and codes for every (location, carrier) pair.
 
@@ -92,14 +127,15 @@ def location_labels(dim: DataFrame, province_vocab: DataFrame, isp_vocab: DataFr
         [(UNLOCATED_LOCATION, UNLOCATED_CARRIER)], "location string, carrier string"
     )
     pairs = dim.select("location", "carrier").unionByName(unlocated).distinct()
-    provinces = label_matches(pairs.select("location").distinct(), "location", province_vocab)
-    isps = label_matches(pairs.select("carrier").distinct(), "carrier", isp_vocab)
+    table = label_table(dim, province_vocab, isp_vocab)
+    provinces = table.where(F.col("kind") == "province").select(
+        F.col("text").alias("location"), F.col("name").alias("province"), F.col("code").alias("province_code")
+    )
+    isps = table.where(F.col("kind") == "isp").select(
+        F.col("text").alias("carrier"), F.col("name").alias("isp"), F.col("code").alias("isp_code")
+    )
     return (
         pairs.join(provinces, "location", "left")
-        .withColumnRenamed("name", "province")
-        .withColumnRenamed("code", "province_code")
         .join(isps, "carrier", "left")
-        .withColumnRenamed("name", "isp")
-        .withColumnRenamed("code", "isp_code")
         .select("location", "carrier", "province", "province_code", "isp", "isp_code")
     )

@@ -255,3 +255,76 @@ def merge_partials(partials: DataFrame, keys: list[str], measures: list[str]) ->
     Idempotent: merging merged rows again changes nothing.
     """
     return partials.groupBy(*keys).agg(*[F.sum(m).cast("long").alias(m) for m in measures])
+
+
+# ------------------------------------------------------ all reports at once
+
+_DIMENSIONS = ["domain", "owner_id", "mime", "browser", "os", "province", "isp", "minute"]
+
+# Grouping sets and the reports each one feeds.  Page views share the
+# (domain|owner, minute) sets with the request counts.
+_REPORT_SETS = [
+    (["domain", "minute"], ["requests_by_domain", "page_views_by_domain"]),
+    (["owner_id", "minute"], ["requests_by_owner", "page_views_by_owner"]),
+    (["domain", "mime", "minute"], ["file_types_by_domain"]),
+    (["owner_id", "mime", "minute"], ["file_types_by_owner"]),
+    (["domain", "browser", "minute"], ["browsers_by_domain"]),
+    (["owner_id", "browser", "minute"], ["browsers_by_owner"]),
+    (["domain", "owner_id", "os", "minute"], ["os_by_domain"]),
+    (["owner_id", "os", "minute"], ["os_by_owner"]),
+    (["domain", "province", "isp", "minute"], ["geo_by_domain"]),
+    (["owner_id", "province", "isp", "minute"], ["geo_by_owner"]),
+]
+
+ALL_REPORT_COLUMNS = ["report"] + _DIMENSIONS + ["day", "requests", "bytes"]
+
+
+def _grouping_id(keys: list[str]) -> int:
+    n = len(_DIMENSIONS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(_DIMENSIONS) if c not in keys)
+
+
+def all_minute_reports(enriched: DataFrame, owner_dim: DataFrame) -> DataFrame:
+    """All twelve per-minute reports, per domain and per owner, in one pass.
+
+    ``enriched`` has ``domain, minute, bytes, mime, browser, os, province,
+    isp``.  Requests are first aggregated to the finest key of all reports
+    (one shuffle with map-side partials), owners are attached to those rows,
+    and a single grouping-sets aggregation derives every report from them
+    (a second, small shuffle).  The result is long: ``report`` names the
+    report, its keys are filled and the other key columns are NULL;
+    ``requests`` holds page views for the page-view reports and ``bytes``
+    is set only for the file-type reports.
+    """
+    finest = ["domain", "minute", "mime", "browser", "os", "province", "isp"]
+    base = enriched.groupBy(*finest).agg(
+        _count().alias("requests"),
+        F.sum("bytes").cast("long").alias("bytes"),
+        F.count(F.when(F.col("mime") == F.lit(PAGE_MIME), F.lit(1))).alias("page_views"),
+    )
+    owned = add_owner(base, owner_dim, salt_from=["minute", "mime", "browser"])
+    sets = [keys for keys, _ in _REPORT_SETS]
+    rolled = owned.groupingSets(sets, *_DIMENSIONS).agg(
+        F.sum("requests").cast("long").alias("requests"),
+        F.sum("bytes").cast("long").alias("bytes"),
+        F.sum("page_views").cast("long").alias("page_views"),
+        F.grouping_id().alias("_gid"),
+    )
+    outputs = None
+    for keys, reports in _REPORT_SETS:
+        gid = _grouping_id(keys)
+        entries = []
+        for report in reports:
+            measure = "page_views" if report.startswith("page_views") else "requests"
+            size = F.col("bytes") if report.startswith("file_types") else F.lit(None).cast("long")
+            entries.append(F.struct(F.lit(report).alias("r"), F.col(measure).alias("m"), size.alias("b")))
+        chosen = F.array(*entries)
+        outputs = F.when(F.col("_gid") == gid, chosen) if outputs is None else outputs.when(F.col("_gid") == gid, chosen)
+    exploded = rolled.select(*_DIMENSIONS, F.explode(outputs).alias("_o"))
+    return exploded.where(F.col("_o.m") > 0).select(
+        F.col("_o.r").alias("report"),
+        *_DIMENSIONS,
+        _day_of(),
+        F.col("_o.m").alias("requests"),
+        F.col("_o.b").alias("bytes"),
+    )

@@ -65,20 +65,22 @@ def dedupe_positions(df: DataFrame) -> DataFrame:
 def structure_lines(df: DataFrame, line: str = "message", tz: str = LOCAL_TZ) -> DataFrame:
     """Add the typed request fields parsed from the access line ``line``.
 
-    ``reject_reason`` is emitted through a one-row generator.  A validity
-    filter downstream then stays above the parse instead of being pushed
-    below it with the JSON and split expressions inlined, which would parse
-    every record twice.  Fields nobody reads (``user_agent``, ``minute``,
-    ``day`` ...) are projected above the generator and pruned when unused.
+    The parsed fields, and then ``reject_reason``, are emitted through
+    one-row generators.  Filters downstream (validity, ``bytes <> 0``, a
+    MIME test) then stay above the parse instead of being pushed below it
+    with the JSON and split expressions inlined, which would parse every
+    record twice.  Fields nobody reads (``user_agent``, ``minute``, ``day``
+    ...) are projected above the generators and pruned when unused.
     """
-    parsed = (
-        df.withColumn("_tok", al.tokens(F.col(line)))
-        .withColumn("event_time", al.event_time(F.get(F.col("_tok"), 0)))
-        .withColumn("bytes", al.response_bytes(F.get(F.col("_tok"), 4)))
-        .withColumn("url", F.get(F.col("_tok"), 6))
-        .withColumn("mime", F.get(F.col("_tok"), 9))
-        .withColumn("domain", al.url_domain(F.col("url")))
+    tok = F.col("_tok")
+    fields = F.struct(
+        al.event_time(F.get(tok, 0)).alias("event_time"),
+        al.response_bytes(F.get(tok, 4)).alias("bytes"),
+        F.get(tok, 6).alias("url"),
+        F.get(tok, 9).alias("mime"),
+        al.url_domain(F.get(tok, 6)).alias("domain"),
     )
+    parsed = df.withColumn("_tok", al.tokens(F.col(line))).select("*", F.inline(F.array(fields)))
     reason = al.reject_reason(
         F.col(line), F.col("event_time"), F.col("domain"), F.col("bytes"), F.col("mime")
     )

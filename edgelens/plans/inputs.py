@@ -8,7 +8,7 @@ from edgelens.config import LOCAL_TZ
 from edgelens.operators.iprange import GeoIndex, build_geo_index, ip_range_dimension, parse_ip_ranges
 from edgelens.operators.labels import location_labels
 from edgelens.operators.owners import owner_dimension
-from edgelens.sources import table_path
+from edgelens.sources import spread_small_input, table_path
 from edgelens.sources.archive import read_archive
 from edgelens.sources.dimensions import load_owners, read_ip_ranges, read_vocabulary
 from edgelens.sources.logs import read_log_records
@@ -39,10 +39,10 @@ class Inputs:
         return table_path(self.folder, name)
 
     def records(self) -> DataFrame:
-        return read_log_records(self.spark, self.path("log_envelopes"))
+        return spread_small_input(read_log_records(self.spark, self.path("log_envelopes")))
 
     def archive_day(self, day: str) -> DataFrame:
-        return read_archive(self.spark, self.path("archive_lines"), day)
+        return spread_small_input(read_archive(self.spark, self.path("archive_lines"), day))
 
     def owners(self) -> DataFrame:
         return load_owners(self.spark, self.path("domain_owners"))
@@ -62,8 +62,8 @@ class Inputs:
         return parse_ip_ranges(self.raw_ranges(), placeholder)
 
     def geo_index(self, labelled: bool = True, placeholder: str = VENDOR_PLACEHOLDER) -> GeoIndex:
-        """Checkpointed prefix index, with province and ISP when ``labelled``."""
-        ranges = self.parsed_ranges(placeholder)
+        """Materialised prefix index, with province and ISP when ``labelled``."""
+        ranges = parse_ip_ranges(self.raw_ranges(), placeholder, distinct=False)
         if not labelled:
             return build_geo_index(ranges)
         return build_geo_index(ranges, self.province_vocab(), self.isp_vocab())

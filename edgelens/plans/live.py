@@ -196,81 +196,53 @@ def live_request_reports(
     return rep.merge_partials(rows, ["report", "domain", "owner_id", "minute", "day"], ["requests"])
 
 
-_ALL_REPORT_SHAPES = {
-    "requests_by_domain": (["domain", "minute", "day"], ["requests"]),
-    "requests_by_owner": (["owner_id", "minute", "day"], ["requests"]),
-    "file_types_by_domain": (["domain", "mime", "minute", "day"], ["requests", "bytes"]),
-    "file_types_by_owner": (["owner_id", "mime", "minute", "day"], ["requests", "bytes"]),
-    "page_views_by_domain": (["domain", "minute", "day"], ["page_views"]),
-    "page_views_by_owner": (["owner_id", "minute", "day"], ["page_views"]),
-    "browsers_by_domain": (["domain", "browser", "minute", "day"], ["requests"]),
-    "browsers_by_owner": (["owner_id", "browser", "minute", "day"], ["requests"]),
-    "os_by_domain": (["domain", "owner_id", "os", "minute", "day"], ["requests"]),
-    "os_by_owner": (["owner_id", "os", "minute", "day"], ["requests"]),
-    "geo_by_domain": (["domain", "province", "isp", "minute", "day"], ["requests"]),
-    "geo_by_owner": (["owner_id", "province", "isp", "minute", "day"], ["requests"]),
-}
-
-_ALL_REPORT_COLUMNS = [
-    ("report", StringType()),
-    ("domain", StringType()),
-    ("owner_id", IntegerType()),
-    ("mime", StringType()),
-    ("browser", StringType()),
-    ("os", StringType()),
-    ("province", StringType()),
-    ("isp", StringType()),
-    ("minute", StringType()),
-    ("day", StringType()),
-    ("requests", LongType()),
-    ("bytes", LongType()),
-]
-
-
 def live_all_reports(
     spark: SparkSession, folder: str, root: str | None = None, options: dict[str, str] | None = None
 ) -> DataFrame:
     """Main stream: all twelve per-minute reports from one parsed stream.
 
-    Returns every report merged, in one long table: ``report`` names the
-    report, its key columns are filled and the others are NULL; page views
-    are in ``requests``.
+    Each batch is parsed and labelled once and every report is derived in
+    one aggregation, written as partial rows partitioned by report, day and
+    batch.  Returns every report merged, in one long table: ``report``
+    names the report, its key columns are filled and the others are NULL;
+    page views are in ``requests`` and ``bytes`` is set for file types.
     """
     inputs = Inputs(spark, folder)
     base = _root(spark, "live_all_reports", root)
     geo = inputs.geo_index(labelled=True)
-    query = jobs.stream_reports(
+    query = jobs.stream_report(
         _records_stream(inputs, options),
-        jobs.enrich_batch(geo, inputs.tz),
-        jobs.all_report_builders(inputs.owners),
-        f"{base}/stores",
+        jobs.all_report_partials(inputs.owners, geo, inputs.tz),
+        f"{base}/store",
         f"{base}/checkpoint",
         trigger=RUN_TO_END,
+        partition_by=["report"],
     )
     _finish(query)
-    types = dict(_ALL_REPORT_COLUMNS)
-    types["page_views"] = LongType()
-    merged = None
-    for report, (keys, measures) in _ALL_REPORT_SHAPES.items():
-        schema = StructType(
-            [StructField(c, types[c]) for c in keys if c != "day"]
-            + [StructField(m, types[m]) for m in measures]
-            + [StructField("day", StringType()), StructField("batch_id", LongType())]
-        )
-        partials = _read_store(spark, f"{base}/stores/{report}", schema)
-        rows = rep.merge_partials(partials, keys, measures)
-        if "page_views" in measures:
-            rows = rows.withColumnRenamed("page_views", "requests")
-        rows = rows.select(
-            *[
-                (F.lit(report) if c == "report" else (F.col(c) if c in rows.columns else F.lit(None)))
-                .cast(t)
-                .alias(c)
-                for c, t in _ALL_REPORT_COLUMNS
-            ]
-        )
-        merged = rows if merged is None else merged.unionByName(rows)
-    return merged
+    schema = StructType(
+        [
+            StructField("domain", StringType()),
+            StructField("owner_id", IntegerType()),
+            StructField("mime", StringType()),
+            StructField("browser", StringType()),
+            StructField("os", StringType()),
+            StructField("province", StringType()),
+            StructField("isp", StringType()),
+            StructField("minute", StringType()),
+            StructField("requests", LongType()),
+            StructField("bytes", LongType()),
+            StructField("report", StringType()),
+            StructField("day", StringType()),
+            StructField("batch_id", LongType()),
+        ]
+    )
+    partials = _read_store(spark, f"{base}/store", schema)
+    keys = [c for c in rep.ALL_REPORT_COLUMNS if c not in ("requests", "bytes")]
+    merged = partials.groupBy(*keys).agg(
+        F.sum("requests").cast("long").alias("requests"),
+        F.sum("bytes").cast("long").alias("bytes"),
+    )
+    return merged.select(*rep.ALL_REPORT_COLUMNS)
 
 
 def archive_stream(

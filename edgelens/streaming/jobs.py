@@ -81,14 +81,16 @@ def stream_report(
     trigger: dict | None = None,
     name: str | None = None,
     dedupe_delay: str = DEDUPE_DELAY,
+    partition_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Write one report's per-batch partials to ``store``.
 
     ``report(batch, batch_id)`` turns one de-duplicated batch of raw
     records into partial rows.  They land in ``day=/batch_id=`` folders
-    (``batch_id=`` only when ``by_day`` is false).
+    (``batch_id=`` only when ``by_day`` is false; ``partition_by`` adds
+    leading partition columns such as ``report``).
     """
-    parts = ["day", "batch_id"] if by_day else ["batch_id"]
+    parts = list(partition_by or []) + (["day", "batch_id"] if by_day else ["batch_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         partial = report(batch, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -97,37 +99,6 @@ def stream_report(
     return _start(records, per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)
 
 
-def stream_reports(
-    records: DataFrame,
-    prepare: Callable[[DataFrame], DataFrame],
-    reports: dict[str, Callable[[DataFrame], DataFrame]],
-    store_root: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    name: str | None = None,
-    dedupe_delay: str = DEDUPE_DELAY,
-) -> StreamingQuery:
-    """Feed several reports from one parsed stream.
-
-    Each batch is parsed and enriched once by ``prepare``, persisted, and
-    every report in ``reports`` writes its partials to
-    ``store_root/<report>`` before the batch is released.
-    """
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        prepared = prepare(batch).persist()
-        try:
-            for report_name, build in reports.items():
-                partial = build(prepared).withColumn("batch_id", F.lit(batch_id).cast("long"))
-                write_table(
-                    partial, f"{store_root}/{report_name}", ["day", "batch_id"], replace_partitions=True
-                )
-        finally:
-            prepared.unpersist()
-
-    return _start(records, per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)
-
-
 # ------------------------------------------------------- per-batch reports
 
 
@@ -216,44 +187,23 @@ def publish_request_reports(
     return _start(records, per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)
 
 
-def enrich_batch(geo: GeoIndex, tz: str = LOCAL_TZ) -> Callable[[DataFrame], DataFrame]:
-    """Parse a batch at level full and add client and location labels."""
+def all_report_partials(load_owners: OwnerLoader, geo: GeoIndex, tz: str = LOCAL_TZ) -> BatchReport:
+    """Every delivered per-minute report of one batch, from one parse.
 
-    def prepare(batch: DataFrame) -> DataFrame:
+    The batch is validated at level full and labelled (client labels are a
+    native expression, the range lookup a broadcast join against the
+    prebuilt ``geo`` index); the owner table is re-read for the batch; one
+    grouping-sets aggregation then yields all twelve reports as long rows
+    (see ``reports.all_minute_reports``).
+    """
+
+    def build(batch: DataFrame, batch_id: int) -> DataFrame:
         rows = valid_requests(structure_logs(batch, tz), "full")
         located = geolocate(add_client(rows), geo)
-        return located.select("domain", "minute", "bytes", "mime", "browser", "os", "province", "isp")
+        enriched = located.select("domain", "minute", "bytes", "mime", "browser", "os", "province", "isp")
+        return rep.all_minute_reports(enriched, owner_dimension(load_owners()))
 
-    return prepare
-
-
-def all_report_builders(load_owners: OwnerLoader) -> dict[str, Callable[[DataFrame], DataFrame]]:
-    """Every delivered per-minute report, per domain and per owner.
-
-    Owner reports roll up the batch's domain reports after re-reading the
-    owner table.
-    """
-
-    def owners() -> DataFrame:
-        return owner_dimension(load_owners())
-
-    def os_domain(e: DataFrame) -> DataFrame:
-        return rep.os_by_domain(e, owners())
-
-    return {
-        "requests_by_domain": lambda e: rep.requests_by_domain(e),
-        "requests_by_owner": lambda e: rep.requests_by_owner(rep.requests_by_domain(e), owners()),
-        "file_types_by_domain": rep.file_types_by_domain,
-        "file_types_by_owner": lambda e: rep.file_types_by_owner(rep.file_types_by_domain(e), owners()),
-        "page_views_by_domain": rep.page_views_by_domain,
-        "page_views_by_owner": lambda e: rep.page_views_by_owner(rep.page_views_by_domain(e), owners()),
-        "browsers_by_domain": rep.browsers_by_domain,
-        "browsers_by_owner": lambda e: rep.browsers_by_owner(rep.browsers_by_domain(e), owners()),
-        "os_by_domain": os_domain,
-        "os_by_owner": lambda e: rep.os_by_owner(os_domain(e)),
-        "geo_by_domain": rep.geo_by_domain,
-        "geo_by_owner": lambda e: rep.geo_by_owner(rep.geo_by_domain(e), owners()),
-    }
+    return build
 
 
 # ----------------------------------------------------------------- archive
