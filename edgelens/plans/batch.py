@@ -292,6 +292,18 @@ def geo_by_owner(spark: SparkSession, folder: str) -> DataFrame:
     return rep.geo_by_owner(domain_rows, inputs.owner_dim())
 
 
+def all_minute_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """All twelve per-minute reports in one pass over the requests.
+
+    The batch twin of the main stream: one finest-grain aggregation, owners
+    attached to its rows, one grouping-sets aggregation for every report.
+    Long rows: ``report`` names the report and its key columns are filled.
+    """
+    inputs = Inputs(spark, folder)
+    rows = _enriched(inputs, ["domain", "minute", "bytes", "mime", "browser", "os", "province", "isp"])
+    return rep.all_minute_reports(rows, inputs.owner_dim())
+
+
 def owned_domain_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Domain minute counts of real customers only, with the owner."""
     inputs = Inputs(spark, folder)
