@@ -437,3 +437,34 @@ UNION ALL
 SELECT 'ip_totalcount_sum' AS report, CAST(NULL AS VARCHAR) AS domain, owner_id, minute,
        substr(minute, 1, 8) AS day, CAST(count(*) AS BIGINT) AS requests
 FROM full_owned GROUP BY owner_id, minute"""
+
+
+def _report_select(report: str, keys: list[str], measure: str, where: str = "", with_bytes: bool = False) -> str:
+    cols = []
+    types = {"owner_id": "INTEGER"}
+    for c in ["domain", "owner_id", "mime", "browser", "os", "province", "isp"]:
+        cols.append(c if c in keys else f"CAST(NULL AS {types.get(c, 'VARCHAR')}) AS {c}")
+    size = "CAST(sum(bytes) AS BIGINT)" if with_bytes else "CAST(NULL AS BIGINT)"
+    group = ", ".join(keys + ["minute"])
+    return (
+        f"SELECT '{report}' AS report, {', '.join(cols)}, minute, substr(minute, 1, 8) AS day, "
+        f"CAST({measure} AS BIGINT) AS requests, {size} AS bytes FROM enriched {where} GROUP BY {group}"
+    )
+
+
+ALL_MINUTE_REPORTS_SQL = _ENRICHED_BASE + "\nUNION ALL\n".join(
+    [
+        _report_select("requests_by_domain", ["domain"], "count(*)"),
+        _report_select("requests_by_owner", ["owner_id"], "count(*)"),
+        _report_select("page_views_by_domain", ["domain"], "count(*)", "WHERE mime = 'text/html'"),
+        _report_select("page_views_by_owner", ["owner_id"], "count(*)", "WHERE mime = 'text/html'"),
+        _report_select("file_types_by_domain", ["domain", "mime"], "count(*)", with_bytes=True),
+        _report_select("file_types_by_owner", ["owner_id", "mime"], "count(*)", with_bytes=True),
+        _report_select("browsers_by_domain", ["domain", "browser"], "count(*)"),
+        _report_select("browsers_by_owner", ["owner_id", "browser"], "count(*)"),
+        _report_select("os_by_domain", ["domain", "owner_id", "os"], "count(*)"),
+        _report_select("os_by_owner", ["owner_id", "os"], "count(*)"),
+        _report_select("geo_by_domain", ["domain", "province", "isp"], "count(*)"),
+        _report_select("geo_by_owner", ["owner_id", "province", "isp"], "count(*)"),
+    ]
+)
