@@ -26,6 +26,12 @@ RANGE_SEARCH_TEXT = "星联"
 # The single fixed index the bandwidth documents are appended to.
 BANDWIDTH_INDEX = "edge-bandwidth"
 
+# Geo indexes already built in this application, by their inputs.  The IP
+# range file and the vocabularies are reference data that a deployment loads
+# once; rebuilding the index for every job of a session would repeat the
+# same small-table work.  ``Inputs.geo_index(refresh=True)`` rebuilds.
+_GEO_INDEXES: dict[tuple, GeoIndex] = {}
+
 
 class Inputs:
     """Readers for the tables of one folder."""
@@ -61,12 +67,28 @@ class Inputs:
         """Parsed distinct ranges, without the overlap scan."""
         return parse_ip_ranges(self.raw_ranges(), placeholder)
 
-    def geo_index(self, labelled: bool = True, placeholder: str = VENDOR_PLACEHOLDER) -> GeoIndex:
-        """Materialised prefix index, with province and ISP when ``labelled``."""
-        ranges = parse_ip_ranges(self.raw_ranges(), placeholder, distinct=False)
-        if not labelled:
-            return build_geo_index(ranges)
-        return build_geo_index(ranges, self.province_vocab(), self.isp_vocab())
+    def geo_index(
+        self, labelled: bool = True, placeholder: str = VENDOR_PLACEHOLDER, refresh: bool = False
+    ) -> GeoIndex:
+        """Materialised prefix index, with province and ISP when ``labelled``.
+
+        Built once per application for the same input tables; pass
+        ``refresh=True`` after the range table or a vocabulary changed.
+        """
+        key = (
+            self.spark.sparkContext.applicationId,
+            self.path("ip_ranges"),
+            self.path("province_vocab") if labelled else None,
+            self.path("isp_vocab") if labelled else None,
+            placeholder,
+        )
+        if refresh or key not in _GEO_INDEXES:
+            ranges = parse_ip_ranges(self.raw_ranges(), placeholder, distinct=False)
+            if labelled:
+                _GEO_INDEXES[key] = build_geo_index(ranges, self.province_vocab(), self.isp_vocab())
+            else:
+                _GEO_INDEXES[key] = build_geo_index(ranges)
+        return _GEO_INDEXES[key]
 
     def province_vocab(self) -> DataFrame:
         return read_vocabulary(self.spark, self.path("province_vocab"))

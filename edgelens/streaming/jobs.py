@@ -18,6 +18,7 @@ checkpoint, so each store belongs to exactly one checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +41,44 @@ ARCHIVE_TRIGGER = {"processingTime": "300 seconds"}
 # How long a replayed copy of a record may trail the original (broker time).
 DEDUPE_DELAY = "1 hour"
 
-BatchReport = Callable[[DataFrame, int], DataFrame]
 OwnerLoader = Callable[[], DataFrame]
 
 
+@dataclass
+class BatchReport:
+    """A per-batch report.
+
+    ``prepare`` is stateless and runs on the stream *before* position
+    de-duplication: it validates, labels and projects to the narrow columns
+    the report needs (keeping the position and ``kafka_time``), so the
+    de-duplication shuffle and state carry only those.  ``build`` turns one
+    de-duplicated batch of prepared rows into partial report rows.
+    """
+
+    prepare: Callable[[DataFrame], DataFrame]
+    build: Callable[[DataFrame, int], DataFrame]
+
+
+def narrow_requests(
+    level: str,
+    columns: list[str],
+    tz: str = LOCAL_TZ,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+    where=None,
+) -> Callable[[DataFrame], DataFrame]:
+    """Stateless step: valid requests at ``level`` with only ``columns`` kept."""
+
+    def prepare(records: DataFrame) -> DataFrame:
+        rows = valid_requests(structure_logs(records, tz), level)
+        if derive is not None:
+            rows = derive(rows)
+        if where is not None:
+            rows = rows.where(where)
+        return rows.select(*POSITION, "kafka_time", *columns)
+
+    return prepare
+
+
 def dedupe_stream(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
     """Drop replayed copies of a record position across micro-batches.
 
@@ -85,18 +120,19 @@ def stream_report(
 ) -> StreamingQuery:
     """Write one report's per-batch partials to ``store``.
 
-    ``report(batch, batch_id)`` turns one de-duplicated batch of raw
-    records into partial rows.  They land in ``day=/batch_id=`` folders
+    ``report.prepare`` narrows the raw record stream; ``report.build``
+    turns one de-duplicated batch into partial rows.  They land in
+    ``day=/batch_id=`` folders
     (``batch_id=`` only when ``by_day`` is false; ``partition_by`` adds
     leading partition columns such as ``report``).
     """
     parts = list(partition_by or []) + (["day", "batch_id"] if by_day else ["batch_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = report(batch, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        partial = report.build(batch, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_table(partial, store, parts, replace_partitions=True)
 
-    return _start(records, per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)
+    return _start(report.prepare(records), per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)
 
 
 # ------------------------------------------------------- per-batch reports
@@ -104,12 +140,10 @@ def stream_report(
 
 def domain_request_partials(tz: str = LOCAL_TZ) -> BatchReport:
     """Requests per (domain, minute) of one batch, level count."""
-
-    def build(batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = valid_requests(structure_logs(batch, tz), "count").select("domain", "minute")
-        return rep.requests_by_domain(rows)
-
-    return build
+    return BatchReport(
+        narrow_requests("count", ["domain", "minute"], tz),
+        lambda batch, batch_id: rep.requests_by_domain(batch),
+    )
 
 
 def known_owner_partials(load_owners: OwnerLoader, tz: str = LOCAL_TZ) -> BatchReport:
@@ -120,11 +154,10 @@ def known_owner_partials(load_owners: OwnerLoader, tz: str = LOCAL_TZ) -> BatchR
     """
 
     def build(batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = valid_requests(structure_logs(batch, tz), "count").select("domain", "minute")
-        owned = rep.owned_domain_requests(rep.requests_by_domain(rows), owner_dimension(load_owners()))
+        owned = rep.owned_domain_requests(rep.requests_by_domain(batch), owner_dimension(load_owners()))
         return rep.requests_by_known_owner(owned)
 
-    return build
+    return BatchReport(narrow_requests("count", ["domain", "minute"], tz), build)
 
 
 def bandwidth_partials(tz: str = LOCAL_TZ) -> BatchReport:
@@ -136,14 +169,11 @@ def bandwidth_partials(tz: str = LOCAL_TZ) -> BatchReport:
     """
 
     def build(batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = valid_requests(structure_logs(batch, tz), "bytes").select("domain", "minute", "bytes")
-        return (
-            rows.where(F.col("bytes") != 0)
-            .groupBy("domain", "minute")
-            .agg(F.sum("bytes").cast("long").alias("bytes"))
-        )
+        return batch.groupBy("domain", "minute").agg(F.sum("bytes").cast("long").alias("bytes"))
 
-    return build
+    return BatchReport(
+        narrow_requests("bytes", ["domain", "minute", "bytes"], tz, where=F.col("bytes") != 0), build
+    )
 
 
 def publish_request_reports(
@@ -168,8 +198,7 @@ def publish_request_reports(
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = valid_requests(structure_logs(batch, tz), "full").select("domain", "minute")
-        domain_counts = rep.requests_by_domain(rows).persist()
+        domain_counts = rep.requests_by_domain(batch).persist()
         try:
             owner_counts = rep.requests_by_owner(domain_counts, owner_dimension(load_owners()))
             values = report_records("ip_totalcount", domain_counts).unionByName(
@@ -184,26 +213,29 @@ def publish_request_reports(
 
     if not kafka_servers and not path:
         raise ValueError("either kafka_servers or path is required")
-    return _start(records, per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)
+    prepared = narrow_requests("full", ["domain", "minute"], tz)(records)
+    return _start(prepared, per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)
 
 
 def all_report_partials(load_owners: OwnerLoader, geo: GeoIndex, tz: str = LOCAL_TZ) -> BatchReport:
     """Every delivered per-minute report of one batch, from one parse.
 
-    The batch is validated at level full and labelled (client labels are a
-    native expression, the range lookup a broadcast join against the
-    prebuilt ``geo`` index); the owner table is re-read for the batch; one
-    grouping-sets aggregation then yields all twelve reports as long rows
-    (see ``reports.all_minute_reports``).
+    Records are validated at level full and labelled before de-duplication
+    (client labels are a native expression, the range lookup a broadcast
+    join against the prebuilt ``geo`` index); per batch the owner table is
+    re-read and one grouping-sets aggregation yields all twelve reports as
+    long rows (see ``reports.all_minute_reports``).
     """
 
+    def derive(rows: DataFrame) -> DataFrame:
+        return geolocate(add_client(rows), geo)
+
+    columns = ["domain", "minute", "bytes", "mime", "browser", "os", "province", "isp"]
+
     def build(batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = valid_requests(structure_logs(batch, tz), "full")
-        located = geolocate(add_client(rows), geo)
-        enriched = located.select("domain", "minute", "bytes", "mime", "browser", "os", "province", "isp")
-        return rep.all_minute_reports(enriched, owner_dimension(load_owners()))
+        return rep.all_minute_reports(batch.select(*columns), owner_dimension(load_owners()))
 
-    return build
+    return BatchReport(narrow_requests("full", columns, tz, derive=derive), build)
 
 
 # ----------------------------------------------------------------- archive
@@ -224,7 +256,9 @@ def archive_stream(
     its metadata log, so no batch overwrites another and a restart from the
     checkpoint neither loses nor repeats records.
     """
-    archived = to_archive_records(structure_logs(dedupe_stream(records, dedupe_delay), tz))
+    structured = structure_logs(records, tz)
+    narrowed = to_archive_records(structured, keep=[*POSITION, "kafka_time"])
+    archived = dedupe_stream(narrowed, dedupe_delay).select("value", "day")
     writer = (
         archived.writeStream.format("text")
         .partitionBy("day")
@@ -252,7 +286,9 @@ def archive_stream_per_batch(
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        archived = to_archive_records(structure_logs(batch, tz))
-        archived.write.mode("overwrite").partitionBy("day").text(f"{path.rstrip('/')}/batch_id={batch_id}")
+        batch.select("value", "day").write.mode("overwrite").partitionBy("day").text(
+            f"{path.rstrip('/')}/batch_id={batch_id}"
+        )
 
-    return _start(records, per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)
+    narrowed = to_archive_records(structure_logs(records, tz), keep=[*POSITION, "kafka_time"])
+    return _start(narrowed, per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)
