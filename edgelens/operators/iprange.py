@@ -70,30 +70,39 @@ def ip_range_dimension(
 
     ``overlaps`` is true when the row shares an address with another row.
     """
-    scanned = _with_neighbours(parse_ip_ranges(ranges, placeholder), _RANGE_ORDER)
+    scanned = _with_neighbours(_by_bucket(parse_ip_ranges(ranges, placeholder)), _RANGE_ORDER)
     overlaps = F.coalesce(F.col("_prev_end") >= F.col("ip_start"), F.lit(False)) | F.coalesce(
         F.col("_next_start") <= F.col("ip_end"), F.lit(False)
     )
     return scanned.select(*_RANGE_ORDER, overlaps.alias("overlaps"))
 
 
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    """Rows hash-partitioned by the /16 bucket of their start (``_b``).
+
+    Later groupings and windows keyed by ``_b`` (plus more columns) reuse
+    this partitioning instead of adding exchanges of their own.
+    """
+    return rows.withColumn("_b", F.shiftright(F.col("ip_start"), PREFIX_BITS)).repartition("_b")
+
+
 def _with_neighbours(rows: DataFrame, order: list[str]) -> DataFrame:
     """Add ``_prev_end`` (max end of all earlier rows) and ``_next_start``.
 
     "Earlier" and "next" follow the total order ``order``, which starts with
-    ``ip_start``.  Computed per /16 bucket of ``ip_start``, then stitched
-    across buckets with a scan over the bucket summaries.
+    ``ip_start``.  ``rows`` must come from ``_by_bucket``.  Computed per /16
+    bucket, then stitched across buckets with a scan over the bucket
+    summaries.
     """
-    bucketed = rows.withColumn("_b", F.shiftright(F.col("ip_start"), PREFIX_BITS))
     in_bucket = Window.partitionBy("_b").orderBy(*order)
-    bucketed = bucketed.withColumn(
+    bucketed = rows.withColumn(
         "_prev_end_in", F.max("ip_end").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
     ).withColumn("_next_start_in", F.lead("ip_start").over(in_bucket))
 
     # At most 65,536 bucket rows: a single ordered scan over them is bounded.
     across = Window.orderBy("_b")
     summary = (
-        rows.groupBy(F.shiftright(F.col("ip_start"), PREFIX_BITS).alias("_b"))
+        rows.groupBy("_b")
         .agg(F.max("ip_end").alias("_bmax"), F.min("ip_start").alias("_bmin"))
         .withColumn(
             "_prev_end_before", F.max("_bmax").over(across.rowsBetween(Window.unboundedPreceding, -1))
@@ -156,9 +165,11 @@ def lookup_intervals(dim: DataFrame) -> DataFrame:
     winner's end.  So the winner answers exactly ``[s, min(end, next-1)]``.
     """
     winners = (
-        dim.groupBy("ip_start")
+        _by_bucket(dim)
+        .groupBy("_b", "ip_start")
         .agg(F.min(F.struct((-F.col("ip_end")).alias("neg_end"), "location", "carrier")).alias("_w"))
         .select(
+            "_b",
             "ip_start",
             (-F.col("_w.neg_end")).alias("ip_end"),
             F.col("_w.location").alias("location"),

@@ -31,7 +31,9 @@ REPORTS_TOPIC = "edge-request-reports"
 
 def _records_stream(inputs: Inputs, options: dict[str, str] | None = None) -> DataFrame:
     # A glob matches the landed table whether it is one file or a folder.
-    return read_log_stream(inputs.spark, inputs.path("log_envelopes") + "*", options=options)
+    # Landed files are few and large, so each batch is spread over the cores.
+    cores = inputs.spark.sparkContext.defaultParallelism
+    return read_log_stream(inputs.spark, inputs.path("log_envelopes") + "*", options=options, spread=cores)
 
 
 def _finish(query: StreamingQuery) -> None:

@@ -20,6 +20,7 @@ def read_log_stream(
     options: dict[str, str] | None = None,
     kafka_servers: str | None = None,
     topics: str | None = None,
+    spread: int | None = None,
 ) -> DataFrame:
     """Streaming DataFrame of topic records with the ``LOG_RECORD`` columns.
 
@@ -28,8 +29,15 @@ def read_log_stream(
     decoded as UTF-8 text and the key is ignored.  Otherwise ``path`` is a
     folder (or glob) of landed record files read with the file source;
     ``options`` such as ``maxFilesPerTrigger`` pass through.
+
+    ``spread`` asks for at least that many tasks per micro-batch, so that
+    parsing is not left to as few tasks as there are topic partitions or
+    files: Kafka splits offset ranges (``minPartitions``, no shuffle), the
+    file source repartitions round-robin.
     """
     opts = dict(options or {})
+    if kafka_servers and spread:
+        opts.setdefault("minPartitions", str(spread))
     if kafka_servers:
         if not topics:
             raise ValueError("topics are required with kafka_servers")
@@ -49,4 +57,5 @@ def read_log_stream(
         )
     if not path:
         raise ValueError("either path or kafka_servers is required")
-    return spark.readStream.schema(LOG_RECORD).format(fmt).options(**opts).load(path)
+    stream = spark.readStream.schema(LOG_RECORD).format(fmt).options(**opts).load(path)
+    return stream.repartition(spread) if spread else stream
