@@ -7,9 +7,8 @@ minute; ``merge_partials`` sums them.  A watermarked window aggregate would
 instead drop such late records, so it is not used.  Every measure is
 additive, so partials merged in any split equal the batch result.
 
-Replays: the only state is the position de-duplication (watermarked on the
-broker time ``kafka_time``, not on event time, so late events are never
-dropped by it).  Partials are written with dynamic partition overwrite into
+Replays: the only state is the position de-duplication, watermarked on
+arrival time, so no record is ever dropped as late.  Partials are written with dynamic partition overwrite into
 ``day``/``batch_id`` folders, so a batch replayed after a failure replaces
 its own partials instead of adding to them.  Batch ids restart with a new
 checkpoint, so each store belongs to exactly one checkpoint.
@@ -38,7 +37,8 @@ from edgelens.sinks.reports import publish_report, write_table
 REPORT_TRIGGER = {"processingTime": "60 seconds"}
 ARCHIVE_TRIGGER = {"processingTime": "300 seconds"}
 
-# How long a replayed copy of a record may trail the original (broker time).
+# How long after the original a replayed copy is still recognised
+# (processing time).
 DEDUPE_DELAY = "1 hour"
 
 OwnerLoader = Callable[[], DataFrame]
@@ -50,7 +50,7 @@ class BatchReport:
 
     ``prepare`` is stateless and runs on the stream *before* position
     de-duplication: it validates, labels and projects to the narrow columns
-    the report needs (keeping the position and ``kafka_time``), so the
+    the report needs (keeping the record position), so the
     de-duplication shuffle and state carry only those.  ``build`` turns one
     de-duplicated batch of prepared rows into partial report rows.
     """
@@ -74,7 +74,7 @@ def narrow_requests(
             rows = derive(rows)
         if where is not None:
             rows = rows.where(where)
-        return rows.select(*POSITION, "kafka_time", *columns)
+        return rows.select(*POSITION, *columns)
 
     return prepare
 
@@ -82,10 +82,19 @@ def narrow_requests(
 def dedupe_stream(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
     """Drop replayed copies of a record position across micro-batches.
 
-    State holds only positions seen within ``delay`` of the broker-time
-    watermark, so it stays bounded on an endless stream.
+    The watermark runs on arrival time (the micro-batch timestamp), not on
+    broker or event time: no record can be older than it, so none is ever
+    discarded as late, however out of order the records arrive.  A position
+    is remembered for ``delay`` after it was first seen, so state stays
+    bounded on an endless stream.  A recovered batch keeps its original
+    timestamp, so replays give the same result.
     """
-    return records.withWatermark("kafka_time", delay).dropDuplicatesWithinWatermark(POSITION)
+    return (
+        records.withColumn("_arrival", F.current_timestamp())
+        .withWatermark("_arrival", delay)
+        .dropDuplicatesWithinWatermark(POSITION)
+        .drop("_arrival")
+    )
 
 
 def _start(
@@ -257,7 +266,7 @@ def archive_stream(
     checkpoint neither loses nor repeats records.
     """
     structured = structure_logs(records, tz)
-    narrowed = to_archive_records(structured, keep=[*POSITION, "kafka_time"])
+    narrowed = to_archive_records(structured, keep=POSITION)
     archived = dedupe_stream(narrowed, dedupe_delay).select("value", "day")
     writer = (
         archived.writeStream.format("text")
@@ -290,5 +299,5 @@ def archive_stream_per_batch(
             f"{path.rstrip('/')}/batch_id={batch_id}"
         )
 
-    narrowed = to_archive_records(structure_logs(records, tz), keep=[*POSITION, "kafka_time"])
+    narrowed = to_archive_records(structure_logs(records, tz), keep=POSITION)
     return _start(narrowed, per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)

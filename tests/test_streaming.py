@@ -123,3 +123,19 @@ def test_archive_stream_then_backfill_equals_direct_report(spark, landed, tmp_pa
             F.col("day") == row.day
         )
         assert _as_set(backfilled) == _as_set(direct)
+
+
+@pytest.mark.parametrize("seed", [3, 11])
+def test_any_split_merges_to_the_batch_result(spark, data_dir, tmp_path, seed):
+    # Land a sample of real records in four random batches, one file each.
+    import os
+
+    from edgelens.plans.inputs import Inputs
+
+    records = Inputs(spark, os.path.join(data_dir, "sf0.001")).records()
+    parts = records.randomSplit([1.0, 1.0, 1.0, 1.0], seed=seed)
+    folder = str(tmp_path / "landing")
+    _land(spark, folder, parts)
+    merged = live.live_domain_requests(spark, folder, root=str(tmp_path / "run"), options={"maxFilesPerTrigger": "1"})
+    expected = rep.requests_by_domain(request_rows(records, "count", ["domain", "minute"]))
+    assert _as_set(merged.select("domain", "minute", "day", "requests")) == _as_set(expected)
