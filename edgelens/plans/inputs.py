@@ -60,8 +60,11 @@ class Inputs:
         return read_ip_ranges(self.spark, self.path("ip_ranges"))
 
     def range_dim(self, placeholder: str = VENDOR_PLACEHOLDER) -> DataFrame:
-        """The range dimension with overlap flags."""
-        return ip_range_dimension(self.raw_ranges(), placeholder)
+        """The range dimension with overlap flags; fails if it has no usable row."""
+        raw = self.raw_ranges()
+        if parse_ip_ranges(raw, placeholder, distinct=False).limit(1).count() == 0:
+            raise ValueError("the IP range table is missing or has no usable rows")
+        return ip_range_dimension(raw, placeholder)
 
     def parsed_ranges(self, placeholder: str = VENDOR_PLACEHOLDER) -> DataFrame:
         """Parsed distinct ranges, without the overlap scan."""
