@@ -20,19 +20,6 @@ from edgelens.functions.envelope import envelope_host, envelope_message, parse_e
 from edgelens.functions.timebuckets import local_day, local_minute
 from edgelens.schemas import POSITION
 
-REQUEST_FIELDS = [
-    "event_time",
-    "minute",
-    "day",
-    "client_ip",
-    "bytes",
-    "url",
-    "domain",
-    "mime",
-    "user_agent",
-    "reject_reason",
-]
-
 
 def unwrap_envelopes(records: DataFrame) -> DataFrame:
     """Add ``message`` and ``edge_host`` read from each record's JSON value."""
@@ -85,13 +72,20 @@ def structure_lines(df: DataFrame, line: str = "message", tz: str = LOCAL_TZ) ->
         F.col(line), F.col("event_time"), F.col("domain"), F.col("bytes"), F.col("mime")
     )
     fenced = parsed.select("*", F.inline(F.array(F.struct(reason.alias("reject_reason")))))
-    return (
-        fenced.withColumn("client_ip", F.get(F.col("_tok"), 2))
-        .withColumn("user_agent", al.user_agent(F.col(line)))
-        .withColumn("minute", local_minute(F.col("event_time"), tz))
-        .withColumn("day", local_day(F.col("event_time"), tz))
-        .drop("_tok")
+    described = fenced.withColumn("client_ip", F.get(F.col("_tok"), 2)).withColumn(
+        "user_agent", al.user_agent(F.col(line))
     )
+    return add_time_buckets(described, "event_time", tz).drop("_tok")
+
+
+def add_time_buckets(df: DataFrame, ts_col: str = "event_time", tz: str = LOCAL_TZ) -> DataFrame:
+    """Add the local ``minute`` (``yyyyMMddHHmm``) and ``day`` (``yyyyMMdd``).
+
+    Both are computed in zone ``tz`` from the instant alone, whatever the
+    session time zone; a NULL instant gives NULL keys.
+    """
+    ts = F.col(ts_col)
+    return df.withColumn("minute", local_minute(ts, tz)).withColumn("day", local_day(ts, tz))
 
 
 def structure_logs(records: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
