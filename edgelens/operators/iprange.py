@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from edgelens.config import (
     DEFAULT_CARRIER_PLACEHOLDER,
+    JOIN_SALT_BUCKETS,
     materialize,
     UNLOCATED_CARRIER,
     UNLOCATED_LOCATION,
@@ -254,21 +255,35 @@ def build_geo_index(
     return GeoIndex(table, fits_broadcast(table), *unlocated)
 
 
-def geolocate(df: DataFrame, index: GeoIndex, ip_col: str = "client_ip") -> DataFrame:
+def geolocate(
+    df: DataFrame,
+    index: GeoIndex,
+    ip_col: str = "client_ip",
+    salt_buckets: int = JOIN_SALT_BUCKETS,
+) -> DataFrame:
     """Add ``ip_number``, ``location`` and ``carrier`` (and labels) per row.
 
     Rows whose address is unparsable or outside every range stay, located
     at ``未知国家`` / ``未知地区``.  The index is broadcast when its checked
-    size allows; otherwise both sides shuffle on the /16 prefix.  With a
-    labelled index, ``province`` and ``isp`` are added as well.
+    size allows.  Otherwise both sides shuffle on the /16 prefix plus a salt
+    (index rows copied once per salt, each request picking a salt from a
+    hash of its own row), so one busy prefix is spread over many tasks.
+    With a labelled index, ``province`` and ``isp`` are added as well.
     """
-    lookup = F.broadcast(index.table) if index.broadcastable else index.table
     facts = df.withColumn("ip_number", ipv4_to_number(F.col(ip_col))).withColumn(
         "_prefix", F.shiftright("ip_number", PREFIX_BITS)
     )
     cond = (F.col("_prefix") == F.col("_lk_prefix")) & F.col("ip_number").between(
         F.col("_lk_start"), F.col("_lk_end")
     )
+    if index.broadcastable:
+        lookup = F.broadcast(index.table)
+    else:
+        facts = facts.withColumn(
+            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets)).cast("int")
+        )
+        lookup = index.table.withColumn("_lk_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        cond = cond & (F.col("_salt") == F.col("_lk_salt"))
     out = (
         facts.join(lookup, cond, "left")
         .withColumn("location", F.coalesce("_lk_location", F.lit(UNLOCATED_LOCATION)))
@@ -278,7 +293,7 @@ def geolocate(df: DataFrame, index: GeoIndex, ip_col: str = "client_ip") -> Data
         out = out.withColumn(
             "province", F.coalesce("_lk_province", F.lit(index.unlocated_province))
         ).withColumn("isp", F.coalesce("_lk_isp", F.lit(index.unlocated_isp)))
-    return out.drop(*[c for c in out.columns if c.startswith("_lk_")], "_prefix")
+    return out.drop(*[c for c in out.columns if c.startswith("_lk_")], "_prefix", "_salt")
 
 
 def search_ip_ranges(dim: DataFrame, text: str) -> DataFrame:

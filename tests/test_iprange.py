@@ -147,6 +147,18 @@ def test_lookup_plans_as_hash_join_not_nested_loop(spark, raw):
     assert "HashJoin" in plan
 
 
+def test_salted_shuffle_lookup_matches_broadcast(spark, raw):
+    from dataclasses import replace
+
+    index = build_geo_index(parse_ip_ranges(raw))
+    ips = [(f"1.{i % 5}.{i % 256}.{i % 7}",) for i in range(300)] + [("50.0.0.15",), ("200.1.1.1",), ("junk",)]
+    df = spark.createDataFrame(ips, "client_ip string")
+    broadcast = sorted((r.client_ip, r.location) for r in geolocate(df, index).collect())
+    salted = geolocate(df, replace(index, broadcastable=False), salt_buckets=4)
+    assert "BroadcastNestedLoopJoin" not in salted._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.client_ip, r.location) for r in salted.collect()) == broadcast
+
+
 def test_lookup_keeps_every_row(spark, raw):
     index = build_geo_index(parse_ip_ranges(raw))
     ips = [(f"1.{i % 5}.{i % 256}.{i % 7}",) for i in range(500)] + [("junk",), (None,)]
