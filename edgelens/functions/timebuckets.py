@@ -21,25 +21,24 @@ def _wall_millis(ts: Column, tz: str) -> Column:
     return F.unix_millis(F.from_utc_timestamp(ts, tz))
 
 
-def _day_from_wall(wall: Column) -> Column:
+def _day_number(wall: Column) -> Column:
+    """yyyyMMdd as an integer, from wall-clock milliseconds."""
     date = F.date_from_unix_date(F.floor(wall / F.lit(_MS_PER_DAY)).cast("int"))
-    return F.format_string("%04d%02d%02d", F.year(date), F.month(date), F.dayofmonth(date))
+    return (F.year(date) * 100 + F.month(date)) * 100 + F.dayofmonth(date)
 
 
 def local_day(ts: Column, tz: str = LOCAL_TZ) -> Column:
-    """``yyyyMMdd`` of the instant in zone ``tz``; NULL for a NULL instant."""
-    return F.when(ts.isNotNull(), _day_from_wall(_wall_millis(ts, tz)))
+    """``yyyyMMdd`` of the instant in zone ``tz``; NULL for a NULL instant.
+
+    Built from integer date parts and one cast, not a per-row format call.
+    """
+    return F.lpad(_day_number(_wall_millis(ts, tz)).cast("string"), 8, "0")
 
 
 def local_minute(ts: Column, tz: str = LOCAL_TZ) -> Column:
     """``yyyyMMddHHmm`` of the instant in zone ``tz``; NULL for a NULL instant."""
     wall = _wall_millis(ts, tz)
-    in_day = F.pmod(wall, F.lit(_MS_PER_DAY))
-    return F.when(ts.isNotNull(), F.concat(
-        _day_from_wall(wall),
-        F.format_string(
-            "%02d%02d",
-            (in_day / F.lit(3_600_000)).cast("int"),
-            F.pmod((in_day / F.lit(60_000)).cast("long"), F.lit(60)).cast("int"),
-        ),
-    ))
+    minute_of_day = F.floor(F.pmod(wall, F.lit(_MS_PER_DAY)) / F.lit(60_000))
+    hhmm = F.floor(minute_of_day / 60) * 100 + F.pmod(minute_of_day, F.lit(60))
+    stamp = _day_number(wall).cast("long") * 10_000 + hhmm
+    return F.lpad(stamp.cast("string"), 12, "0")
