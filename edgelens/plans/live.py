@@ -160,6 +160,7 @@ def live_request_reports(
 ) -> DataFrame:
     """Production stream: both request reports published to one topic.
 
+    Rejected records are kept apart in a quarantine table beside the topic.
     Returns the published records parsed back and summed per report key.
     """
     inputs = Inputs(spark, folder)
@@ -172,6 +173,7 @@ def live_request_reports(
         path=f"{base}/topics",
         trigger=RUN_TO_END,
         tz=inputs.tz,
+        quarantine=f"{base}/quarantine",
     )
     _finish(query)
     doc = StructType(

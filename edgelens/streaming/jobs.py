@@ -30,7 +30,7 @@ from edgelens.operators.documents import report_records
 from edgelens.operators.enrich import add_client
 from edgelens.operators.iprange import GeoIndex, geolocate
 from edgelens.operators.owners import owner_dimension
-from edgelens.operators.requests import structure_logs, valid_requests
+from edgelens.operators.requests import structure_logs, valid_requests, validity
 from edgelens.schemas import POSITION
 from edgelens.sinks.reports import publish_report, write_table
 
@@ -65,20 +65,63 @@ def narrow_requests(
     tz: str = LOCAL_TZ,
     derive: Callable[[DataFrame], DataFrame] | None = None,
     where=None,
+    keep_rejects: bool = False,
 ) -> Callable[[DataFrame], DataFrame]:
-    """Stateless step: valid requests at ``level`` with only ``columns`` kept."""
+    """Stateless step: valid requests at ``level`` with only ``columns`` kept.
+
+    With ``keep_rejects`` the records rejected at ``level`` stay in the
+    stream too, carrying ``kafka_time``, their raw ``value`` and
+    ``reject_reason`` (both NULL on valid rows), so a batch can quarantine
+    them; ``split_rejects`` separates the two kinds again.
+    """
 
     def prepare(records: DataFrame) -> DataFrame:
-        rows = valid_requests(structure_logs(records, tz), level)
+        rows = structure_logs(records, tz)
+        if not keep_rejects:
+            rows = valid_requests(rows, level)
+            if derive is not None:
+                rows = derive(rows)
+            if where is not None:
+                rows = rows.where(where)
+            return rows.select(*POSITION, *columns)
+        ok = validity(level)
+        rows = rows.withColumn("_ok", ok)
         if derive is not None:
             rows = derive(rows)
         if where is not None:
-            rows = rows.where(where)
-        return rows.select(*POSITION, *columns)
+            rows = rows.where(~F.col("_ok") | where)
+        rejected = ~F.col("_ok")
+        return rows.select(
+            *POSITION,
+            *columns,
+            "_ok",
+            F.when(rejected, F.col("kafka_time")).alias("_kafka_time"),
+            F.when(rejected, F.col("value")).alias("_value"),
+            F.when(rejected, F.col("reject_reason")).alias("_reason"),
+        )
 
     return prepare
 
 
+def split_rejects(batch: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(valid rows with ``columns``, rejected records) of a prepared batch."""
+    valid = batch.where("_ok").select(*columns)
+    rejected = batch.where(~F.col("_ok")).select(
+        *POSITION,
+        F.col("_kafka_time").alias("kafka_time"),
+        F.col("_value").alias("value"),
+        F.col("_reason").alias("reject_reason"),
+    )
+    return valid, rejected
+
+
+def quarantine_batch(rejected: DataFrame, path: str, batch_id: int) -> None:
+    """Store one batch's rejected records; a replayed batch replaces them."""
+    write_table(
+        rejected.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"], replace_partitions=True
+    )
+
+
 def dedupe_stream(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
     """Drop replayed copies of a record position across micro-batches.
 
@@ -196,6 +239,7 @@ def publish_request_reports(
     tz: str = LOCAL_TZ,
     name: str | None = None,
     dedupe_delay: str = DEDUPE_DELAY,
+    quarantine: str | None = None,
 ) -> StreamingQuery:
     """Production stream: domain and owner request counts to one topic.
 
@@ -203,10 +247,14 @@ def publish_request_reports(
     rolls those counts up per owner (owner table re-read per batch; unowned
     traffic is one group) and publishes both as JSON records.  Without
     Kafka, records go to ``path/topic/batch_id=N`` text folders, replaced on
-    replay.  A Kafka topic stays at-least-once.
+    replay.  A Kafka topic stays at-least-once.  With ``quarantine`` the
+    records rejected at level full are kept apart in that table.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if quarantine:
+            batch, rejected = split_rejects(batch, ["domain", "minute"])
+            quarantine_batch(rejected, quarantine, batch_id)
         domain_counts = rep.requests_by_domain(batch).persist()
         try:
             owner_counts = rep.requests_by_owner(domain_counts, owner_dimension(load_owners()))
@@ -222,7 +270,7 @@ def publish_request_reports(
 
     if not kafka_servers and not path:
         raise ValueError("either kafka_servers or path is required")
-    prepared = narrow_requests("full", ["domain", "minute"], tz)(records)
+    prepared = narrow_requests("full", ["domain", "minute"], tz, keep_rejects=bool(quarantine))(records)
     return _start(prepared, per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)
 
 

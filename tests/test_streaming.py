@@ -38,6 +38,11 @@ def _land(spark, folder, batches):
     target = f"{folder}/log_envelopes.parquet"
     for b in batches:
         b.coalesce(1).write.mode("append").parquet(target)
+    owners = f"{folder}/domain_owners.parquet"
+    # A made-up owner table: one owned domain, the other left without entry.
+    spark.createDataFrame([("a.example.com", 101)], "domain string, owner_id int").write.mode(
+        "overwrite"
+    ).parquet(owners)
     return target
 
 
@@ -139,3 +144,16 @@ def test_any_split_merges_to_the_batch_result(spark, data_dir, tmp_path, seed):
     merged = live.live_domain_requests(spark, folder, root=str(tmp_path / "run"), options={"maxFilesPerTrigger": "1"})
     expected = rep.requests_by_domain(request_rows(records, "count", ["domain", "minute"]))
     assert _as_set(merged.select("domain", "minute", "day", "requests")) == _as_set(expected)
+
+
+def test_production_stream_quarantines_rejects(spark, landed, tmp_path):
+    folder, whole = landed
+    root = tmp_path / "prod"
+    reports = live.live_request_reports(spark, folder, root=str(root), options={"maxFilesPerTrigger": "1"})
+    totals = {r.report: r.n for r in reports.groupBy("report").agg(F.sum("requests").alias("n")).collect()}
+    full = request_rows(whole, "full", ["domain"]).count()
+    assert totals == {"ip_totalcount": full, "ip_totalcount_sum": full}
+    quarantined = spark.read.parquet(str(root / "quarantine"))
+    reasons = sorted(r.reject_reason for r in quarantined.collect())
+    assert reasons == ["envelope", "mime"]  # the junk record and the line cut after the URL
+    assert quarantined.where("value is null").count() == 0
