@@ -66,16 +66,16 @@ def write_documents(
 ) -> DataFrame:
     """Write documents to the index named in ``index_name`` of each row.
 
-    ``fmt="es"`` uses the search-index connector with a per-row index
-    pattern (``{index_name}``) and writes only the document fields, with no
-    document id.  Other formats store the documents partitioned by index
+    ``fmt="es"`` uses the search-index connector with a per-row resource
+    pattern (``{index_name}/{doc_type}``) and writes only the document
+    fields, with no document id.  Other formats store the documents partitioned by index
     and type, and return them as stored.
     """
     if fmt == "es":
         (
             docs.write.format("es")
             .options(**(options or {}))
-            .option("es.resource", target if "{" in target else "{index_name}")
+            .option("es.resource", target if "{" in target else "{index_name}/{doc_type}")
             .option("es.mapping.exclude", "index_name,doc_type")
             .mode("append")
             .save()
