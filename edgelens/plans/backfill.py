@@ -15,6 +15,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from edgelens.config import fresh_folder
 from edgelens.operators import reports as rep
+from edgelens.operators.enrich import add_client
+from edgelens.operators.iprange import geolocate
 from edgelens.operators.requests import structure_archive, valid_requests
 from edgelens.plans.inputs import BACKFILL_DAY, Inputs
 from edgelens.sinks.reports import write_table
@@ -87,3 +89,25 @@ def backfill_domain_bandwidth(
     rows = _archived_requests(inputs, day, "bytes").select("domain", "minute", "bytes")
     bandwidth = rep.bandwidth_by_domain(rows)
     return _store_day(bandwidth, store or fresh_folder(spark, "backfill_domain_bandwidth"), day)
+
+
+def backfill_all_reports(
+    spark: SparkSession, folder: str, day: str = BACKFILL_DAY, store: str | None = None
+) -> DataFrame:
+    """Rebuild every per-minute report of one archived day, for days the main
+    stream missed.
+
+    The archived lines of ``day`` are parsed at level full (every archived
+    row counts, repeats included, as in the other backfills), labelled with
+    client and location, and all twelve reports are derived in one
+    grouping-sets pass (see ``reports.all_minute_reports``).  The long rows
+    replace the ``backfill_day=day`` partition of ``store``.
+    """
+    inputs = Inputs(spark, folder)
+    geo = inputs.geo_index(labelled=True)
+    rows = _archived_requests(inputs, day, "full")
+    located = geolocate(add_client(rows), geo).select(
+        "domain", "minute", "bytes", "mime", "browser", "os", "province", "isp"
+    )
+    reports = rep.all_minute_reports(located, inputs.owner_dim())
+    return _store_day(reports, store or fresh_folder(spark, "backfill_all_reports"), day)

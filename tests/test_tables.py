@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from edgelens.operators.requests import request_rows
+from edgelens.operators.requests import request_rows, structure_archive, valid_requests
 from edgelens.plans import backfill, batch, live
 from edgelens.plans.inputs import Inputs
 
@@ -109,3 +109,23 @@ def test_all_reports_stream_runs(spark, folder, tmp_path):
     by_domain = rows.where("report = 'requests_by_domain'").agg(F.sum("requests")).first()[0]
     by_geo = rows.where("report = 'geo_by_owner'").agg(F.sum("requests")).first()[0]
     assert by_domain == by_geo
+
+
+def test_backfill_all_reports_agree_with_single_report_backfills(spark, folder, tmp_path):
+    store = str(tmp_path / "all")
+    first = sorted(tuple(r) for r in backfill.backfill_all_reports(spark, folder, store=store).collect())
+    allr = backfill.backfill_all_reports(spark, folder, store=store)
+    assert sorted(tuple(r) for r in allr.collect()) == first
+    lines = Inputs(spark, folder).archive_day("20250619")
+    full = valid_requests(structure_archive(lines), "full")
+    expected = {tuple(r) for r in full.groupBy("domain", "minute").count().collect()}
+    got = {
+        (r.domain, r.minute, r.requests)
+        for r in allr.where("report = 'requests_by_domain'").collect()
+    }
+    assert got == expected
+    per_report = {r.report: r.n for r in allr.groupBy("report").agg(F.sum("requests").alias("n")).collect()}
+    total = full.count()
+    for report in ("requests_by_domain", "requests_by_owner", "file_types_by_owner", "browsers_by_domain",
+                   "os_by_owner", "geo_by_domain", "geo_by_owner"):
+        assert per_report[report] == total
