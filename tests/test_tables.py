@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,9 +114,9 @@ def test_all_reports_stream_runs(spark, folder, tmp_path):
 
 def test_backfill_all_reports_agree_with_single_report_backfills(spark, folder, tmp_path):
     store = str(tmp_path / "all")
-    first = sorted(tuple(r) for r in backfill.backfill_all_reports(spark, folder, store=store).collect())
+    first = Counter(tuple(r) for r in backfill.backfill_all_reports(spark, folder, store=store).collect())
     allr = backfill.backfill_all_reports(spark, folder, store=store)
-    assert sorted(tuple(r) for r in allr.collect()) == first
+    assert Counter(tuple(r) for r in allr.collect()) == first
     lines = Inputs(spark, folder).archive_day("20250619")
     full = valid_requests(structure_archive(lines), "full")
     expected = {tuple(r) for r in full.groupBy("domain", "minute").count().collect()}
