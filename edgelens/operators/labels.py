@@ -63,11 +63,12 @@ def tagged_label_matches(texts: DataFrame, vocab: DataFrame) -> DataFrame:
     pieces = texts.select("kind", "text", F.explode(_substrings(F.col("text"), width)).alias("_piece")).where(
         F.length("_piece") > 0
     )
-    entries = vocab.select("kind", "name", "code")
+    name_side = vocab.select("kind", F.col("name").alias("_piece"), "name", "code")
+    code_side = vocab.select("kind", F.col("code").alias("_piece"), "name", "code")
     if entries_n <= BROADCAST_ROW_LIMIT:
-        entries = F.broadcast(entries)
-    by_name = pieces.join(entries.withColumnRenamed("name", "_piece").withColumn("name", F.col("_piece")), ["kind", "_piece"])
-    by_code = pieces.join(entries.withColumnRenamed("code", "_piece").withColumn("code", F.col("_piece")), ["kind", "_piece"])
+        name_side, code_side = F.broadcast(name_side), F.broadcast(code_side)
+    by_name = pieces.join(name_side, ["kind", "_piece"])
+    by_code = pieces.join(code_side, ["kind", "_piece"])
     candidates = by_name.select("kind", "text", F.lit(0).alias("_rank"), "name", "code").unionByName(
         by_code.select("kind", "text", F.lit(1).alias("_rank"), "name", "code")
     )

@@ -319,7 +319,8 @@ def all_minute_reports(enriched: DataFrame, owner_dim: DataFrame) -> DataFrame:
             size = F.col("bytes") if report.startswith("file_types") else F.lit(None).cast("long")
             entries.append(F.struct(F.lit(report).alias("r"), F.col(measure).alias("m"), size.alias("b")))
         chosen = F.array(*entries)
-        outputs = F.when(F.col("_gid") == gid, chosen) if outputs is None else outputs.when(F.col("_gid") == gid, chosen)
+        matches = F.col("_gid") == gid
+        outputs = F.when(matches, chosen) if outputs is None else outputs.when(matches, chosen)
     exploded = rolled.select(*_DIMENSIONS, F.explode(outputs).alias("_o"))
     return exploded.where(F.col("_o.m") > 0).select(
         F.col("_o.r").alias("report"),

@@ -8,10 +8,11 @@ instead drop such late records, so it is not used.  Every measure is
 additive, so partials merged in any split equal the batch result.
 
 Replays: the only state is the position de-duplication, watermarked on
-arrival time, so no record is ever dropped as late.  Partials are written with dynamic partition overwrite into
-``day``/``batch_id`` folders, so a batch replayed after a failure replaces
-its own partials instead of adding to them.  Batch ids restart with a new
-checkpoint, so each store belongs to exactly one checkpoint.
+arrival time, so no record is ever dropped as late.  Partials are written
+with dynamic partition overwrite into ``day``/``batch_id`` folders, so a
+batch replayed after a failure replaces its own partials instead of adding
+to them.  Batch ids restart with a new checkpoint, so each store belongs to
+exactly one checkpoint.
 """
 
 from __future__ import annotations
