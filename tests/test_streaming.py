@@ -157,3 +157,18 @@ def test_production_stream_quarantines_rejects(spark, landed, tmp_path):
     reasons = sorted(r.reject_reason for r in quarantined.collect())
     assert reasons == ["envelope", "mime"]  # the junk record and the line cut after the URL
     assert quarantined.where("value is null").count() == 0
+
+
+def test_per_batch_archive_matches_the_day_archive(spark, landed, tmp_path):
+    folder, _ = landed
+    opts = {"maxFilesPerTrigger": "1"}
+    per_batch = live.archive_stream_per_batch(spark, folder, root=str(tmp_path / "pb"), options=opts)
+    plain = live.archive_stream(spark, folder, root=str(tmp_path / "plain"), options=opts)
+    from collections import Counter
+
+    assert Counter(tuple(r) for r in per_batch.select("value", "day").collect()) == Counter(
+        tuple(r) for r in plain.collect()
+    )
+    assert per_batch.select("batch_id").distinct().count() == 3
+    # each archived line sits in exactly one batch folder
+    assert per_batch.groupBy("value").agg(F.countDistinct("batch_id").alias("n")).where("n > 1").count() == 0
