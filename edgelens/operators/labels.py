@@ -52,37 +52,47 @@ def _substrings(text: F.Column, width: int) -> F.Column:
     )
 
 
-def tagged_label_matches(texts: DataFrame, vocab: DataFrame) -> DataFrame:
+# Piece every text carries, matched by one lowest-ranked key per kind that
+# stands for "no entry matched".
+_NO_MATCH = "\u0000"
+
+
+def tagged_label_matches(texts: DataFrame, vocab: DataFrame, kinds: list[str]) -> DataFrame:
     """Chosen entry per ``(kind, text)``, for several vocabularies at once.
 
     ``texts`` has ``[kind, text]`` (distinct), ``vocab`` has ``[kind, name,
-    code]``; a text is matched only against entries of its own kind.
-    Returns ``[kind, text, name, code]`` with one row per input text.
+    code]`` and ``kinds`` lists the kinds of ``texts``; a text is matched
+    only against entries of its own kind.  Names and codes are looked up in
+    one equi-join on a keyed table (name keys rank before code keys), and
+    every text also carries a piece that only the "unknown" key of its kind
+    matches, so each text has at least one candidate and no join back to
+    ``texts`` is needed.  Returns ``[kind, text, name, code]``, one row per
+    input text.
     """
     entries_n, width = _vocab_shape(vocab)
-    pieces = texts.select("kind", "text", F.explode(_substrings(F.col("text"), width)).alias("_piece")).where(
-        F.length("_piece") > 0
+    no_match = texts.sparkSession.createDataFrame(
+        [(k, _NO_MATCH, UNKNOWN_LABEL_NAME, UNKNOWN_LABEL_CODE, 2) for k in kinds],
+        "kind string, _key string, name string, code string, _rank int",
+    )
+    keys = (
+        vocab.select("kind", F.col("name").alias("_key"), "name", "code", F.lit(0).alias("_rank"))
+        .unionByName(vocab.select("kind", F.col("code").alias("_key"), "name", "code", F.lit(1).alias("_rank")))
+        .unionByName(no_match)
     )
-    name_side = vocab.select("kind", F.col("name").alias("_piece"), "name", "code")
-    code_side = vocab.select("kind", F.col("code").alias("_piece"), "name", "code")
-    if entries_n <= BROADCAST_ROW_LIMIT:
-        name_side, code_side = F.broadcast(name_side), F.broadcast(code_side)
-    by_name = pieces.join(name_side, ["kind", "_piece"])
-    by_code = pieces.join(code_side, ["kind", "_piece"])
-    candidates = by_name.select("kind", "text", F.lit(0).alias("_rank"), "name", "code").unionByName(
-        by_code.select("kind", "text", F.lit(1).alias("_rank"), "name", "code")
+    if entries_n * 2 + len(kinds) <= BROADCAST_ROW_LIMIT:
+        keys = F.broadcast(keys)
+    subs = F.coalesce(_substrings(F.col("text"), width), F.array().cast("array<string>"))
+    pieces = texts.select(
+        "kind", "text", F.explode(F.array_union(subs, F.array(F.lit(_NO_MATCH)))).alias("_piece")
+    ).where(F.length("_piece") > 0)
+    candidates = pieces.join(keys, (pieces["kind"] == keys["kind"]) & (F.col("_piece") == F.col("_key"))).select(
+        pieces["kind"], "text", "_rank", "name", "code"
     )
-    best = (
+    return (
         candidates.groupBy("kind", "text")
         .agg(F.min(F.struct("_rank", (-F.length("name")).alias("_neg_len"), "name", "code")).alias("_best"))
         .select("kind", "text", F.col("_best.name").alias("name"), F.col("_best.code").alias("code"))
     )
-    return texts.join(best, ["kind", "text"], "left").select(
-        "kind",
-        "text",
-        F.coalesce("name", F.lit(UNKNOWN_LABEL_NAME)).alias("name"),
-        F.coalesce("code", F.lit(UNKNOWN_LABEL_CODE)).alias("code"),
-    )
 
 
 def label_matches(texts: DataFrame, text_col: str, vocab: DataFrame) -> DataFrame:
@@ -91,7 +101,7 @@ def label_matches(texts: DataFrame, text_col: str, vocab: DataFrame) -> DataFram
     ``texts`` should hold distinct texts; the result has one row per text.
     """
     tagged = texts.select(F.lit("v").alias("kind"), F.col(text_col).alias("text"))
-    chosen = tagged_label_matches(tagged, vocab.select(F.lit("v").alias("kind"), "name", "code"))
+    chosen = tagged_label_matches(tagged, vocab.select(F.lit("v").alias("kind"), "name", "code"), ["v"])
     return chosen.select(F.col("text").alias(text_col), "name", "code")
 
 
@@ -115,7 +125,7 @@ def label_table(ranges: DataFrame, province_vocab: DataFrame, isp_vocab: DataFra
     vocab = province_vocab.select(F.lit("province").alias("kind"), "name", "code").unionByName(
         isp_vocab.select(F.lit("isp").alias("kind"), "name", "code")
     )
-    return tagged_label_matches(texts, vocab)
+    return tagged_label_matches(texts, vocab, ["province", "isp"])
 
 
 def location_labels(dim: DataFrame, province_vocab: DataFrame, isp_vocab: DataFrame) -> DataFrame:
