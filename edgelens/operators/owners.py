@@ -28,13 +28,19 @@ def owner_dimension(owners: DataFrame) -> DataFrame:
 
 
 def owner_conflicts(owners: DataFrame) -> DataFrame:
-    """Domains listed with two or more distinct owners, and the kept owner."""
+    """Domains listed with two or more distinct owners, and the kept owner.
+
+    Rows are first counted per (domain, owner) with a map-side partial
+    aggregation, so a domain listed many times reaches its group as one row
+    per distinct owner, not one row per listing.
+    """
+    pairs = owners.groupBy("domain", _owner_or_zero().alias("owner")).agg(F.count(F.lit(1)).alias("n"))
     return (
-        owners.groupBy("domain")
+        pairs.groupBy("domain")
         .agg(
-            F.sort_array(F.collect_set(_owner_or_zero())).alias("owner_ids"),
-            F.count(F.lit(1)).alias("row_count"),
-            F.max(_owner_or_zero()).alias("kept_owner"),
+            F.sort_array(F.collect_list("owner")).alias("owner_ids"),
+            F.sum("n").alias("row_count"),
+            F.max("owner").alias("kept_owner"),
         )
         .where(F.size("owner_ids") >= 2)
     )
