@@ -43,13 +43,17 @@ LEVELS = {
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none (a local test session) is a folder under ``/tmp`` chosen and set.
+    Uses the cluster's ``spark.checkpoint.dir``.  Only a local-mode session
+    without one (a test or a laptop run) gets a folder under ``/tmp``; on a
+    cluster a machine-local folder would not survive a lost executor, so the
+    setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) for this cluster")
         root = "/tmp/edgelens-checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
