@@ -150,3 +150,18 @@ def location_labels(dim: DataFrame, province_vocab: DataFrame, isp_vocab: DataFr
         .join(isps, "carrier", "left")
         .select("location", "carrier", "province", "province_code", "isp", "isp_code")
     )
+
+
+def normalize_labels(df: DataFrame, column: str, vocab: DataFrame, prefix: str = "") -> DataFrame:
+    """Add ``<prefix>name`` and ``<prefix>code`` for the free text in ``column``.
+
+    Each distinct text is matched once; the small result is joined back to
+    ``df`` (broadcast when its checked size allows), so ``df`` itself is
+    never exploded or shuffled by the matching.
+    """
+    from edgelens.operators.joins import lookup_join
+
+    chosen = label_matches(df.select(column).distinct(), column, vocab).select(
+        column, F.col("name").alias(f"{prefix}name"), F.col("code").alias(f"{prefix}code")
+    )
+    return lookup_join(df, chosen, [column], "left")

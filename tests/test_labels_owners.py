@@ -97,3 +97,12 @@ def test_left_and_known_only_joins(spark, owners, row_limit, monkeypatch):
     assert ("zero.example.com", 2, 0) in left
     known = sorted({(r.domain, r.owner_id) for r in add_owner(facts, dim, known_only=True, salt_from=["n"]).collect()})
     assert known == [("A.example.com", 5), ("a.example.com", 101)]
+
+
+def test_normalize_labels_adds_columns_and_keeps_rows(spark):
+    from edgelens.operators.labels import normalize_labels
+
+    df = spark.createDataFrame([(1, "浙江省杭州市"), (2, "法国"), (3, "浙江省杭州市"), (4, "GD-IDC")], "i int, loc string")
+    out = normalize_labels(df, "loc", spark.createDataFrame(PROVINCES, VOCABULARY), prefix="province_")
+    rows = sorted((r.i, r.province_name, r.province_code) for r in out.collect())
+    assert rows == [(1, "浙江", "ZJ"), (2, "未知", "UNKNOW"), (3, "浙江", "ZJ"), (4, "广东", "GD")]
