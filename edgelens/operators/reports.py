@@ -118,25 +118,43 @@ def distinct_clients_by_domain(requests: DataFrame) -> DataFrame:
     )
 
 
-def distinct_clients_by_domain_approx(requests: DataFrame, lg_config_k: int = 12) -> DataFrame:
-    """``[domain, day, clients_estimate, requests]`` from HLL sketches.
+def client_sketches_by_domain(requests: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """``[domain, day, client_sketch, requests]``: one HLL sketch per domain-day.
 
     With ``lg_config_k=12`` (4,096 registers) the relative standard error is
-    about 1.6%.  The sketches are mergeable, so long-period dashboards can
-    union stored daily sketches instead of rescanning requests.
+    about 1.6%.  Sketches are built with map-side partial merges, so a hot
+    domain never brings its addresses to one task, and stored daily sketches
+    can be merged for any period without rescanning requests.
     """
-    return (
-        requests.groupBy("domain", "day")
-        .agg(
-            F.hll_sketch_agg(F.col("client_ip"), lg_config_k).alias("_sketch"),
-            _count().alias("requests"),
-        )
-        .select(
-            "domain",
-            "day",
-            F.greatest(F.hll_sketch_estimate("_sketch"), F.lit(1)).cast("long").alias("clients_estimate"),
-            "requests",
-        )
+    return requests.groupBy("domain", "day").agg(
+        F.hll_sketch_agg(F.col("client_ip"), lg_config_k).alias("client_sketch"),
+        _count().alias("requests"),
+    )
+
+
+def distinct_clients_by_domain_approx(requests: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """``[domain, day, clients_estimate, requests]`` from HLL sketches (at least 1)."""
+    return client_sketches_by_domain(requests, lg_config_k).select(
+        "domain",
+        "day",
+        F.greatest(F.hll_sketch_estimate("client_sketch"), F.lit(1)).cast("long").alias("clients_estimate"),
+        "requests",
+    )
+
+
+def distinct_clients_over_period(sketches: DataFrame) -> DataFrame:
+    """``[domain, first_day, last_day, clients_estimate, requests]`` per domain.
+
+    Merges the daily sketches of ``client_sketches_by_domain`` over all the
+    days they cover: a client seen on several days counts once.
+    """
+    return sketches.groupBy("domain").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.greatest(F.hll_sketch_estimate(F.hll_union_agg("client_sketch")), F.lit(1))
+        .cast("long")
+        .alias("clients_estimate"),
+        F.sum("requests").cast("long").alias("requests"),
     )
 
 

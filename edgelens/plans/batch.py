@@ -243,6 +243,16 @@ def distinct_clients_by_domain_approx(spark: SparkSession, folder: str) -> DataF
     return rep.distinct_clients_by_domain_approx(rows)
 
 
+def distinct_clients_over_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct clients per domain over every day in the records.
+
+    Daily sketches are merged, so a client seen on several days counts once;
+    the same merge serves any longer period from stored daily sketches.
+    """
+    rows = _count_rows(Inputs(spark, folder), ["domain", "day", "client_ip"])
+    return rep.distinct_clients_over_period(rep.client_sketches_by_domain(rows))
+
+
 def daily_traffic_by_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Daily requests, bytes and page views per domain."""
     rows = _full_rows(Inputs(spark, folder), ["domain", "day", "bytes", "mime"])

@@ -130,3 +130,19 @@ def test_backfill_all_reports_agree_with_single_report_backfills(spark, folder,
     for report in ("requests_by_domain", "requests_by_owner", "file_types_by_owner", "browsers_by_domain",
                    "os_by_owner", "geo_by_domain", "geo_by_owner"):
         assert per_report[report] == total
+
+
+def test_clients_over_period_within_bounds(spark, folder):
+    got = batch.distinct_clients_over_period(spark, folder)
+    exact = (
+        request_rows(Inputs(spark, folder).records(), "count", ["domain", "day", "client_ip"])
+        .groupBy("domain")
+        .agg(F.countDistinct("client_ip").alias("exact"), F.count(F.lit(1)).alias("n"),
+             F.min("day").alias("d0"), F.max("day").alias("d1"))
+    )
+    joined = got.join(exact, "domain", "full")
+    assert joined.where("exact is null or clients_estimate is null").count() == 0
+    assert joined.where("requests <> n or first_day <> d0 or last_day <> d1").count() == 0
+    err = joined.select((F.abs(F.col("clients_estimate") - F.col("exact")) / F.col("exact")).alias("e"))
+    assert err.where("e > 0.10").count() == 0
+    assert err.where("e > 0.04").count() <= 0.05 * err.count()
