@@ -106,3 +106,13 @@ def publish_report(
     if not path:
         raise ValueError("either kafka_servers or path is required")
     values.write.mode("append").text(f"{path.rstrip('/')}/{topic}")
+
+
+def land_records(records: DataFrame, table: str, buckets: int) -> None:
+    """Append topic records to a table bucketed on the record position.
+
+    Every copy of a record lands in the same bucket, so jobs that read the
+    table de-duplicate records without a shuffle, and hashing the whole
+    position keeps buckets even when one topic partition is busy.
+    """
+    records.write.mode("append").bucketBy(buckets, "topic", "kafka_partition", "kafka_offset").saveAsTable(table)

@@ -13,6 +13,11 @@ def read_log_records(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     return spark.read.schema(LOG_RECORD).format(fmt).load(path)
 
 
+def read_log_table(spark: SparkSession, table: str) -> DataFrame:
+    """Records landed with ``sinks.reports.land_records`` (bucketed on position)."""
+    return spark.table(table).select(*[f.name for f in LOG_RECORD.fields])
+
+
 def read_log_stream(
     spark: SparkSession,
     path: str | None = None,

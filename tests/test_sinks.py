@@ -69,3 +69,29 @@ def test_topic_records_are_json_without_debug_text(spark, tmp_path):
     assert len(docs) == 3
     assert {"uriHost": "a.example.com", "totalIPCount": 3, "add_time": "201712031106", "media_index": "20171203"} in docs
     assert {"userId": None, "totalIPCountSum": 4, "add_time": "201712031106", "media_index": "20171203"} in docs
+
+
+def test_landed_bucketed_records_need_no_dedup_shuffle(spark, data_dir, tmp_path):
+    import os
+
+    from edgelens.operators import reports as rep
+    from edgelens.operators.requests import request_rows
+    from edgelens.plans.inputs import Inputs
+    from edgelens.sinks.reports import land_records
+    from edgelens.sources.logs import read_log_table
+
+    records = Inputs(spark, os.path.join(data_dir, "sf0.001")).records()
+    land_records(records, "landed_records_test", 4)
+    try:
+        landed = read_log_table(spark, "landed_records_test")
+        report = rep.requests_by_domain(request_rows(landed, "count", ["domain", "minute"]))
+        direct = rep.requests_by_domain(request_rows(records, "count", ["domain", "minute"]))
+        assert _rows(report) == _rows(direct)
+        def position_exchanges(df):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            return [line for line in plan.splitlines() if "Exchange" in line and "kafka_offset" in line]
+
+        assert position_exchanges(report) == []
+        assert position_exchanges(direct) != []
+    finally:
+        spark.sql("DROP TABLE IF EXISTS landed_records_test")
