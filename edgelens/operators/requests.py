@@ -23,12 +23,11 @@ from edgelens.schemas import POSITION
 
 def unwrap_envelopes(records: DataFrame) -> DataFrame:
     """Add ``message`` and ``edge_host`` read from each record's JSON value."""
-    env = parse_envelope(F.col("value"))
-    return (
-        records.withColumn("_env", env)
-        .withColumn("message", envelope_message(F.col("_env")))
-        .withColumn("edge_host", envelope_host(F.col("_env"), F.col("message")))
-        .drop("_env")
+    parsed = records.select("*", parse_envelope(F.col("value")).alias("_env"))
+    with_message = parsed.select("*", envelope_message(F.col("_env")).alias("message"))
+    return with_message.select(
+        *[c for c in with_message.columns if c != "_env"],
+        envelope_host(F.col("_env"), F.col("message")).alias("edge_host"),
     )
 
 
@@ -72,10 +71,14 @@ def structure_lines(df: DataFrame, line: str = "message", tz: str = LOCAL_TZ) ->
         F.col(line), F.col("event_time"), F.col("domain"), F.col("bytes"), F.col("mime")
     )
     fenced = parsed.select("*", F.inline(F.array(F.struct(reason.alias("reject_reason")))))
-    described = fenced.withColumn("client_ip", F.get(F.col("_tok"), 2)).withColumn(
-        "user_agent", al.user_agent(F.col(line))
+    ts = F.col("event_time")
+    return fenced.select(
+        *[c for c in fenced.columns if c != "_tok"],
+        F.get(F.col("_tok"), 2).alias("client_ip"),
+        al.user_agent(F.col(line)).alias("user_agent"),
+        local_minute(ts, tz).alias("minute"),
+        local_day(ts, tz).alias("day"),
     )
-    return add_time_buckets(described, "event_time", tz).drop("_tok")
 
 
 def add_time_buckets(df: DataFrame, ts_col: str = "event_time", tz: str = LOCAL_TZ) -> DataFrame:
