@@ -1,4 +1,7 @@
-"""Report stores, documents and topic records read back unchanged."""
+"""Report stores, documents and topic records read back unchanged.
+
+Domains, owners and counts here are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Browser and OS labels: every rule, every failure path."""
+"""Browser and OS labels: every rule, every failure path.
+
+The user-agent strings are made up for the test in the shape browsers send.
+"""
 
 from __future__ import annotations
 
