@@ -10,6 +10,7 @@ never reach a report.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +22,23 @@ from edgelens.functions.timebuckets import local_day, local_minute
 from edgelens.schemas import POSITION
 
 
-def unwrap_envelopes(records: DataFrame) -> DataFrame:
-    """Add ``message`` and ``edge_host`` read from each record's JSON value."""
-    parsed = records.select("*", parse_envelope(F.col("value")).alias("_env"))
-    with_message = parsed.select("*", envelope_message(F.col("_env")).alias("message"))
-    return with_message.select(
-        *[c for c in with_message.columns if c != "_env"],
+@lru_cache(maxsize=8)
+def _envelope_expressions(gateway_id: int) -> tuple[Column, Column, Column]:
+    """Envelope expressions, built once per process (see ``_line_expressions``)."""
+    return (
+        parse_envelope(F.col("value")).alias("_env"),
+        envelope_message(F.col("_env")).alias("message"),
         envelope_host(F.col("_env"), F.col("message")).alias("edge_host"),
     )
 
 
+def unwrap_envelopes(records: DataFrame) -> DataFrame:
+    """Add ``message`` and ``edge_host`` read from each record's JSON value."""
+    env, message, host = _envelope_expressions(id(records.sparkSession.sparkContext._gateway))
+    with_message = records.select("*", env).select("*", message)
+    return with_message.select(*[c for c in with_message.columns if c != "_env"], host)
+
+
 def dedupe_positions(df: DataFrame) -> DataFrame:
     """One row per record position (topic, partition, offset).
 
@@ -48,15 +56,13 @@ def dedupe_positions(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def structure_lines(df: DataFrame, line: str = "message", tz: str = LOCAL_TZ) -> DataFrame:
-    """Add the typed request fields parsed from the access line ``line``.
+@lru_cache(maxsize=64)
+def _line_expressions(line: str, tz: str, gateway_id: int) -> tuple[Column, ...]:
+    """The parse expressions for a line column, built once per process.
 
-    The parsed fields, and then ``reject_reason``, are emitted through
-    one-row generators.  Filters downstream (validity, ``bytes <> 0``, a
-    MIME test) then stay above the parse instead of being pushed below it
-    with the JSON and split expressions inlined, which would parse every
-    record twice.  Fields nobody reads (``user_agent``, ``minute``, ``day``
-    ...) are projected above the generators and pruned when unused.
+    Column expressions are immutable trees, so every job can share them; this
+    saves hundreds of calls into the JVM per job.  ``gateway_id`` ties the
+    cache to the JVM connection the columns were built on.
     """
     tok = F.col("_tok")
     fields = F.struct(
@@ -66,21 +72,40 @@ def structure_lines(df: DataFrame, line: str = "message", tz: str = LOCAL_TZ) ->
         F.get(tok, 9).alias("mime"),
         al.url_domain(F.get(tok, 6)).alias("domain"),
     )
-    parsed = df.withColumn("_tok", al.tokens(F.col(line))).select("*", F.inline(F.array(fields)))
     reason = al.reject_reason(
         F.col(line), F.col("event_time"), F.col("domain"), F.col("bytes"), F.col("mime")
     )
-    fenced = parsed.select("*", F.inline(F.array(F.struct(reason.alias("reject_reason")))))
     ts = F.col("event_time")
-    return fenced.select(
-        *[c for c in fenced.columns if c != "_tok"],
-        F.get(F.col("_tok"), 2).alias("client_ip"),
+    return (
+        al.tokens(F.col(line)).alias("_tok"),
+        F.inline(F.array(fields)),
+        F.inline(F.array(F.struct(reason.alias("reject_reason")))),
+        F.get(tok, 2).alias("client_ip"),
         al.user_agent(F.col(line)).alias("user_agent"),
         local_minute(ts, tz).alias("minute"),
         local_day(ts, tz).alias("day"),
     )
 
 
+def structure_lines(df: DataFrame, line: str = "message", tz: str = LOCAL_TZ) -> DataFrame:
+    """Add the typed request fields parsed from the access line ``line``.
+
+    The parsed fields, and then ``reject_reason``, are emitted through
+    one-row generators.  Filters downstream (validity, ``bytes <> 0``, a
+    MIME test) then stay above the parse instead of being pushed below it
+    with the JSON and split expressions inlined, which would parse every
+    record twice.  Fields nobody reads (``user_agent``, ``minute``, ``day``
+    ...) are projected above the generators and pruned when unused.
+    """
+    tokens, fields, reason, client_ip, agent, minute, day = _line_expressions(
+        line, tz, id(df.sparkSession.sparkContext._gateway)
+    )
+    fenced = df.select("*", tokens).select("*", fields).select("*", reason)
+    return fenced.select(
+        *[c for c in fenced.columns if c != "_tok"], client_ip, agent, minute, day
+    )
+
+
 def add_time_buckets(df: DataFrame, ts_col: str = "event_time", tz: str = LOCAL_TZ) -> DataFrame:
     """Add the local ``minute`` (``yyyyMMddHHmm``) and ``day`` (``yyyyMMdd``).
 
