@@ -133,8 +133,8 @@ def revealing_terms(
     values = found.select("row", F.explode("contexts").alias("c")).select("row", "c.value").distinct()
     values = values.groupBy("value").agg(F.count("*").alias("n_value"))
 
-    words = docs.select(F.monotonically_increasing_id().alias("row"), F.explode(_terms(F.col("text"))).alias("term"))
-    counted = words.join(together.select("term").distinct(), "term").distinct()
+    words = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    counted = words.join(together.select("term").distinct(), "term")
     terms = counted.groupBy("term").agg(F.count("*").alias("n_term"))
     n_docs = F.lit(float(found.count()))
 

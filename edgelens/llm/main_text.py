@@ -34,13 +34,13 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
     "sup", "time", "tt", "u", "var", "wbr", "br",
-}
+}
 PARAGRAPHS = {"p", "pre", "blockquote", "td", "dd", "li", "div", "section", "article", "main", "body"}
 # A start tag on the left ends an open element on the right.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"},
-}
+}
 
 # Elements, roles and words in class or id names that mark what surrounds an article.
 CHROME_TAGS = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "object", "head"}
@@ -51,7 +51,7 @@ CHROME_WORDS = {
     "sidebar", "footer", "masthead", "widget", "related", "recommended", "share", "sharing", "social",
     "cookie", "cookies", "consent", "gdpr", "notice", "banner", "popup", "modal", "overlay", "alert", "newsletter",
     "subscribe", "subscription", "signup", "login", "comment", "comments", "disqus", "replies", "respond",
-}
+}
 ARTICLES = {"article", "main"}
 NEVER_CHROME = ARTICLES | {"html", "body"}
 

@@ -37,7 +37,7 @@ STRENGTHS = StructType([StructField("label", IntegerType()), StructField("streng
 DISGUISES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e", "(": "c", "*": "", "_": "", "-": "", ".": "", "#": "",
-}
+}
 
 # Letters of the model: a-z and the Latin-1 letters; 0 stands for a word's edge.
 LETTERS = {chr(c): i + 1 for i, c in enumerate([*range(0x61, 0x7B), *range(0xDF, 0xF7), *range(0xF8, 0x100)])}
