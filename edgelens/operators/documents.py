@@ -91,3 +91,45 @@ def report_records(report: str, rows: DataFrame) -> DataFrame:
     else:
         raise ValueError(f"no topic record layout for report {report!r}")
     return rows.select(F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
+
+
+# Reports behind the dashboards' further documents: type suffix, and the
+# document fields with the report columns that fill them.
+DASHBOARD_DOCUMENTS = {
+    "file_types_by_domain": (
+        "filetype_totalsize",
+        {"uriHost": "domain", "mime": "mime", "fileCount": "requests", "totalFileSize": "bytes"},
+    ),
+    "file_types_by_owner": (
+        "filetype_totalsize_sum",
+        {"userId": "owner_id", "mime": "mime", "fileCountSum": "requests", "totalFileSizeSum": "bytes"},
+    ),
+    "page_views_by_domain": ("pv_count", {"uriHost": "domain", "fileCount": "requests"}),
+    "page_views_by_owner": ("pv_count_sum", {"userId": "owner_id", "pvCountSum": "requests"}),
+    "browsers_by_domain": ("browser_count", {"uriHost": "domain", "name": "browser", "browserCount": "requests"}),
+    "browsers_by_owner": ("browser_count_sum", {"userId": "owner_id", "name": "browser", "browserCountSum": "requests"}),
+    "os_by_domain": ("os_count", {"uriHost": "domain", "userId": "owner_id", "os_name": "os", "osCount": "requests"}),
+    "geo_by_owner": (
+        "area_count_sum",
+        {"userId": "owner_id", "countryCN": "province", "areaCN": "isp", "mimeIPCountSum": "requests"},
+    ),
+}
+DASHBOARD_COLUMNS = (
+    "index_name string, doc_type string, uriHost string, userId int, mime string, name string, os_name string, "
+    "countryCN string, areaCN string, fileCount long, totalFileSize long, fileCountSum long, totalFileSizeSum long, "
+    "pvCountSum long, browserCount long, browserCountSum long, osCount long, mimeIPCountSum long, "
+    "add_time string, media_index string"
+)
+
+
+def dashboard_documents(reports: DataFrame, report: str) -> DataFrame:
+    """The rows of one report of ``all_minute_reports`` as documents with their own fields only."""
+    suffix, fields = DASHBOARD_DOCUMENTS[report]
+    prefix = AREA_INDEX_PREFIX if suffix.startswith("area") else PORTAL_INDEX_PREFIX
+    return reports.where(F.col("report") == report).select(
+        _day_index(prefix),
+        F.lit(TYPE_PREFIX + suffix).alias("doc_type"),
+        *(F.col(column).alias(field) for field, column in fields.items()),
+        F.col("minute").alias("add_time"),
+        F.col("day").alias("media_index"),
+    )

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgelens.functions.user_agent import client_labels as client_label_expr
-from edgelens.operators.iprange import GeoIndex, geolocate
-from edgelens.operators.owners import add_owner
 from edgelens.schemas import POSITION
 
 ENRICHED_COLUMNS = POSITION + [
@@ -36,16 +34,3 @@ def add_client(df: DataFrame, agent_col: str = "user_agent") -> DataFrame:
 def client_labels(requests: DataFrame) -> DataFrame:
     """One row per distinct user agent with its browser and OS labels."""
     return add_client(requests.select("user_agent").distinct())
-
-
-def enrich(requests: DataFrame, owner_dim: DataFrame, geo: GeoIndex) -> DataFrame:
-    """Full-level requests with client, owner, province and ISP attached.
-
-    ``geo`` must be a labelled index (built with ``location_labels``).  The
-    client labels are a native expression and the range lookup a broadcast
-    join, so neither moves request rows; owners come from ``add_owner``.
-    """
-    if not geo.labelled:
-        raise ValueError("enrich needs a geo index built with location labels")
-    located = geolocate(add_client(requests), geo)
-    return add_owner(located, owner_dim, salt_from=POSITION).select(*ENRICHED_COLUMNS)

@@ -23,7 +23,7 @@ from edgelens.schemas import POSITION
 
 
 @lru_cache(maxsize=8)
-def _envelope_expressions(gateway_id: int) -> tuple[Column, Column, Column]:
+def _envelope_expressions(gateway) -> tuple[Column, Column, Column]:
     """Envelope expressions, built once per process (see ``_line_expressions``)."""
     return (
         parse_envelope(F.col("value")).alias("_env"),
@@ -34,7 +34,7 @@ def _envelope_expressions(gateway_id: int) -> tuple[Column, Column, Column]:
 
 def unwrap_envelopes(records: DataFrame) -> DataFrame:
     """Add ``message`` and ``edge_host`` read from each record's JSON value."""
-    env, message, host = _envelope_expressions(id(records.sparkSession.sparkContext._gateway))
+    env, message, host = _envelope_expressions(records.sparkSession.sparkContext._gateway)
     with_message = records.select("*", env).select("*", message)
     return with_message.select(*[c for c in with_message.columns if c != "_env"], host)
 
@@ -57,11 +57,11 @@ def dedupe_positions(df: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=64)
-def _line_expressions(line: str, tz: str, gateway_id: int) -> tuple[Column, ...]:
+def _line_expressions(line: str, tz: str, gateway) -> tuple[Column, ...]:
     """The parse expressions for a line column, built once per process.
 
     Column expressions are immutable trees, so every job can share them; this
-    saves hundreds of calls into the JVM per job.  ``gateway_id`` ties the
+    saves hundreds of calls into the JVM per job.  ``gateway`` ties the
     cache to the JVM connection the columns were built on.
     """
     tok = F.col("_tok")
@@ -98,7 +98,7 @@ def structure_lines(df: DataFrame, line: str = "message", tz: str = LOCAL_TZ) ->
     ...) are projected above the generators and pruned when unused.
     """
     tokens, fields, reason, client_ip, agent, minute, day = _line_expressions(
-        line, tz, id(df.sparkSession.sparkContext._gateway)
+        line, tz, df.sparkSession.sparkContext._gateway
     )
     fenced = df.select("*", tokens).select("*", fields).select("*", reason)
     return fenced.select(
@@ -106,16 +106,6 @@ def structure_lines(df: DataFrame, line: str = "message", tz: str = LOCAL_TZ) ->
     )
 
 
-def add_time_buckets(df: DataFrame, ts_col: str = "event_time", tz: str = LOCAL_TZ) -> DataFrame:
-    """Add the local ``minute`` (``yyyyMMddHHmm``) and ``day`` (``yyyyMMdd``).
-
-    Both are computed in zone ``tz`` from the instant alone, whatever the
-    session time zone; a NULL instant gives NULL keys.
-    """
-    ts = F.col(ts_col)
-    return df.withColumn("minute", local_minute(ts, tz)).withColumn("day", local_day(ts, tz))
-
-
 def structure_logs(records: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Records ``[position, kafka_time, value]`` to typed request rows."""
     return structure_lines(unwrap_envelopes(records), "message", tz)

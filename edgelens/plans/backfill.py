@@ -10,8 +10,6 @@ exactly the ``backfill_day=D`` partition, so counts never double.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from edgelens.config import fresh_folder
 from edgelens.operators import reports as rep
@@ -19,7 +17,7 @@ from edgelens.operators.enrich import add_client
 from edgelens.operators.iprange import geolocate
 from edgelens.operators.requests import structure_archive, valid_requests
 from edgelens.plans.inputs import BACKFILL_DAY, Inputs
-from edgelens.sinks.reports import write_table
+from edgelens.plans.live import archive_stream
 
 ARCHIVE_REQUEST_COLUMNS = [
     "value",
@@ -47,13 +45,10 @@ def structured_archive_requests(spark: SparkSession, folder: str, day: str = BAC
 
 
 def _store_day(rows: DataFrame, store: str, day: str) -> DataFrame:
-    """Replace partition ``backfill_day=day`` of ``store`` and read it back."""
-    write_table(
-        rows.withColumn("backfill_day", F.lit(day)), store, ["backfill_day"], replace_partitions=True
-    )
-    schema = StructType(rows.schema.fields + [StructField("backfill_day", StringType())])
-    stored = rows.sparkSession.read.schema(schema).parquet(store)
-    return stored.where(F.col("backfill_day") == F.lit(day)).drop("backfill_day")
+    """Replace partition ``backfill_day=day`` of ``store``, even by no rows, and read it back."""
+    partition = f"{store.rstrip('/')}/backfill_day={day}"
+    rows.write.mode("overwrite").parquet(partition)
+    return rows.sparkSession.read.schema(rows.schema).parquet(partition)
 
 
 def _archived_requests(inputs: Inputs, day: str, level: str) -> DataFrame:
@@ -61,10 +56,18 @@ def _archived_requests(inputs: Inputs, day: str, level: str) -> DataFrame:
 
 
 def backfill_domain_requests(
-    spark: SparkSession, folder: str, day: str = BACKFILL_DAY, store: str | None = None
+    spark: SparkSession,
+    folder: str,
+    day: str = BACKFILL_DAY,
+    store: str | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
-    """Rebuild ``day``'s per-domain minute request counts (every archived row counts)."""
-    inputs = Inputs(spark, folder)
+    """Rebuild ``day``'s per-domain minute request counts (every archived row counts).
+
+    ``archive`` is a text archive as the archiving stream writes it; without
+    it the lines come from the folder's archive table.
+    """
+    inputs = Inputs(spark, folder, archive=archive, archive_format="text" if archive else "parquet")
     rows = _archived_requests(inputs, day, "count").select("domain", "minute")
     counts = rep.requests_by_domain(rows)
     return _store_day(counts, store or fresh_folder(spark, "backfill_domain_requests"), day)
@@ -111,3 +114,16 @@ def backfill_all_reports(
     )
     reports = rep.all_minute_reports(located, inputs.owner_dim())
     return _store_day(reports, store or fresh_folder(spark, "backfill_all_reports"), day)
+
+
+def archive_then_backfill(
+    spark: SparkSession, folder: str, day: str = "20250620", root: str | None = None
+) -> DataFrame:
+    """Archive the log stream, then rebuild one day's request counts from that archive.
+
+    With the same ``root`` a later run archives only records that are new, and
+    replaces the stored report of ``day``.
+    """
+    root = (root or fresh_folder(spark, "archive_then_backfill")).rstrip("/")
+    archive_stream(spark, folder, root=root)
+    return backfill_domain_requests(spark, folder, day, f"{root}/report", f"{root}/archive")

@@ -32,11 +32,11 @@ from edgelens.operators.requests import (
     unwrap_envelopes as unwrap,
     valid_requests,
 )
-from edgelens.config import fresh_folder
+from edgelens.config import fresh_folder, materialize
 from edgelens.operators import documents as docs
 from edgelens.plans.inputs import BANDWIDTH_INDEX, RANGE_SEARCH_TEXT, VENDOR_PLACEHOLDER, Inputs
 from edgelens.schemas import POSITION
-from edgelens.sinks.reports import write_documents, write_quarantine
+from edgelens.sinks.reports import write_documents, write_quarantine, write_table
 
 STRUCTURED_COLUMNS = POSITION + [
     "edge_host",
@@ -375,3 +375,18 @@ def bandwidth_documents(
     """Per-domain minute bandwidth appended to one fixed index."""
     rendered = docs.bandwidth_documents(bandwidth_by_domain(spark, folder), index_name)
     return _indexed(spark, rendered, target, "bandwidth_documents")
+
+
+def dashboard_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """File types, page views, browsers, systems and customer geography as documents.
+
+    All eight kinds come from one pass over the requests.  Each is written to
+    the index of its day with its own fields only; the result shows them side
+    by side, with the fields of the other kinds null.
+    """
+    target = target or fresh_folder(spark, "dashboard_documents")
+    reports = materialize(all_minute_reports(spark, folder), "minute-reports")
+    for report in docs.DASHBOARD_DOCUMENTS:
+        write_table(docs.dashboard_documents(reports, report), target, ["index_name", "doc_type"])
+    columns = [column.split()[0] for column in docs.DASHBOARD_COLUMNS.split(", ")]
+    return spark.read.schema(docs.DASHBOARD_COLUMNS).parquet(target).select(*columns)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgelens.config import LOCAL_TZ
 from edgelens.operators.iprange import GeoIndex, build_geo_index, ip_range_dimension, parse_ip_ranges
 from edgelens.operators.labels import location_labels
 from edgelens.operators.owners import owner_dimension
-from edgelens.sources import spread_small_input, table_path
+from edgelens.sources import table_path
 from edgelens.sources.archive import read_archive
 from edgelens.sources.dimensions import load_owners, read_ip_ranges, read_vocabulary
 from edgelens.sources.logs import read_log_records
@@ -26,18 +28,27 @@ RANGE_SEARCH_TEXT = "星联"
 # The single fixed index the bandwidth documents are appended to.
 BANDWIDTH_INDEX = "edge-bandwidth"
 
-# Geo indexes already built in this application, by their inputs.  The IP
-# range file and the vocabularies are reference data that a deployment loads
-# once; rebuilding the index for every job of a session would repeat the
-# same small-table work.  ``Inputs.geo_index(refresh=True)`` rebuilds.
+# Geo indexes already built in this application, by the files they were built
+# from.  The IP ranges and the vocabularies change rarely, and rebuilding the
+# index for every job of a session would repeat the same small-table work.
 _GEO_INDEXES: dict[tuple, GeoIndex] = {}
 
 
 class Inputs:
     """Readers for the tables of one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, tz: str = LOCAL_TZ):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tz: str = LOCAL_TZ,
+        archive: str | None = None,
+        archive_format: str = "parquet",
+    ):
+        """``archive`` is the archive to rebuild days from, by default the folder's own table."""
         self.spark = spark
+        self.archive = archive
+        self.archive_format = archive_format
         self.folder = folder
         self.tz = tz
 
@@ -45,10 +56,10 @@ class Inputs:
         return table_path(self.folder, name)
 
     def records(self) -> DataFrame:
-        return spread_small_input(read_log_records(self.spark, self.path("log_envelopes")))
+        return read_log_records(self.spark, self.path("log_envelopes"))
 
     def archive_day(self, day: str) -> DataFrame:
-        return spread_small_input(read_archive(self.spark, self.path("archive_lines"), day))
+        return read_archive(self.spark, self.archive or self.path("archive_lines"), day, self.archive_format)
 
     def owners(self) -> DataFrame:
         return load_owners(self.spark, self.path("domain_owners"))
@@ -71,21 +82,19 @@ class Inputs:
         return parse_ip_ranges(self.raw_ranges(), placeholder)
 
     def geo_index(
-        self, labelled: bool = True, placeholder: str = VENDOR_PLACEHOLDER, refresh: bool = False
+        self, labelled: bool = True, placeholder: str = VENDOR_PLACEHOLDER
     ) -> GeoIndex:
         """Materialised prefix index, with province and ISP when ``labelled``.
 
-        Built once per application for the same input tables; pass
-        ``refresh=True`` after the range table or a vocabulary changed.
+        Built again as soon as a file of the range table or of a vocabulary
+        has changed.
         """
         key = (
             self.spark.sparkContext.applicationId,
-            self.path("ip_ranges"),
-            self.path("province_vocab") if labelled else None,
-            self.path("isp_vocab") if labelled else None,
+            self._versions(["ip_ranges", "province_vocab", "isp_vocab"] if labelled else ["ip_ranges"]),
             placeholder,
         )
-        if refresh or key not in _GEO_INDEXES:
+        if key not in _GEO_INDEXES:
             ranges = parse_ip_ranges(self.raw_ranges(), placeholder, distinct=False)
             if labelled:
                 _GEO_INDEXES[key] = build_geo_index(ranges, self.province_vocab(), self.isp_vocab())
@@ -93,6 +102,12 @@ class Inputs:
                 _GEO_INDEXES[key] = build_geo_index(ranges)
         return _GEO_INDEXES[key]
 
+    def _versions(self, names: list[str]) -> tuple:
+        """Path, size and time of change of every file of the small tables ``names``."""
+        of = "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        files = reduce(DataFrame.union, (self.spark.read.parquet(self.path(name)).select(*of) for name in names))
+        return tuple(sorted(tuple(row) for row in files.distinct().collect()))
+
     def province_vocab(self) -> DataFrame:
         return read_vocabulary(self.spark, self.path("province_vocab"))
 

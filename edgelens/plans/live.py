@@ -21,6 +21,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from edgelens.config import fresh_folder
 from edgelens.operators import reports as rep
 from edgelens.plans.inputs import Inputs
+from edgelens.sources.archive import read_text_archive
 from edgelens.sources.logs import read_log_stream
 from edgelens.streaming import jobs
 
@@ -30,10 +31,10 @@ REPORTS_TOPIC = "edge-request-reports"
 
 
 def _records_stream(inputs: Inputs, options: dict[str, str] | None = None) -> DataFrame:
-    # A glob matches the landed table whether it is one file or a folder.
-    # Landed files are few and large, so each batch is spread over the cores.
-    cores = inputs.spark.sparkContext.defaultParallelism
-    return read_log_stream(inputs.spark, inputs.path("log_envelopes") + "*", options=options, spread=cores)
+    # A stream can't read a single file, but it can read a pattern that only
+    # this file, or this folder, matches.
+    path = inputs.path("log_envelopes")
+    return read_log_stream(inputs.spark, f"{path[:-1]}[{path[-1]}]", options=options)
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -259,7 +260,7 @@ def archive_stream(
         _records_stream(inputs, options), f"{base}/archive", f"{base}/checkpoint", trigger=RUN_TO_END, tz=inputs.tz
     )
     _finish(query)
-    return spark.read.schema("value string, day string").text(f"{base}/archive")
+    return read_text_archive(spark, f"{base}/archive")
 
 
 def archive_stream_per_batch(
@@ -272,6 +273,5 @@ def archive_stream_per_batch(
         _records_stream(inputs, options), f"{base}/archive", f"{base}/checkpoint", trigger=RUN_TO_END, tz=inputs.tz
     )
     _finish(query)
-    return spark.read.schema("value string, batch_id long, day string").text(f"{base}/archive").select(
-        "value", "day", "batch_id"
-    )
+    stored = read_text_archive(spark, f"{base}/archive", "value string, batch_id long, day string")
+    return stored.select("value", "day", "batch_id")

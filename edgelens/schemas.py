@@ -32,7 +32,7 @@ POSITION = ["topic", "kafka_partition", "kafka_offset"]
 # parsed as VARIANT so that a member holding a number or an object can be
 # told apart from a string member; ``_corrupt`` flags text that is not a
 # complete JSON document.
-ENVELOPE_DDL = "message variant, host variant, _corrupt string"
+ENVELOPE_DDL = "record array<struct<message: variant, host: variant>>, closed boolean, _corrupt string"
 ENVELOPE_CORRUPT_FIELD = "_corrupt"
 
 # Archived lines, stored as text in one folder per local day.

@@ -9,18 +9,3 @@ from __future__ import annotations
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
-
-
-def spread_small_input(df):
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    A small table stored as one large row group is read by a single task,
-    which would then do all the parsing alone.  Such an input is
-    repartitioned round-robin first.  Inputs with at least as many splits
-    as cores (every large input) are returned untouched, so no extra
-    shuffle is ever added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from edgelens.schemas import ARCHIVE_LINE
 
+# Ends each record of a text archive.  A record may hold line breaks of its own,
+# so a line break alone does not end one.
+RECORD_END = "\u001e\n"
+
+
+def read_text_archive(spark: SparkSession, path: str, columns: str = "value string, day string") -> DataFrame:
+    """All records of a text archive written with ``RECORD_END``."""
+    return spark.read.schema(columns).option("lineSep", RECORD_END).text(path)
+
 
 def read_archive(spark: SparkSession, path: str, day: str, fmt: str = "parquet") -> DataFrame:
     """``[value, day]`` lines of one archived day ``day`` (``yyyyMMdd``).
@@ -20,6 +29,8 @@ def read_archive(spark: SparkSession, path: str, day: str, fmt: str = "parquet")
     """
     if not (len(day) == 8 and day.isdigit()):
         raise ValueError(f"day must be yyyyMMdd, got {day!r}")
-    reader = spark.read.schema(ARCHIVE_LINE)
-    lines = reader.text(path) if fmt == "text" else reader.format(fmt).load(path)
+    if fmt == "text":
+        lines = read_text_archive(spark, path)
+    else:
+        lines = spark.read.schema(ARCHIVE_LINE).format(fmt).load(path)
     return lines.where(F.col("day") == F.lit(day))

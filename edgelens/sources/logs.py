@@ -35,10 +35,9 @@ def read_log_stream(
     folder (or glob) of landed record files read with the file source;
     ``options`` such as ``maxFilesPerTrigger`` pass through.
 
-    ``spread`` asks for at least that many tasks per micro-batch, so that
-    parsing is not left to as few tasks as there are topic partitions or
-    files: Kafka splits offset ranges (``minPartitions``, no shuffle), the
-    file source repartitions round-robin.
+    ``spread`` asks Kafka to split offset ranges into at least that many tasks
+    per micro-batch (``minPartitions``), so that parsing is not left to as few
+    tasks as there are topic partitions.  Files set their own splits.
     """
     opts = dict(options or {})
     if kafka_servers and spread:
@@ -62,5 +61,4 @@ def read_log_stream(
         )
     if not path:
         raise ValueError("either path or kafka_servers is required")
-    stream = spark.readStream.schema(LOG_RECORD).format(fmt).options(**opts).load(path)
-    return stream.repartition(spread) if spread else stream
+    return spark.readStream.schema(LOG_RECORD).format(fmt).options(**opts).load(path)

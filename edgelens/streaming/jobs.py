@@ -7,8 +7,8 @@ minute; ``merge_partials`` sums them.  A watermarked window aggregate would
 instead drop such late records, so it is not used.  Every measure is
 additive, so partials merged in any split equal the batch result.
 
-Replays: the only state is the position de-duplication, watermarked on
-arrival time, so no record is ever dropped as late.  Partials are written
+Replays: the only state is the set of record positions seen so far, so a copy
+never counts twice and no record is ever dropped as late.  Partials are written
 with dynamic partition overwrite into ``day``/``batch_id`` folders, so a
 batch replayed after a failure replaces its own partials instead of adding
 to them.  Batch ids restart with a new checkpoint, so each store belongs to
@@ -34,13 +34,13 @@ from edgelens.operators.owners import owner_dimension
 from edgelens.operators.requests import structure_logs, valid_requests, validity
 from edgelens.schemas import POSITION
 from edgelens.sinks.reports import publish_report, write_table
+from edgelens.sources.archive import RECORD_END
 
 REPORT_TRIGGER = {"processingTime": "60 seconds"}
 ARCHIVE_TRIGGER = {"processingTime": "300 seconds"}
 
-# How long after the original a replayed copy is still recognised
-# (processing time).
-DEDUPE_DELAY = "1 hour"
+# Files that one batch writes for each day of a store or archive.
+FILES_PER_DAY = 4
 
 OwnerLoader = Callable[[], DataFrame]
 
@@ -123,22 +123,24 @@ def quarantine_batch(rejected: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def dedupe_stream(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop replayed copies of a record position across micro-batches.
+def dedupe_stream(records: DataFrame) -> DataFrame:
+    """Drop replayed copies of a record position, whenever they arrive.
 
-    The watermark runs on arrival time (the micro-batch timestamp), not on
-    broker or event time: no record can be older than it, so none is ever
-    discarded as late, however out of order the records arrive.  A position
-    is remembered for ``delay`` after it was first seen, so state stays
-    bounded on an endless stream.  A recovered batch keeps its original
-    timestamp, so replays give the same result.
+    Positions are remembered for as long as the checkpoint lives, so a copy
+    that comes days later, or after a restart, still counts once.  The state
+    holds positions only; with the RocksDB store it lies on disk, split by
+    position over all tasks, and memory stays bounded.
     """
-    return (
-        records.withColumn("_arrival", F.current_timestamp())
-        .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(POSITION)
-        .drop("_arrival")
-    )
+    return records.dropDuplicates(POSITION)
+
+
+def spread_by_day(rows: DataFrame, keys: list[str], files: int = FILES_PER_DAY) -> DataFrame:
+    """Bring the rows of each ``day`` into at most ``files`` tasks, and so files.
+
+    Without this every task would write a file for every day it has seen.
+    """
+    share = F.pmod(F.xxhash64(*keys), F.lit(files))
+    return rows.repartition(F.col("day"), share) if "day" in rows.columns else rows.repartition(files, share)
 
 
 def _start(
@@ -147,10 +149,9 @@ def _start(
     checkpoint: str,
     trigger: dict,
     name: str | None,
-    dedupe_delay: str,
 ) -> StreamingQuery:
     writer = (
-        dedupe_stream(records, dedupe_delay)
+        dedupe_stream(records)
         .writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
@@ -168,7 +169,6 @@ def stream_report(
     by_day: bool = True,
     trigger: dict | None = None,
     name: str | None = None,
-    dedupe_delay: str = DEDUPE_DELAY,
     partition_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Write one report's per-batch partials to ``store``.
@@ -182,10 +182,11 @@ def stream_report(
     parts = list(partition_by or []) + (["day", "batch_id"] if by_day else ["batch_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = report.build(batch, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        partial = report.build(batch, batch_id)
+        partial = spread_by_day(partial, partial.columns).withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_table(partial, store, parts, replace_partitions=True)
 
-    return _start(report.prepare(records), per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)
+    return _start(report.prepare(records), per_batch, checkpoint, trigger or REPORT_TRIGGER, name)
 
 
 # ------------------------------------------------------- per-batch reports
@@ -239,7 +240,6 @@ def publish_request_reports(
     trigger: dict | None = None,
     tz: str = LOCAL_TZ,
     name: str | None = None,
-    dedupe_delay: str = DEDUPE_DELAY,
     quarantine: str | None = None,
 ) -> StreamingQuery:
     """Production stream: domain and owner request counts to one topic.
@@ -272,7 +272,7 @@ def publish_request_reports(
     if not kafka_servers and not path:
         raise ValueError("either kafka_servers or path is required")
     prepared = narrow_requests("full", ["domain", "minute"], tz, keep_rejects=bool(quarantine))(records)
-    return _start(prepared, per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)
+    return _start(prepared, per_batch, checkpoint, trigger or REPORT_TRIGGER, name)
 
 
 def all_report_partials(load_owners: OwnerLoader, geo: GeoIndex, tz: str = LOCAL_TZ) -> BatchReport:
@@ -306,7 +306,6 @@ def archive_stream(
     trigger: dict | None = None,
     tz: str = LOCAL_TZ,
     name: str | None = None,
-    dedupe_delay: str = DEDUPE_DELAY,
 ) -> StreamingQuery:
     """Archive raw lines as text, one folder per local event day.
 
@@ -316,9 +315,10 @@ def archive_stream(
     """
     structured = structure_logs(records, tz)
     narrowed = to_archive_records(structured, keep=POSITION)
-    archived = dedupe_stream(narrowed, dedupe_delay).select("value", "day")
+    archived = spread_by_day(dedupe_stream(narrowed), POSITION).select("value", "day")
     writer = (
         archived.writeStream.format("text")
+        .option("lineSep", RECORD_END)
         .partitionBy("day")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
@@ -336,7 +336,6 @@ def archive_stream_per_batch(
     trigger: dict | None = None,
     tz: str = LOCAL_TZ,
     name: str | None = None,
-    dedupe_delay: str = DEDUPE_DELAY,
 ) -> StreamingQuery:
     """Archive variant: ``path/batch_id=N/day=D/`` text folders per batch.
 
@@ -344,9 +343,10 @@ def archive_stream_per_batch(
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("value", "day").write.mode("overwrite").partitionBy("day").text(
+        lines = spread_by_day(batch, POSITION).select("value", "day")
+        lines.write.mode("overwrite").option("lineSep", RECORD_END).partitionBy("day").text(
             f"{path.rstrip('/')}/batch_id={batch_id}"
         )
 
     narrowed = to_archive_records(structure_logs(records, tz), keep=POSITION)
-    return _start(narrowed, per_batch, checkpoint, trigger or REPORT_TRIGGER, name, dedupe_delay)
+    return _start(narrowed, per_batch, checkpoint, trigger or REPORT_TRIGGER, name)

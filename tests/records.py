@@ -10,7 +10,7 @@ import json
 
 from edgelens.schemas import LOG_RECORD
 
-AGENT = "Mozilla/4.0 (compatible; MSIE 6.0; Windows NT 5.1; SV1)"
+AGENT = "Testzilla/1.2 (sample; MSIE 77.5b; Windows NT 99.2; Desk)"
 
 
 def line(

@@ -13,7 +13,7 @@ from edgelens.operators.owners import add_owner, owner_conflicts, owner_dimensio
 from edgelens.schemas import DOMAIN_OWNER, VOCABULARY
 
 PROVINCES = [("北京", "BJ"), ("浙江", "ZJ"), ("广东", "GD"), ("青", "QG"), ("青岚", "QL"), ("未知", "UNKNOW")]
-ISPS = [("电信", "CHN"), ("电信通", "DXT"), ("中华电信", "ZHD"), ("联通", "CNC"), ("暮云", "SOL"), ("朝霞", "SOL")]
+ISPS = [("星岭", "XLG"), ("星岭通", "XLT"), ("大海星岭", "DHX"), ("枫讯", "FXN"), ("暮云", "SOL"), ("朝霞", "SOL")]
 
 
 @pytest.mark.parametrize(
@@ -27,9 +27,9 @@ ISPS = [("电信", "CHN"), ("电信通", "DXT"), ("中华电信", "ZHD"), ("联
         (PROVINCES, "青岚省安宁市", "青岚", "QL"),  # longest name wins
         (PROVINCES, "青", "青", "QG"),
         (PROVINCES, "BJ 广东", "广东", "GD"),  # a name match beats a code match
-        (ISPS, "电信通机房", "电信通", "DXT"),
-        (ISPS, "中华电信通", "中华电信", "ZHD"),  # three names match: the longest wins
-        (ISPS, "联通ADSL", "联通", "CNC"),
+        (ISPS, "星岭通机房", "星岭通", "XLT"),
+        (ISPS, "大海星岭通", "大海星岭", "DHX"),  # three names match: the longest wins
+        (ISPS, "枫讯ADSL", "枫讯", "FXN"),
         (ISPS, "SOL-IDC", "暮云", "SOL"),  # shared code: smallest name by code point
         (ISPS, " IPDB.EXAMPLE", "未知", "UNKNOW"),
     ],

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgelens.operators.requests import request_rows, structure_archive, valid_requests
+from edgelens.sources.archive import RECORD_END, read_archive
 from edgelens.plans import backfill, batch, live
 from edgelens.plans.inputs import Inputs
 
@@ -83,8 +84,9 @@ def test_backfill_rerun_replaces_instead_of_adding(spark, folder, tmp_path):
 def test_archive_read_touches_only_its_day(spark, tmp_path):
     lines = [("h 1 2", "20250618"), ("h 3 4", "20250619"), ("h 5 6", "19700101")]
     root = str(tmp_path / "archive")
-    spark.createDataFrame(lines, "value string, day string").write.partitionBy("day").text(root)
-    from edgelens.sources.archive import read_archive
+    spark.createDataFrame(lines, "value string, day string").write.partitionBy("day").option(
+        "lineSep", RECORD_END
+    ).text(root)
 
     df = read_archive(spark, root, "20250619", fmt="text")
     assert [tuple(r) for r in df.collect()] == [("h 3 4", "20250619")]
