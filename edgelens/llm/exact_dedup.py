@@ -90,8 +90,9 @@ def exact_duplicates(docs: DataFrame, key_bits: int = 64, bucket_texts: int = BU
     filed = classes.withColumn("digest", F.unhex(F.sha2("text", 256))).drop("text")
     bucket = bucket_column(split_buckets(entries.select("key").distinct(), bucket_texts))
     path = fresh_folder(docs.sparkSession, "text-index")
-    filed.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(path)
-    index = docs.sparkSession.read.parquet(path)
+    filed = filed.withColumn("bucket", bucket)
+    filed.repartition("bucket").write.partitionBy("bucket").parquet(path)
+    index = docs.sparkSession.read.schema(filed.schema).parquet(path)
     return entries.join(index, ["key", "digest"]).select(
         "doc_id",
         "keep_id",

@@ -22,7 +22,7 @@ COUNTS = StructType(
 )
 
 # Distinct words whose counts a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 def byte_alphabet() -> dict[str, int]:

@@ -32,7 +32,7 @@ SCORES = StructType([StructField("doc_id", LongType()), StructField("score", Dou
 FEATURES = StructType([StructField("label", IntegerType()), StructField("features", BinaryType())])
 
 
-@lru_cache(maxsize=500_000)
+@lru_cache(maxsize=200_000)
 def bucket(word: str) -> int:
     return zlib.crc32(word.encode()) % WORD_BUCKETS
 

@@ -60,7 +60,7 @@ CHUNK = re.compile(r"\s*\S+|\s+")
 # A line break, letters, and ASCII marks other than the apostrophe are separate
 # units of the tokenizer.
 WORD_AND_MARKS = re.compile(r"(\n?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-&(-/:-@\[-`{-~]*)")
-REMEMBERED_CHUNKS = 900_000
+REMEMBERED_CHUNKS = 600_000
 CHUNK_CHARS = 48
 
 

@@ -55,11 +55,20 @@ LONGEST_DISGUISE = 40
 STEMS = (3, 4, 5, 6)
 # A stem is evidence if it occurs in so many toxic documents of the sample.
 LEAST_DOCUMENTS = 3
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
+
+
+def _count_letters(texts: list[str | None]) -> np.ndarray:
+    """How often each three letters follow each other in ``texts``."""
+    total = np.zeros(SIZE**3, np.int64)
+    for text in texts:
+        codes = CODES[np.frombuffer(f"  {text or ''} ".encode("utf-32-le"), np.uint32)].astype(np.int32)
+        total += np.bincount((codes[:-2] * SIZE + codes[1:-1]) * SIZE + codes[2:], minlength=SIZE**3)
+    return total
 
 
 def letter_triples(docs: DataFrame) -> np.ndarray:
-    """How often each three letters follow each other in all of ``docs``, as a cube.
+    """How often each three letters follow each other in all of ``docs``, in order.
 
     Every text is counted.  Tasks add up their own counts, and the driver gets
     at most 64 cubed sums.
@@ -68,16 +77,14 @@ def letter_triples(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SIZE**3, np.int64)
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                codes = CODES[np.frombuffer(f"  {text or ''} ".encode("utf-32-le"), np.uint32)].astype(np.int32)
-                total += np.bincount((codes[:-2] * SIZE + codes[1:-1]) * SIZE + codes[2:], minlength=SIZE**3)
+            total += _count_letters(batch["text"].to_pylist())
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], names=["triple", "n"])
 
     sums = docs.select("text").mapInArrow(count, TRIPLES).groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
     cube = np.zeros(SIZE**3)
     cube[sums["triple"].to_numpy()] = sums["n"].to_numpy()
-    return cube.reshape(SIZE, SIZE, SIZE)
+    return cube
 
 
 @dataclass
@@ -88,7 +95,7 @@ class Channel:
 
     @classmethod
     def of(cls, triples: np.ndarray) -> Channel:
-        smoothed = triples + 0.1
+        smoothed = triples.reshape(SIZE, SIZE, SIZE) + 0.1
         return cls(np.log(smoothed / smoothed.sum(axis=2, keepdims=True)))
 
     def restore(self, token: str) -> str:
