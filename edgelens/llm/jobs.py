@@ -24,7 +24,7 @@ from edgelens.llm import (
     token_store,
     toxicity,
 )
-from edgelens.llm.texts import held_out
+from edgelens.llm.texts import held_out, share_package
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
@@ -34,6 +34,7 @@ GOOD, TOXIC = 0.3, 0.5
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -120,6 +121,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_tokens(docs: DataFrame) -> DataFrame:
     """Write the token ids of ``docs`` to a new folder and digest them from there."""
+    share_package(docs.sparkSession)
     path = fresh_folder(docs.sparkSession, "token-ids")
     token_store.write_token_ids(docs, tokenizer_json(), path, END_OF_DOCUMENT)
     return token_store.token_digests(docs.sparkSession, path)
