@@ -10,7 +10,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from edgelens.plans import backfill, batch, live
+from edgelens.plans import backfill, batch, live, traffic
 from edgelens.session import JOB_CONF
 
 
@@ -28,7 +28,7 @@ def main(arguments: list[str] | None = None) -> None:
         parser.add_argument(f"--{option}", help=meaning)
     options = {k: v for k, v in vars(parser.parse_args(arguments)).items() if v is not None}
     name, folder = options.pop("job"), options.pop("folder")
-    job = next((getattr(plans, name) for plans in (backfill, batch, live) if hasattr(plans, name)), None)
+    job = next((getattr(plans, name) for plans in (backfill, batch, live, traffic) if hasattr(plans, name)), None)
     if job is None:
         parser.error(f"there is no job named {name}")
     spark = SparkSession.builder.config(map=JOB_CONF).appName(f"edgelens {name}").getOrCreate()

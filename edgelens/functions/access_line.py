@@ -34,9 +34,19 @@ def event_time(token0: Column) -> Column:
     )
 
 
-def response_bytes(token4: Column) -> Column:
-    """Response size when the token is all ASCII digits and fits BIGINT."""
-    return F.when(token4.rlike(_DIGITS), token4.try_cast("long"))
+def whole_number(token: Column) -> Column:
+    """A size or duration: the token when it is all ASCII digits and fits BIGINT."""
+    return F.when(token.rlike(_DIGITS), token.try_cast("long"))
+
+
+def cache_result(token3: Column) -> Column:
+    """Text before the first '/' of a token such as ``TCP_MEM_HIT/200``."""
+    return F.regexp_extract(token3, r"\A[^/]*", 0)
+
+
+def http_status(token3: Column) -> Column:
+    """Text after the first '/' when it is exactly three digits, else NULL."""
+    return F.regexp_extract(token3, r"\A[^/]*/([0-9]{3})\z", 1).try_cast("int")
 
 
 def url_domain(url: Column) -> Column:
@@ -48,6 +58,11 @@ def url_domain(url: Column) -> Column:
     return F.get(F.array_remove(F.split(url, "/"), ""), 1)
 
 
+def referer_domain(line: Column) -> Column:
+    """Host of the page a request came from; NULL for '-', an empty or a missing referer."""
+    return url_domain(F.get(F.array_remove(F.split(line, '"'), " "), 1))
+
+
 def user_agent(line: Column) -> Column:
     """Second quoted field: third piece of the line split on '"'.
 

@@ -67,7 +67,7 @@ def _line_expressions(line: str, tz: str, gateway) -> tuple[Column, ...]:
     tok = F.col("_tok")
     fields = F.struct(
         al.event_time(F.get(tok, 0)).alias("event_time"),
-        al.response_bytes(F.get(tok, 4)).alias("bytes"),
+        al.whole_number(F.get(tok, 4)).alias("bytes"),
         F.get(tok, 6).alias("url"),
         F.get(tok, 9).alias("mime"),
         al.url_domain(F.get(tok, 6)).alias("domain"),

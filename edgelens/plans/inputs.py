@@ -58,7 +58,8 @@ class Inputs:
     def records(self) -> DataFrame:
         return read_log_records(self.spark, self.path("log_envelopes"))
 
-    def archive_day(self, day: str) -> DataFrame:
+    def archive_day(self, day: str | None) -> DataFrame:
+        """Archived lines of ``day``, or of every day."""
         return read_archive(self.spark, self.archive or self.path("archive_lines"), day, self.archive_format)
 
     def owners(self) -> DataFrame:

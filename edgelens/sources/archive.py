@@ -17,8 +17,8 @@ def read_text_archive(spark: SparkSession, path: str, columns: str = "value stri
     return spark.read.schema(columns).option("lineSep", RECORD_END).text(path)
 
 
-def read_archive(spark: SparkSession, path: str, day: str, fmt: str = "parquet") -> DataFrame:
-    """``[value, day]`` lines of one archived day ``day`` (``yyyyMMdd``).
+def read_archive(spark: SparkSession, path: str, day: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """``[value, day]`` lines of one archived day ``day`` (``yyyyMMdd``), or of all days.
 
     The archive is laid out as ``<path>/day=<yyyyMMdd>/...`` (text or
     Parquet) or as one table with a ``day`` column.  The equality filter on
@@ -27,10 +27,10 @@ def read_archive(spark: SparkSession, path: str, day: str, fmt: str = "parquet")
     second.  ``day`` is declared a string so folder names are not guessed
     as integers.
     """
-    if not (len(day) == 8 and day.isdigit()):
+    if day is not None and not (len(day) == 8 and day.isdigit()):
         raise ValueError(f"day must be yyyyMMdd, got {day!r}")
     if fmt == "text":
         lines = read_text_archive(spark, path)
     else:
         lines = spark.read.schema(ARCHIVE_LINE).format(fmt).load(path)
-    return lines.where(F.col("day") == F.lit(day))
+    return lines if day is None else lines.where(F.col("day") == F.lit(day))
