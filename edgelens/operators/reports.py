@@ -277,73 +277,74 @@ def merge_partials(partials: DataFrame, keys: list[str], measures: list[str]) ->
 
 # ------------------------------------------------------ all reports at once
 
-_DIMENSIONS = ["domain", "owner_id", "mime", "browser", "os", "province", "isp", "minute"]
-
-# Grouping sets and the reports each one feeds.  Page views share the
-# (domain|owner, minute) sets with the request counts.
-_REPORT_SETS = [
-    (["domain", "minute"], ["requests_by_domain", "page_views_by_domain"]),
-    (["owner_id", "minute"], ["requests_by_owner", "page_views_by_owner"]),
-    (["domain", "mime", "minute"], ["file_types_by_domain"]),
-    (["owner_id", "mime", "minute"], ["file_types_by_owner"]),
-    (["domain", "browser", "minute"], ["browsers_by_domain"]),
-    (["owner_id", "browser", "minute"], ["browsers_by_owner"]),
-    (["domain", "owner_id", "os", "minute"], ["os_by_domain"]),
-    (["owner_id", "os", "minute"], ["os_by_owner"]),
-    (["domain", "province", "isp", "minute"], ["geo_by_domain"]),
-    (["owner_id", "province", "isp", "minute"], ["geo_by_owner"]),
+_KEYS = ["domain", "owner_id", "mime", "browser", "os", "province", "isp"]
+
+# The breakdowns counted from the requests, each with the columns it adds to
+# domain and minute, and the reports it feeds with their own keys.
+_BREAKDOWNS = [
+    (
+        ["mime"],
+        {
+            "file_types_by_domain": ["domain", "mime"],
+            "file_types_by_owner": ["owner_id", "mime"],
+            "requests_by_domain": ["domain"],
+            "requests_by_owner": ["owner_id"],
+            "page_views_by_domain": ["domain"],
+            "page_views_by_owner": ["owner_id"],
+        },
+    ),
+    (["browser"], {"browsers_by_domain": ["domain", "browser"], "browsers_by_owner": ["owner_id", "browser"]}),
+    (["os"], {"os_by_domain": ["domain", "owner_id", "os"], "os_by_owner": ["owner_id", "os"]}),
+    (
+        ["province", "isp"],
+        {"geo_by_domain": ["domain", "province", "isp"], "geo_by_owner": ["owner_id", "province", "isp"]},
+    ),
 ]
 
-ALL_REPORT_COLUMNS = ["report"] + _DIMENSIONS + ["day", "requests", "bytes"]
+ALL_REPORT_COLUMNS = ["report"] + _KEYS + ["minute", "day", "requests", "bytes"]
 
 
-def _grouping_id(keys: list[str]) -> int:
-    n = len(_DIMENSIONS)
-    return sum(1 << (n - 1 - i) for i, c in enumerate(_DIMENSIONS) if c not in keys)
+def _share(report: str, keys: list[str]) -> Column:
+    """What one breakdown row adds to ``report``; NULL when it adds nothing."""
+    columns = {key: F.col(key) if key in keys else F.lit(None) for key in _KEYS}
+    columns["bytes"] = F.col("bytes") if report.startswith("file_types") else F.lit(None)
+    types = {"owner_id": "int", "bytes": "long"}
+    share = F.struct(
+        F.lit(report).alias("report"), *[c.cast(types.get(name, "string")).alias(name) for name, c in columns.items()]
+    )
+    return F.when(F.col("mime") == F.lit(PAGE_MIME), share) if report.startswith("page_views") else share
 
 
 def all_minute_reports(enriched: DataFrame, owner_dim: DataFrame) -> DataFrame:
     """All twelve per-minute reports, per domain and per owner, in one pass.
 
     ``enriched`` has ``domain, minute, bytes, mime, browser, os, province,
-    isp``.  Requests are first aggregated to the finest key of all reports
-    (one shuffle with map-side partials), owners are attached to those rows,
-    and a single grouping-sets aggregation derives every report from them
-    (a second, small shuffle).  The result is long: ``report`` names the
-    report, its keys are filled and the other key columns are NULL;
-    ``requests`` holds page views for the page-view reports and ``bytes``
-    is set only for the file-type reports.
+    isp``.  Requests are counted once in four breakdowns per domain and minute
+    (MIME type, browser, system, place), with map-side partials.  Owners are
+    attached to those counts, and every report is summed from the breakdown
+    that has its keys.  The result is long: ``report`` names the report, its
+    keys are filled and the other key columns are NULL; ``requests`` holds page
+    views for the page-view reports and ``bytes`` is set only for the file-type
+    reports.
     """
-    finest = ["domain", "minute", "mime", "browser", "os", "province", "isp"]
-    base = enriched.groupBy(*finest).agg(
+    grain = ["domain", "minute"]
+    added = [column for columns, _ in _BREAKDOWNS for column in columns]
+    counts = enriched.groupingSets([grain + columns for columns, _ in _BREAKDOWNS], *grain, *added).agg(
         _count().alias("requests"),
-        F.sum("bytes").cast("long").alias("bytes"),
-        F.count(F.when(F.col("mime") == F.lit(PAGE_MIME), F.lit(1))).alias("page_views"),
+        F.sum("bytes").alias("bytes"),
+        *[F.grouping(columns[0]).alias(f"_without_{columns[0]}") for columns, _ in _BREAKDOWNS],
     )
-    owned = add_owner(base, owner_dim, salt_from=["minute", "mime", "browser"])
-    sets = [keys for keys, _ in _REPORT_SETS]
-    rolled = owned.groupingSets(sets, *_DIMENSIONS).agg(
-        F.sum("requests").cast("long").alias("requests"),
-        F.sum("bytes").cast("long").alias("bytes"),
-        F.sum("page_views").cast("long").alias("page_views"),
-        F.grouping_id().alias("_gid"),
+    owned = add_owner(counts, owner_dim, salt_from=["minute", *added])
+    shares = F.coalesce(
+        *[
+            F.when(F.col(f"_without_{columns[0]}") == 0, F.array(*[_share(*report) for report in reports.items()]))
+            for columns, reports in _BREAKDOWNS
+        ]
     )
-    outputs = None
-    for keys, reports in _REPORT_SETS:
-        gid = _grouping_id(keys)
-        entries = []
-        for report in reports:
-            measure = "page_views" if report.startswith("page_views") else "requests"
-            size = F.col("bytes") if report.startswith("file_types") else F.lit(None).cast("long")
-            entries.append(F.struct(F.lit(report).alias("r"), F.col(measure).alias("m"), size.alias("b")))
-        chosen = F.array(*entries)
-        matches = F.col("_gid") == gid
-        outputs = F.when(matches, chosen) if outputs is None else outputs.when(matches, chosen)
-    exploded = rolled.select(*_DIMENSIONS, F.explode(outputs).alias("_o"))
-    return exploded.where(F.col("_o.m") > 0).select(
-        F.col("_o.r").alias("report"),
-        *_DIMENSIONS,
-        _day_of(),
-        F.col("_o.m").alias("requests"),
-        F.col("_o.b").alias("bytes"),
+    return (
+        owned.select("minute", "requests", F.inline(F.array_compact(shares)))
+        .groupBy("report", *_KEYS, "minute")
+        .agg(F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+        .withColumn("day", _day_of())
+        .select(*ALL_REPORT_COLUMNS)
     )

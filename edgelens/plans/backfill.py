@@ -103,7 +103,7 @@ def backfill_all_reports(
     The archived lines of ``day`` are parsed at level full (every archived
     row counts, repeats included, as in the other backfills), labelled with
     client and location, and all twelve reports are derived in one
-    grouping-sets pass (see ``reports.all_minute_reports``).  The long rows
+    pass (see ``reports.all_minute_reports``).  The long rows
     replace the ``backfill_day=day`` partition of ``store``.
     """
     inputs = Inputs(spark, folder)

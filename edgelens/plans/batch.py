@@ -305,8 +305,8 @@ def geo_by_owner(spark: SparkSession, folder: str) -> DataFrame:
 def all_minute_reports(spark: SparkSession, folder: str) -> DataFrame:
     """All twelve per-minute reports in one pass over the requests.
 
-    The batch twin of the main stream: one finest-grain aggregation, owners
-    attached to its rows, one grouping-sets aggregation for every report.
+    The batch twin of the main stream: four breakdowns per domain
+    and minute, owners attached to them, every report summed from those.
     Long rows: ``report`` names the report and its key columns are filled.
     """
     inputs = Inputs(spark, folder)

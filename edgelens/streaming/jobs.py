@@ -281,7 +281,7 @@ def all_report_partials(load_owners: OwnerLoader, geo: GeoIndex, tz: str = LOCAL
     Records are validated at level full and labelled before de-duplication
     (client labels are a native expression, the range lookup a broadcast
     join against the prebuilt ``geo`` index); per batch the owner table is
-    re-read and one grouping-sets aggregation yields all twelve reports as
+    re-read and four breakdowns of the batch yield all twelve reports as
     long rows (see ``reports.all_minute_reports``).
     """
 
