@@ -13,8 +13,12 @@ RECORD_END = "\u001e\n"
 
 
 def read_text_archive(spark: SparkSession, path: str, columns: str = "value string, day string") -> DataFrame:
-    """All records of a text archive written with ``RECORD_END``."""
-    return spark.read.schema(columns).option("lineSep", RECORD_END).text(path)
+    """All records of a text archive written with ``RECORD_END``.
+
+    ``columns`` are ``value`` and the folder levels to return.
+    """
+    lines = spark.read.schema(columns).option("lineSep", RECORD_END).text(path)
+    return lines.select(*(column.split()[0] for column in columns.split(", ")))
 
 
 def read_archive(spark: SparkSession, path: str, day: str | None = None, fmt: str = "parquet") -> DataFrame:

@@ -7,8 +7,9 @@ minute; ``merge_partials`` sums them.  A watermarked window aggregate would
 instead drop such late records, so it is not used.  Every measure is
 additive, so partials merged in any split equal the batch result.
 
-Replays: the only state is the set of record positions seen so far, so a copy
-never counts twice and no record is ever dropped as late.  Partials are written
+Replays: the positions of all records seen so far are kept as bitmaps (see
+``streaming.positions``), so a copy never counts twice and no record is ever
+dropped as late.  Partials are written
 with dynamic partition overwrite into ``day``/``batch_id`` folders, so a
 batch replayed after a failure replaces its own partials instead of adding
 to them.  Batch ids restart with a new checkpoint, so each store belongs to
@@ -35,6 +36,7 @@ from edgelens.operators.requests import structure_logs, valid_requests, validity
 from edgelens.schemas import POSITION
 from edgelens.sinks.reports import publish_report, write_table
 from edgelens.sources.archive import RECORD_END
+from edgelens.streaming.positions import remember, unseen
 
 REPORT_TRIGGER = {"processingTime": "60 seconds"}
 ARCHIVE_TRIGGER = {"processingTime": "300 seconds"}
@@ -52,7 +54,7 @@ class BatchReport:
     ``prepare`` is stateless and runs on the stream *before* position
     de-duplication: it validates, labels and projects to the narrow columns
     the report needs (keeping the record position), so the
-    de-duplication shuffle and state carry only those.  ``build`` turns one
+    de-duplication shuffle carries only those.  ``build`` turns one
     de-duplicated batch of prepared rows into partial report rows.
     """
 
@@ -123,17 +125,6 @@ def quarantine_batch(rejected: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def dedupe_stream(records: DataFrame) -> DataFrame:
-    """Drop replayed copies of a record position, whenever they arrive.
-
-    Positions are remembered for as long as the checkpoint lives, so a copy
-    that comes days later, or after a restart, still counts once.  The state
-    holds positions only; with the RocksDB store it lies on disk, split by
-    position over all tasks, and memory stays bounded.
-    """
-    return records.dropDuplicates(POSITION)
-
-
 def spread_by_day(rows: DataFrame, keys: list[str], files: int = FILES_PER_DAY) -> DataFrame:
     """Bring the rows of each ``day`` into at most ``files`` tasks, and so files.
 
@@ -150,12 +141,22 @@ def _start(
     trigger: dict,
     name: str | None,
 ) -> StreamingQuery:
-    writer = (
-        dedupe_stream(records)
-        .writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-    )
+    """Run ``per_batch`` on the records of each batch that no earlier batch had.
+
+    The positions are kept beside Spark's own files in ``checkpoint``: the two
+    belong together.
+    """
+    positions = f"{checkpoint.rstrip('/')}/positions"
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(batch, positions, batch_id).persist()
+        try:
+            per_batch(fresh, batch_id)
+            remember(fresh, positions, batch_id)
+        finally:
+            fresh.unpersist()
+
+    writer = records.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:
         writer = writer.queryName(name)
     return writer.start()
@@ -309,24 +310,17 @@ def archive_stream(
 ) -> StreamingQuery:
     """Archive raw lines as text, one folder per local event day.
 
-    Spark's file sink gives every batch new file names and commits them in
-    its metadata log, so no batch overwrites another and a restart from the
-    checkpoint neither loses nor repeats records.
+    Each batch has a folder of its own inside the day's, so no batch overwrites
+    another, and one that is repeated after a failure replaces its own lines.
     """
-    structured = structure_logs(records, tz)
-    narrowed = to_archive_records(structured, keep=POSITION)
-    archived = spread_by_day(dedupe_stream(narrowed), POSITION).select("value", "day")
-    writer = (
-        archived.writeStream.format("text")
-        .option("lineSep", RECORD_END)
-        .partitionBy("day")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or ARCHIVE_TRIGGER))
-    )
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = spread_by_day(batch, POSITION).select("value", "day", F.lit(batch_id).alias("batch_id"))
+        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.option("lineSep", RECORD_END).partitionBy("day", "batch_id").text(path)
+
+    narrowed = to_archive_records(structure_logs(records, tz), keep=POSITION)
+    return _start(narrowed, per_batch, checkpoint, trigger or ARCHIVE_TRIGGER, name)
 
 
 def archive_stream_per_batch(
