@@ -21,6 +21,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from edgelens.config import fresh_folder
 from edgelens.operators import reports as rep
 from edgelens.plans.inputs import Inputs
+from edgelens.sinks.reports import compact_day, current_report
 from edgelens.sources.archive import read_text_archive
 from edgelens.sources.logs import read_log_stream
 from edgelens.streaming import jobs
@@ -95,6 +96,25 @@ def merge_report_partials(
     return rep.merge_partials(partials, ["domain", "minute", "day"], ["requests"])
 
 
+def compacted_domain_requests(
+    spark: SparkSession,
+    folder: str,
+    day: str = "20250620",
+    root: str | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Per-domain minute counts of the stream after the partials of a past ``day`` were merged.
+
+    Meant to run once a day with the ``root`` of the stream: the day's many
+    small files are then read as a few, and the report stays the same.
+    """
+    root = _root(spark, "compacted_domain_requests", root)
+    partials = _read_store(spark, _run_domain_partials(spark, folder, root, options), _PARTIAL_REQUESTS)
+    keys, measures = ["domain", "minute", "day"], ["requests"]
+    compact_day(partials, f"{root}/compacted", day, keys, measures)
+    return current_report(partials, f"{root}/compacted", keys, measures)
+
+
 def live_domain_requests(
     spark: SparkSession, folder: str, root: str | None = None, options: dict[str, str] | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgelens.config import fresh_folder
+from edgelens.operators.reports import merge_partials
 
 
 def _read_back(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
@@ -58,6 +59,37 @@ def write_report(
     return _read_back(report, path)
 
 
+def compact_day(partials: DataFrame, compacted: str, day: str, keys: list[str], measures: list[str]) -> None:
+    """Merge the partial rows of ``day``, one for each key, into the table ``compacted``.
+
+    A stream leaves a few files per batch, which add up to thousands a day.  The
+    merged rows carry the last ``batch_id`` that went into them, so
+    ``current_report`` neither loses nor repeats rows that arrive later.
+    Running it again changes nothing, or takes in such rows.  The stream's own
+    files stay, and may be expired once their day is compacted.
+    """
+    rows = partials.where(F.col("day") == day)
+    last = rows.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    merged = merge_partials(rows.where(F.col("batch_id") <= last), [k for k in keys if k != "day"], measures)
+    merged.write.mode("overwrite").parquet(f"{compacted.rstrip('/')}/day={day}/batch_id={last}")
+
+
+def current_report(partials: DataFrame, compacted: str, keys: list[str], measures: list[str]) -> DataFrame:
+    """The report summed from compacted days and the partial rows not in them yet.
+
+    Both tables are cut to the folders needed: only (day, last batch) of the
+    compacted days, a few for each day, come to the driver.
+    """
+    closed = partials.sparkSession.read.schema(partials.schema).parquet(compacted)
+    last = {r["day"]: r["last"] for r in closed.groupBy("day").agg(F.max("batch_id").alias("last")).collect()}
+    if not last:
+        return merge_partials(partials, keys, measures)
+    known = F.create_map(*(F.lit(v) for entry in last.items() for v in entry))
+    through = F.coalesce(F.try_element_at(known, F.col("day")), F.lit(-1))
+    rows = closed.where(F.col("batch_id") == through).unionByName(partials.where(F.col("batch_id") > through))
+    return merge_partials(rows, keys, measures)
+
+
 def write_documents(
     docs: DataFrame,
     target: str,

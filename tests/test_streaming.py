@@ -75,6 +75,26 @@ def test_partials_merge_to_the_batch_result(spark, landed, tmp_path):
     assert partials.where((F.col("minute") == late_minute) & (F.col("batch_id") == 2)).count() == 1
 
 
+def test_compacted_day_keeps_the_report(spark, tmp_path):
+    b1, b2, b3 = _batch_files(spark)
+    folder, root = str(tmp_path / "landing"), str(tmp_path / "run")
+    day = "20171203"
+    _land(spark, folder, [b1, b2])
+    first = live.compacted_domain_requests(spark, folder, day, root)
+    assert _as_set(first) == _as_set(live.live_domain_requests(spark, folder, root=root))
+    again = live.compacted_domain_requests(spark, folder, day, root)
+    assert _as_set(again) == _as_set(first)
+    files = spark.read.parquet(f"{root}/compacted").select("day", "batch_id").distinct().collect()
+    assert len(files) == 1
+    # A late record of the closed day counts before and after it is taken in.
+    _land(spark, folder, [b3])
+    expected = _as_set(live.live_domain_requests(spark, folder, root=root))
+    assert expected != _as_set(first)
+    other_day = live.compacted_domain_requests(spark, folder, "20171204", root)
+    assert _as_set(other_day) == expected
+    assert _as_set(live.compacted_domain_requests(spark, folder, day, root)) == expected
+
+
 def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, tmp_path):
     b1, b2, b3 = _batch_files(spark)
     folder = str(tmp_path / "landing")
