@@ -23,13 +23,11 @@ UNKNOWN_LABEL_CODE = "UNKNOW"
 # Carrier text the IP vendor writes when it has no data for a range.
 DEFAULT_CARRIER_PLACEHOLDER = " CZ88.NET"
 
-# Dimensions below this many rows are broadcast to every task; larger ones
-# are joined with a shuffle instead.  Checked at plan time with a count of
-# the (already reduced) dimension.
-BROADCAST_ROW_LIMIT = 2_000_000
+# A lookup table is sent to every task only if its rows take at most this much memory.
+BROADCAST_BYTES = 256 << 20
 
-# Number of salt buckets used when a lookup dimension is too large to
-# broadcast and the fact side is joined with a shuffle on a skewed key.
+# Copies of a larger range index among which the requests of a busy address
+# prefix are spread.
 JOIN_SALT_BUCKETS = 32
 
 # Validation levels: which reject reasons still count as a usable request.

@@ -233,12 +233,11 @@ def build_geo_index(
     unlocated = (None, None)
     if province_vocab is not None and isp_vocab is not None:
         table = materialize(label_table(ranges, province_vocab, isp_vocab), "ip_labels")
-        small = fits_broadcast(table)
         for kind, text_col, out in (("province", "location", "province"), ("isp", "carrier", "isp")):
             names = table.where(F.col("kind") == kind).select(
                 F.col("text").alias(text_col), F.col("name").alias(out)
             )
-            intervals = intervals.join(F.broadcast(names) if small else names, text_col, "left")
+            intervals = intervals.join(names, text_col, "left")
         cols += [F.col("province").alias("_lk_province"), F.col("isp").alias("_lk_isp")]
         picked = {
             r["kind"]: r["name"]

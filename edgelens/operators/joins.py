@@ -1,50 +1,22 @@
-"""Lookup joins whose strategy depends on a checked dimension size.
+"""The size check that a table must pass before it is broadcast by hint.
 
-A dimension is broadcast only when a count proves it small; otherwise the
-join shuffles both sides and salts the key so that one hot key (a domain
-carrying a third of all traffic) is spread over many tasks instead of one.
+Other joins are left to Spark, which picks the strategy by bytes and splits
+hot keys at run time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgelens.config import BROADCAST_ROW_LIMIT, JOIN_SALT_BUCKETS
+from edgelens.config import BROADCAST_BYTES
 
+# Space that a row takes besides its text.
+ROW_BYTES = 64
 
-def fits_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``row_limit`` rows.
 
-    Counts at most ``row_limit + 1`` rows, so the check stays cheap even when
-    the dimension turns out to be large.
-    """
-    return dim.limit(row_limit + 1).count() <= row_limit
-
-
-def lookup_join(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: list[str],
-    how: str = "left",
-    salt_from: list[str] | None = None,
-    row_limit: int = BROADCAST_ROW_LIMIT,
-    salt_buckets: int = JOIN_SALT_BUCKETS,
-) -> DataFrame:
-    """Equi-join ``facts`` to a dimension keyed by ``on`` (unique keys).
-
-    Small dimension: broadcast hash join, no shuffle of ``facts``.  Large
-    dimension: both sides are salted; each fact row picks one of
-    ``salt_buckets`` copies of its dimension row from a hash of
-    ``salt_from`` (deterministic, so a recomputed task gives the same rows).
-    """
-    if how not in ("left", "inner"):
-        raise ValueError("lookup_join supports 'left' and 'inner' joins")
-    if fits_broadcast(dim, row_limit):
-        return facts.join(F.broadcast(dim), on, how)
-    salt_cols: list[Column] = [F.col(c) for c in (salt_from or on)]
-    salted_facts = facts.withColumn(
-        "_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)).cast("int")
-    )
-    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_facts.join(salted_dim, on + ["_salt"], how).drop("_salt")
+def fits_broadcast(table: DataFrame, most: int = BROADCAST_BYTES) -> bool:
+    """Whether the rows of ``table`` take at most about ``most`` bytes of memory."""
+    texts = [F.coalesce(F.octet_length(n), F.lit(0)) for n, kind in table.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(ROW_BYTES))
+    return table.agg(F.coalesce(F.sum(row_bytes), F.lit(0))).first()[0] <= most

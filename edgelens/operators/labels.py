@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgelens.config import (
-    BROADCAST_ROW_LIMIT,
+    BROADCAST_BYTES,
     UNKNOWN_LABEL_CODE,
     UNKNOWN_LABEL_NAME,
     UNLOCATED_CARRIER,
     UNLOCATED_LOCATION,
 )
+from edgelens.operators.joins import ROW_BYTES
 
 
 def _vocab_shape(vocab: DataFrame) -> tuple[int, int]:
@@ -79,7 +80,8 @@ def tagged_label_matches(texts: DataFrame, vocab: DataFrame, kinds: list[str]) -
         .unionByName(vocab.select("kind", F.col("code").alias("_key"), "name", "code", F.lit(1).alias("_rank")))
         .unionByName(no_match)
     )
-    if entries_n * 2 + len(kinds) <= BROADCAST_ROW_LIMIT:
+    # Two keys for each entry, each with three texts of at most 4 bytes a character.
+    if 2 * entries_n * (12 * width + ROW_BYTES) <= BROADCAST_BYTES:
         keys = F.broadcast(keys)
     subs = F.coalesce(_substrings(F.col("text"), width), F.array().cast("array<string>"))
     pieces = texts.select(
@@ -155,13 +157,10 @@ def location_labels(dim: DataFrame, province_vocab: DataFrame, isp_vocab: DataFr
 def normalize_labels(df: DataFrame, column: str, vocab: DataFrame, prefix: str = "") -> DataFrame:
     """Add ``<prefix>name`` and ``<prefix>code`` for the free text in ``column``.
 
-    Each distinct text is matched once; the small result is joined back to
-    ``df`` (broadcast when its checked size allows), so ``df`` itself is
-    never exploded or shuffled by the matching.
+    Each distinct text is matched once and the result joined back to ``df``, so
+    ``df`` itself is never exploded.
     """
-    from edgelens.operators.joins import lookup_join
-
     chosen = label_matches(df.select(column).distinct(), column, vocab).select(
         column, F.col("name").alias(f"{prefix}name"), F.col("code").alias(f"{prefix}code")
     )
-    return lookup_join(df, chosen, [column], "left")
+    return df.join(chosen, column, "left")

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgelens.operators.joins import lookup_join
-
 
 def _owner_or_zero() -> F.Column:
     # A NULL owner in the customer table means "no real customer", like 0.
@@ -46,12 +44,7 @@ def owner_conflicts(owners: DataFrame) -> DataFrame:
     )
 
 
-def add_owner(
-    df: DataFrame,
-    owner_dim: DataFrame,
-    known_only: bool = False,
-    salt_from: list[str] | None = None,
-) -> DataFrame:
+def add_owner(df: DataFrame, owner_dim: DataFrame, known_only: bool = False) -> DataFrame:
     """Attach ``owner_id`` by exact domain.
 
     ``known_only=False``: left join; a domain without an entry keeps its
@@ -59,6 +52,5 @@ def add_owner(
     owner 0, the "no real customer" id.
     """
     if known_only:
-        dim = owner_dim.where(F.col("owner_id") != 0)
-        return lookup_join(df, dim, ["domain"], "inner", salt_from)
-    return lookup_join(df, owner_dim, ["domain"], "left", salt_from)
+        return df.join(owner_dim.where(F.col("owner_id") != 0), "domain")
+    return df.join(owner_dim, "domain", "left")

@@ -70,7 +70,7 @@ def os_by_domain(enriched: DataFrame, owner_dim: DataFrame) -> DataFrame:
     attached to the aggregated rows rather than to every request.
     """
     counts = enriched.groupBy("domain", "os", "minute").agg(_count().alias("requests"))
-    return add_owner(counts, owner_dim, salt_from=["minute"]).select(
+    return add_owner(counts, owner_dim).select(
         "domain", "owner_id", "os", "minute", _day_of(), "requests"
     )
 
@@ -179,7 +179,7 @@ def roll_up_to_owner(
     Domains without an owner entry form one NULL-owner group (unless
     ``known_only``, which also drops owner 0).
     """
-    with_owner = add_owner(domain_rows, owner_dim, known_only=known_only, salt_from=keys)
+    with_owner = add_owner(domain_rows, owner_dim, known_only=known_only)
     return with_owner.groupBy("owner_id", *keys).agg(
         *[F.sum(m).cast("long").alias(m) for m in measures]
     )
@@ -231,7 +231,7 @@ def geo_by_owner(geo: DataFrame, owner_dim: DataFrame) -> DataFrame:
 
 def owned_domain_requests(domain_counts: DataFrame, owner_dim: DataFrame) -> DataFrame:
     """``[domain, owner_id, minute, day, requests]`` for real customers only."""
-    return add_owner(domain_counts, owner_dim, known_only=True, salt_from=["minute"]).select(
+    return add_owner(domain_counts, owner_dim, known_only=True).select(
         "domain", "owner_id", "minute", "day", "requests"
     )
 
@@ -261,7 +261,7 @@ def unowned_domain_traffic(requests: DataFrame, owner_dim: DataFrame) -> DataFra
     """``[domain, day, owner_id, requests]`` for domains with no real owner."""
     per_day = requests.groupBy("domain", "day").agg(_count().alias("requests"))
     return (
-        add_owner(per_day, owner_dim, salt_from=["day"])
+        add_owner(per_day, owner_dim)
         .where(F.col("owner_id").isNull() | (F.col("owner_id") == 0))
         .select("domain", "day", "owner_id", "requests")
     )
@@ -334,7 +334,7 @@ def all_minute_reports(enriched: DataFrame, owner_dim: DataFrame) -> DataFrame:
         F.sum("bytes").alias("bytes"),
         *[F.grouping(columns[0]).alias(f"_without_{columns[0]}") for columns, _ in _BREAKDOWNS],
     )
-    owned = add_owner(counts, owner_dim, salt_from=["minute", *added])
+    owned = add_owner(counts, owner_dim)
     shares = F.coalesce(
         *[
             F.when(F.col(f"_without_{columns[0]}") == 0, F.array(*[_share(*report) for report in reports.items()]))

@@ -133,7 +133,7 @@ def requests_with_owner(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid request with its owner; unowned domains keep NULL."""
     inputs = Inputs(spark, folder)
     rows = request_rows(inputs.records(), "full", ["domain", "minute"])
-    return add_owner(rows, inputs.owner_dim(), salt_from=POSITION).select(
+    return add_owner(rows, inputs.owner_dim()).select(
         *POSITION, "domain", "minute", "owner_id"
     )
 
@@ -169,7 +169,7 @@ def enriched_requests(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     cols = [c for c in ENRICHED_COLUMNS if c not in POSITION and c != "owner_id"]
     rows = _enriched(inputs, cols)
-    return add_owner(rows, inputs.owner_dim(), salt_from=POSITION).select(*ENRICHED_COLUMNS)
+    return add_owner(rows, inputs.owner_dim()).select(*ENRICHED_COLUMNS)
 
 
 # -------------------------------------------------------- domain reports

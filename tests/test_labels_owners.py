@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from edgelens.operators.joins import lookup_join
+from edgelens.operators.joins import fits_broadcast
 from edgelens.operators.labels import label_matches
 from edgelens.operators.owners import add_owner, owner_conflicts, owner_dimension
 from edgelens.schemas import DOMAIN_OWNER, VOCABULARY
@@ -76,27 +76,30 @@ def test_owner_conflicts(spark, owners):
     assert rows == [("dup.example.com", [7, 9], 3, 9)]
 
 
-@pytest.mark.parametrize("row_limit", [1_000_000, 0])
-def test_left_and_known_only_joins(spark, owners, row_limit, monkeypatch):
-    # row_limit 0 forces the salted shuffle join instead of a broadcast.
-    import edgelens.operators.owners as mod
-
-    def join(df, dim, on, how="left", salt_from=None):
-        return lookup_join(df, dim, on, how, salt_from, row_limit=row_limit, salt_buckets=4)
-
-    monkeypatch.setattr(mod, "lookup_join", join)
+@pytest.mark.parametrize("broadcast_below", ["10MB", "-1"])
+def test_left_and_known_only_joins(spark, owners, broadcast_below):
+    # Spark may broadcast the owners or shuffle both sides.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_below)
     facts = spark.createDataFrame(
         [("a.example.com", 1), ("zero.example.com", 2), ("null.example.com", 3), ("nobody.example.com", 4),
          ("A.example.com", 5)] * 3,
         "domain string, n int",
     )
     dim = owner_dimension(owners)
-    left = sorted((r.domain, r.n, r.owner_id) for r in add_owner(facts, dim, salt_from=["n"]).collect())
+    left = sorted((r.domain, r.n, r.owner_id) for r in add_owner(facts, dim).collect())
     assert len(left) == 15
     assert ("nobody.example.com", 4, None) in left
     assert ("zero.example.com", 2, 0) in left
-    known = sorted({(r.domain, r.owner_id) for r in add_owner(facts, dim, known_only=True, salt_from=["n"]).collect()})
+    known = sorted({(r.domain, r.owner_id) for r in add_owner(facts, dim, known_only=True).collect()})
     assert known == [("A.example.com", 5), ("a.example.com", 101)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_broadcast_check_counts_bytes(spark):
+    table = spark.createDataFrame([("é" * 50, 1), (None, 2)], "text string, n int")
+    assert fits_broadcast(table, 228) and not fits_broadcast(table, 227)
+    assert fits_broadcast(table.limit(0), 0)
 
 
 def test_normalize_labels_adds_columns_and_keeps_rows(spark):
