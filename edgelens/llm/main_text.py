@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from heapq import heapify, heappop, heappush
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -24,7 +25,7 @@ MARKUP = re.compile(
       | <[!?/][^>]*+(?:>|\Z)""",
     re.X | re.S,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 # Elements whose content is not markup: it ends only at their own end tag.
@@ -52,6 +53,14 @@ CHROME_WORDS = {
     "cookie", "cookies", "consent", "gdpr", "notice", "banner", "popup", "modal", "overlay", "alert", "newsletter",
     "subscribe", "subscription", "signup", "login", "comment", "comments", "disqus", "replies", "respond",
 }
+# Names such as has-sidebar or comments-closed tell how a page is laid out, not what an element is.
+LAYOUT_WORDS = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled"}
+# Text that readers or lawyers wrote is no article even if it is far longer than the article.
+FOREIGN_WORDS = {"comment", "comments", "disqus", "replies", "respond", "cookie", "cookies", "consent", "gdpr"}
+# What a letter in an element with such a name counts for, against one outside.
+CHROME_WORTH, FOREIGN_WORTH = 0.5, 0.01
+# And a letter in an article element: an article of a few words outweighs an advert.
+ARTICLE_WORTH = 20
 ARTICLES = {"article", "main"}
 NEVER_CHROME = ARTICLES | {"html", "body"}
 
@@ -71,36 +80,49 @@ TEXTS = StructType(
 )
 
 
-def is_chrome(tag: str, attrs: str, in_article: bool) -> bool:
-    """Whether an element holds menus, notices, adverts, comments and the like."""
+def name_words(value: str) -> set[str]:
+    """Words in class or id names, without names that only describe the layout."""
+    names = ({w.lower() for w in NAME_PARTS.findall(name)} for name in value.split())
+    return set().union(*(words for words in names if not words & LAYOUT_WORDS))
+
+
+def text_worth(tag: str, attrs: str, in_article: bool) -> float:
+    """What the text of an element counts for: 1 if nothing speaks against it.
+
+    Menus, hidden parts and the like count for 0.  Forms, which may enclose a
+    whole page, and elements that only their names call adverts, comments or
+    notices count for less than 1.
+    """
     if tag in CHROME_TAGS and not (tag == "header" and in_article):
-        return True
+        return CHROME_WORTH if tag == "form" else 0.0
     if not attrs or tag in ("html", "body"):
-        return False
+        return 1.0
+    worth = 1.0
     for name, *values in ATTRIBUTE.findall(attrs):
         value = "".join(values)
         name = name.lower()
-        if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
+        if name == "hidden" or (name == "aria-hidden" and value.lower() == "true"):
+            return 0.0
         if name == "role" and value.lower() in CHROME_ROLES:
-            return True
+            return 0.0
         if name in ("class", "id"):
-            words = {w.lower() for w in NAME_PARTS.findall(value)}
+            words = name_words(value)
             if words & CHROME_WORDS and (tag not in NEVER_CHROME or words & {"comment", "comments", "ad", "ads"}):
-                return True
-    return False
+                worth = min(worth, FOREIGN_WORTH if words & FOREIGN_WORDS else CHROME_WORTH)
+    return worth
 
 
 class PageTree:
     """Elements of one page in document order, with the text that each holds."""
 
     def __init__(self, page: str) -> None:
-        self.tags, self.parents, self.chrome, self.in_link = ["#root"], [0], [False], [False]
+        self.tags, self.parents, self.worth, self.in_link = ["#root"], [0], [1.0], [False]
         self.article = [False]
         # Pieces of text in page order: (element, block number, text).
         self.pieces: list[tuple[int, int, str]] = []
         self.block = 0
         self._read(page)
+        self.chrome = self._find_chrome()
 
     def _read(self, page: str) -> None:
         stack, open_tags = [0], Counter()
@@ -138,7 +160,7 @@ class PageTree:
     def _open(self, tag: str, attrs: str, stack: list[int], open_tags: Counter) -> None:
         parent = stack[-1]
         self.article.append(self.article[parent] or tag in ARTICLES)
-        self.chrome.append(self.chrome[parent] or is_chrome(tag, attrs, self.article[parent]))
+        self.worth.append(text_worth(tag, attrs, self.article[parent]) if self.worth[parent] else 0.0)
         self.in_link.append(self.in_link[parent] or tag == "a")
         self.parents.append(parent)
         self.tags.append(tag)
@@ -159,6 +181,45 @@ class PageTree:
             open_tags[self.tags[element]] -= 1
         del stack[depth:]
 
+    def _find_chrome(self) -> list[bool]:
+        """Whether each element is, or lies in, what surrounds the article.
+
+        An element of reduced worth is chrome unless its text, so discounted,
+        still outweighs all text outside such elements: then it holds the
+        article, and the elements in it are judged in the same way.
+        """
+        n = len(self.tags)
+        doubtful = [e for e in range(n) if 0 < self.worth[e] < 1]
+        if not doubtful:
+            return [not worth for worth in self.worth]
+        # The innermost doubtful element around each element, 0 if there is none.
+        around = [0] * n
+        for e in range(1, n):
+            around[e] = e if 0 < self.worth[e] < 1 else around[self.parents[e]]
+        own = [0] * n
+        for element, _, text in self.pieces:
+            if self.worth[element] and not self.in_link[element] and not text.isspace():
+                own[around[element]] += (len(text) - text.count(" ")) * (ARTICLE_WORTH if self.article[element] else 1)
+        size, inside = own.copy(), defaultdict(list)
+        for e in reversed(doubtful):
+            outer = around[self.parents[e]]
+            size[outer] += size[e]
+            inside[outer].append((-size[e] * self.worth[e], e))
+
+        content, cleared, waiting = own[0], {0}, inside[0]
+        heapify(waiting)
+        while waiting and -waiting[0][0] > content:
+            # Parts of similar weight, such as the posts of one page, are cleared together.
+            least, found = waiting[0][0] / 2, []
+            while waiting and waiting[0][0] <= least:
+                found.append(heappop(waiting)[1])
+            for e in found:
+                cleared.add(e)
+                content += own[e]
+                for part in inside[e]:
+                    heappush(waiting, part)
+        return [not self.worth[e] or around[e] not in cleared for e in range(n)]
+
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; '' if the page has no text.

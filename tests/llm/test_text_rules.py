@@ -41,6 +41,13 @@ PROSE = "A long enough sentence, with commas, that reads like the text of an art
         (f"<div><p>{PROSE}</p></div><div><p>{PROSE}</p></div><div><a href='/'>one</a> <a href='/'>two</a></div>",
          f"{PROSE}\n{PROSE}"),
         (f"<article><p>{PROSE}<!-- gone --></p><aside>{PROSE}</aside><table><tr><td>1<td>2</table>", f"{PROSE}\n1\n2"),
+        (f"<article style='overflow:hidden' title='a hidden gem'><p>{PROSE}</p><p hidden>{PROSE}</p></article>", PROSE),
+        (f"<div class='post no-comments'><p>{PROSE}</p></div><div class='post no-comments'><p>{PROSE}</p></div>",
+         f"{PROSE}\n{PROSE}"),
+        (f"<form><div class='content sidebar-right'><div class=widget-text>{f'<p>{PROSE}</p>' * 3}</div>"
+         f"<div class=sidebar>{PROSE}</div></div></form><div>About us</div>", f"{PROSE}\n{PROSE}\n{PROSE}"),
+        (f"<div class=ad>{PROSE}</div><article>Brief.</article>", "Brief."),
+        (f"<div><p>{PROSE}</p></div><div id=comments>{f'<p>{PROSE}</p>' * 9}</div>", PROSE),
     ],
 )  # every page is made up
 def test_main_text(page, text):
