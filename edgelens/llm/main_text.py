@@ -3,7 +3,8 @@
 Every paragraph passes points for its length and its commas to the elements
 around it, in full to its parent and less to each further ancestor.  A
 container's points are discounted by its link density.  The best container is
-the article; siblings that score well or read like prose are kept with it.
+the article; everything beside it, or beside an element around it, is kept with
+it unless it is page chrome or mostly links.
 """
 
 from __future__ import annotations
@@ -66,9 +67,9 @@ NEVER_CHROME = ARTICLES | {"html", "body"}
 
 # Ancestors that receive a paragraph's points, each less than the one before.
 LEVELS = 5
-# A sibling stays when its score reaches this share of the best container's.
-SIBLING_SHARE = 0.2
-PROSE_CHARS, PROSE_LINK_DENSITY = 80, 0.25
+# Beside the best container, what has a larger share of its text in links is a menu.
+MOST_LINKED = 0.5
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 TEXTS = StructType(
     [
@@ -273,14 +274,30 @@ def main_text(page: str | None) -> str:
             best = up
         up = tree.parents[up]
 
-    kept = [False] * n
-    kept[best] = True
+    around = [False] * n
+    up = best
+    while up:
+        up = tree.parents[up]
+        around[up] = True
+    kept = [e == best for e in range(n)]
     for element in range(1, n):
-        if best and tree.parents[element] == tree.parents[best] and not tree.chrome[element] and element != best:
-            prose = chars[element] >= PROSE_CHARS and density[element] < PROSE_LINK_DENSITY
-            kept[element] = score[element] >= SIBLING_SHARE * score[best] or (tree.tags[element] == "p" and prose)
-        kept[element] = kept[element] or kept[tree.parents[element]]
-    lines = (" ".join("".join(t for e, t in pieces if kept[e]).split()) for _, pieces in sorted(blocks.items()))
+        parent = tree.parents[element]
+        if kept[element] or around[element]:
+            continue
+        if not around[parent]:
+            kept[element] = kept[parent]
+        elif tree.tags[element] in INLINE:
+            around[element] = True
+        else:
+            kept[element] = density[element] <= MOST_LINKED or tree.tags[element] in HEADINGS
+
+    lines = []
+    for _, pieces in sorted(blocks.items()):
+        # Text directly in an element around the best container is judged by the line.
+        loose = [(e, len(t) - t.count(" ")) for e, t in pieces if around[e]]
+        in_links = sum(size for e, size in loose if tree.in_link[e])
+        menu = in_links > MOST_LINKED * sum(size for _, size in loose)
+        lines.append(" ".join("".join(t for e, t in pieces if kept[e] or (around[e] and not menu)).split()))
     return "\n".join(line for line in lines if line)
 
 

@@ -45,8 +45,12 @@ PROSE = "A long enough sentence, with commas, that reads like the text of an art
         (f"<div class='post no-comments'><p>{PROSE}</p></div><div class='post no-comments'><p>{PROSE}</p></div>",
          f"{PROSE}\n{PROSE}"),
         (f"<form><div class='content sidebar-right'><div class=widget-text>{f'<p>{PROSE}</p>' * 3}</div>"
-         f"<div class=sidebar>{PROSE}</div></div></form><div>About us</div>", f"{PROSE}\n{PROSE}\n{PROSE}"),
+         f"<div class=sidebar>{PROSE}</div></div></form><div>About us</div>", f"{PROSE}\n{PROSE}\n{PROSE}\nAbout us"),
         (f"<div class=ad>{PROSE}</div><article>Brief.</article>", "Brief."),
+        (f"<body><h1><a href='/'>Title</a></h1>By <a href='/'>Jo</a>, today<div><a href='/'>Home</a> <a href='/'>Up</a>"
+         f"<p>Short lead.</p><div>{f'<p>{PROSE}</p>' * 5}</div><ul><li>one<li>two</ul><table><tr><td>3</table>"
+         f"<ul><li><a href='/'>More</a></ul></div></body>",
+         "\n".join(["Title", "By Jo, today", "Short lead.", *[PROSE] * 5, "one", "two", "3"])),
         (f"<div><p>{PROSE}</p></div><div id=comments>{f'<p>{PROSE}</p>' * 9}</div>", PROSE),
     ],
 )  # every page is made up
