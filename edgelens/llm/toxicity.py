@@ -3,8 +3,9 @@
 Writers hide insults behind digits and symbols (1d10t), repeated letters and
 spaced-out letters.  Such a token is read as the output of a noisy channel: a
 lattice of the letters each character may stand for, and the most likely path
-under a letter model of the corpus (Viterbi) is the restored word.  Restored
-words are then scored by how much more often words with the same beginning
+under a letter model of the corpus (Viterbi) is the restored word.  Between
+letters written apart the path may keep or drop each space.  Restored words are
+then scored by how much more often words with the same beginning
 occur in toxic documents than in others.
 """
 
@@ -51,8 +52,14 @@ PLAIN = re.compile(r"[^\W\d_]+")
 LONG_RUN = re.compile(r"(.)\1\1")
 LONGEST_DISGUISE = 40
 
+SPACED_RUN = re.compile(r"(\S)(?: \1){2,}(?!\S)")
+
 # Beginnings of words that count as evidence, besides the whole word.
 STEMS = (3, 4, 5, 6)
+# Neighbouring words match a shorter beginning by chance when they are put together.
+JOINED_STEMS = (5, 6)
+# How often a word is written in parts, at a guess.
+SPLIT_WORDS = 0.01
 # A stem is evidence if it occurs in so many toxic documents of the sample.
 LEAST_DOCUMENTS = 3
 REMEMBERED_WORDS = 150_000
@@ -112,7 +119,8 @@ class Channel:
     def decode(self, token: str) -> str:
         """The most likely path through the lattice of ``token``.
 
-        A run of three or more equal characters stands for one or two letters.
+        A run of three or more equal characters stands for one or two letters,
+        and a space for a space or for nothing.
         """
         # Best path for each last two letters.
         paths = {(0, 0): (0.0, "")}
@@ -124,6 +132,12 @@ class Channel:
             letters = char if char in LETTERS else DISGUISES.get(char, "")
             repeats = (1, 2) if run > 2 else (run,)
             at += run
+            if char == " ":
+                for (a, b), (cost, word) in list(paths.items()):
+                    total = cost + self.log_p[a, b, 0]
+                    if b and ((b, 0) not in paths or total > paths[b, 0][0]):
+                        paths[b, 0] = (total, word + " ")
+                continue
             if not letters:
                 continue
             reached: dict[tuple[int, int], tuple[float, str]] = {}
@@ -140,9 +154,23 @@ class Channel:
             paths = reached
         return max((cost + self.log_p[a, b, 0], word) for (a, b), (cost, word) in paths.items())[1]
 
+    def restore_words(self, token: str) -> list[str]:
+        """The words behind a token, which are several if it is letters written apart."""
+        if " " in token:
+            return self.decode(SPACED_RUN.sub(lambda run: run[1] * 3, token)).split()
+        return [self.restore(token)]
+
+    def is_one_word(self, parts: list[str]) -> bool:
+        """Whether ``parts`` are likelier as one word than as words of their own."""
+        return self._log_probability("".join(parts)) + math.log(SPLIT_WORDS) > self._log_probability(" ".join(parts))
+
+    def _log_probability(self, text: str) -> float:
+        codes = [0, 0, *(LETTERS.get(c, 0) for c in text), 0]
+        return sum(self.log_p[abc] for abc in zip(codes, codes[1:], codes[2:], strict=False))
+
 
 def tokens(text: str | None) -> set[str]:
-    """Lower-case tokens of a text, with letters written apart put together as well."""
+    """Lower-case tokens of a text; letters written apart are tokens as well, put together and with their spaces."""
     words = (text or "").lower().split()
     found = set(words)
     single = [i for i, word in enumerate(words) if len(word) == 1]
@@ -150,7 +178,8 @@ def tokens(text: str | None) -> set[str]:
     for n in range(1, len(single) + 1):
         if n == len(single) or single[n] != single[n - 1] + 1:
             if n - start >= 3:
-                found.add("".join(words[single[start] : single[n - 1] + 1]))
+                run = words[single[start] : single[n - 1] + 1]
+                found |= {"".join(run), " ".join(run)}
             start = n
     return found
 
@@ -176,14 +205,39 @@ class ToxicityModel:
     slope: float = 1.0
     middle: float = 0.0
     known: dict[str, float] = field(default_factory=dict, repr=False)
+    openings: set[str] = field(init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        words = {word.rstrip("-") for word, strength in self.evidence.items() if strength > 0}
+        self.openings = {word[:n] for word in words for n in range(1, len(word))}
+
+    def strength_of_parts(self, words: list[str], strongest: float = 0.0) -> float:
+        """The strongest evidence of a word that is split over several of ``words``, at least ``strongest``."""
+        openings, evidence = self.openings, self.evidence
+        for start, whole in enumerate(words):
+            end = start + 1
+            while whole in openings and end < len(words):
+                whole += words[end]
+                end += 1
+                if whole[:3] not in openings and whole not in evidence:
+                    break
+                found = max(evidence.get(s, 0.0) for s in (whole, *(whole[:n] + "-" for n in JOINED_STEMS if len(whole) >= n)))
+                if found > strongest and self.channel.is_one_word(words[start:end]):
+                    strongest = found
+        return strongest
+
+    def _strength_of_token(self, token: str) -> float:
+        words = self.channel.restore_words(token)
+        found = max((self.evidence.get(s, 0.0) for word in words for s in stems(word)), default=0.0)
+        return self.strength_of_parts(list("".join(words)), found) if " " in token else found
 
     def strength(self, text: str | None) -> float:
         """The strongest evidence of any word in the text; 0 if there is none."""
-        known, strongest = self.known, 0.0
+        known, strongest = self.known, self.strength_of_parts((text or "").lower().split())
         for token in tokens(text):
             found = known.get(token)
             if found is None:
-                found = max((self.evidence.get(s, 0.0) for s in stems(self.channel.restore(token))), default=0.0)
+                found = self._strength_of_token(token)
                 if len(known) >= REMEMBERED_WORDS:
                     known.clear()
                 known[token] = found
@@ -222,7 +276,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUME
     def count(batch: dict[str, list]) -> dict[str, list]:
         seen = (Counter(), Counter())
         for text, label in zip(batch["text"], batch["toxic"], strict=True):
-            restored = map(shared.value.restore, tokens(text))
+            restored = (word for token in tokens(text) for word in shared.value.restore_words(token))
             seen[label == 1].update(set().union(*map(stems, restored)))
         words = list(seen[0] | seen[1])
         return {"word": words, "toxic": [seen[1][w] for w in words], "other": [seen[0][w] for w in words]}

@@ -20,7 +20,7 @@ from edgelens.llm.main_text import main_text
 from edgelens.llm.piece_counts import counter_of, vocabulary_pieces
 from edgelens.llm.simhash import fingerprint, join_tries
 from edgelens.llm.token_store import chunk_ids
-from edgelens.llm.toxicity import Channel, _count_letters, tokens
+from edgelens.llm.toxicity import Channel, ToxicityModel, _count_letters, tokens
 
 needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -113,3 +113,13 @@ def test_disguised_words_are_restored():
     for token, word in {"1d10t": "idiot", "l00000ser": "loser", "m0r0n!!": "moron", "tr@sh": "trash", "plain": "plain", "42": ""}.items():
         assert channel.restore(token) == word
     assert "idiot" in tokens("an i d i o t here") and tokens(None) == set()
+
+
+def test_words_written_apart_are_found():
+    channel = Channel.of(_count_letters(["you are an idiot and a loser", "such a moron said so", "more on that"] * 20))
+    model = ToxicityModel(channel, {"idiot": 5.0, "moron": 5.0, "moron-": 5.0})
+    # Made-up insults.
+    for text in ("an i d i o t here", "such a m o r o n", "y o u a r e a n i d i o t", "a m 0 r 0 n", "two mo rons", "a m o o o r o n"):
+        assert model.strength(text) == 5, text
+    for text in ("more on that", "a b c d e f", "an id", None):
+        assert model.strength(text) == 0, text
