@@ -47,10 +47,12 @@ CODES = np.zeros(0x110000, np.uint8)
 for _letter, _code in LETTERS.items():
     CODES[ord(_letter)] = CODES[ord(_letter.upper()) if len(_letter.upper()) == 1 else ord(_letter)] = _code
 
-EDGES = re.compile(r"^[^\w@$!|+(€]+|[^\w@$€]+$|(?<=\w)([^\w])\1+$")
+EDGES = re.compile(r"^[^\w@$!|+(€]+|(?<![^\w@$€])[^\w@$€]++$|(?<=\w)([^\w])\1+$")
 PLAIN = re.compile(r"[^\W\d_]+")
-LONG_RUN = re.compile(r"(.)\1\1")
-LONGEST_DISGUISE = 40
+LONG_RUN = re.compile(r"(.)\1\1+")
+DOUBLED = re.compile(r"([^\W\d_])\1")
+# How often a letter is doubled that should not be, at a guess.
+WRONGLY_DOUBLED = math.log(0.1)
 
 SPACED_RUN = re.compile(r"(\S)(?: \1){2,}(?!\S)")
 
@@ -99,6 +101,11 @@ class Channel:
     """Restores disguised words with the log probability of a letter after two others."""
 
     log_p: np.ndarray
+    # The same numbers in one list, which is faster to look up one by one.
+    flat: list[float] = field(init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        self.flat = self.log_p.ravel().tolist()
 
     @classmethod
     def of(cls, triples: np.ndarray) -> Channel:
@@ -107,58 +114,70 @@ class Channel:
 
     def restore(self, token: str) -> str:
         """The word behind a lower-case token; '' if no letter is in it."""
-        if PLAIN.fullmatch(token) and not LONG_RUN.search(token):
+        if PLAIN.fullmatch(token) and not DOUBLED.search(token):
             return token
-        token = EDGES.sub("", token)
+        # Runs are cut to three, which stand for any longer run.
+        token = EDGES.sub("", LONG_RUN.sub(r"\1\1\1", token))
         if not any(c.isalpha() for c in token) and not ("$" in token or "@" in token):
             return ""
-        if len(token) > LONGEST_DISGUISE or (PLAIN.fullmatch(token) and not LONG_RUN.search(token)):
-            return "".join(PLAIN.findall(token))
+        if PLAIN.fullmatch(token) and not DOUBLED.search(token):
+            return token
         return self.decode(token)
 
     def decode(self, token: str) -> str:
-        """The most likely path through the lattice of ``token``.
+        """The most likely path through the lattice of ``token``, in time linear in its length.
 
-        A run of three or more equal characters stands for one or two letters,
-        and a space for a space or for nothing.
+        A run of two or more equal letters stands for one or two of them, and a
+        space for a space or for nothing.  Letters that the model does not know
+        stand for themselves.
         """
-        # Best path for each last two letters.
-        paths = {(0, 0): (0.0, "")}
+        log_p = self.flat
+        # Best path for each last two letters; its word is a chain (earlier part, last letters).
+        paths = {(0, 0): (0.0, None)}
         at = 0
         while at < len(token):
             char, run = token[at], 1
             while at + run < len(token) and token[at + run] == char:
                 run += 1
-            letters = char if char in LETTERS else DISGUISES.get(char, "")
-            repeats = (1, 2) if run > 2 else (run,)
             at += run
             if char == " ":
                 for (a, b), (cost, word) in list(paths.items()):
-                    total = cost + self.log_p[a, b, 0]
+                    total = cost + log_p[(a * SIZE + b) * SIZE]
                     if b and ((b, 0) not in paths or total > paths[b, 0][0]):
-                        paths[b, 0] = (total, word + " ")
+                        paths[b, 0] = (total, (word, " "))
                 continue
+            letters = char if char.isalpha() else DISGUISES.get(char, "")
             if not letters:
                 continue
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
+            if run == 1 or not char.isalpha():
+                repeats = ((1, 0.0), (2, 0.0)) if run > 2 else ((run, 0.0),)
+            else:
+                repeats = ((1, WRONGLY_DOUBLED if run == 2 else 0.0), (2, 0.0))
+            reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (cost, word) in paths.items():
                 for letter in letters:
-                    c = LETTERS[letter]
-                    for n in repeats:
-                        state, total = (a, b), cost
-                        for _ in range(n):
-                            total += self.log_p[state[0], state[1], c]
-                            state = (state[1], c)
+                    c = LETTERS.get(letter, 0)
+                    for n, price in repeats:
+                        state, total = (b, c), cost + price + log_p[(a * SIZE + b) * SIZE + c]
+                        for _ in range(n - 1):
+                            total += log_p[(state[0] * SIZE + c) * SIZE + c]
+                            state = (c, c)
                         if state not in reached or total > reached[state][0]:
-                            reached[state] = (total, word + letter * n)
+                            reached[state] = (total, (word, letter * n))
             paths = reached
-        return max((cost + self.log_p[a, b, 0], word) for (a, b), (cost, word) in paths.items())[1]
+        word = max(((cost + log_p[(a * SIZE + b) * SIZE], word) for (a, b), (cost, word) in paths.items()), key=lambda path: path[0])[1]
+        parts = []
+        while word:
+            word, letters = word
+            parts.append(letters)
+        return "".join(reversed(parts))
 
     def restore_words(self, token: str) -> list[str]:
-        """The words behind a token, which are several if it is letters written apart."""
+        """The words that a token may be: several if it is letters written apart, or if a letter is doubled."""
         if " " in token:
             return self.decode(SPACED_RUN.sub(lambda run: run[1] * 3, token)).split()
-        return [self.restore(token)]
+        restored = self.restore(token)
+        return [restored] if restored == token or not DOUBLED.search(token) else [restored, *PLAIN.findall(token)]
 
     def is_one_word(self, parts: list[str]) -> bool:
         """Whether ``parts`` are likelier as one word than as words of their own."""
@@ -205,22 +224,27 @@ class ToxicityModel:
     slope: float = 1.0
     middle: float = 0.0
     known: dict[str, float] = field(default_factory=dict, repr=False)
+    # What a part of a telling word may begin with, and the first letters of such words.
     openings: set[str] = field(init=False, repr=False)
+    heads: set[str] = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
         words = {word.rstrip("-") for word, strength in self.evidence.items() if strength > 0}
         self.openings = {word[:n] for word in words for n in range(1, len(word))}
+        self.heads = {word[: JOINED_STEMS[0]] for word in words}
 
     def strength_of_parts(self, words: list[str], strongest: float = 0.0) -> float:
         """The strongest evidence of a word that is split over several of ``words``, at least ``strongest``."""
-        openings, evidence = self.openings, self.evidence
+        openings, heads, evidence = self.openings, self.heads, self.evidence
         for start, whole in enumerate(words):
+            if whole not in openings:
+                continue
             end = start + 1
             while whole in openings and end < len(words):
                 whole += words[end]
                 end += 1
-                if whole[:3] not in openings and whole not in evidence:
-                    break
+                if whole[: JOINED_STEMS[0]] not in heads:
+                    continue
                 found = max(evidence.get(s, 0.0) for s in (whole, *(whole[:n] + "-" for n in JOINED_STEMS if len(whole) >= n)))
                 if found > strongest and self.channel.is_one_word(words[start:end]):
                     strongest = found

@@ -115,6 +115,16 @@ def test_disguised_words_are_restored():
     assert "idiot" in tokens("an i d i o t here") and tokens(None) == set()
 
 
+def test_stretched_words_are_restored():
+    channel = Channel.of(_count_letters(["the moron said so", "a letter, all better"] * 20))
+    # Made-up spellings.
+    words = {"m" + "o" * 90 + "ron": "moron", "mooron": "moron", "letter": "letter", "x1" * 30 + "m0r0n": None, "дуууурак": "дурак"}
+    for token, word in words.items():
+        restored = channel.restore(token)
+        assert restored == word if word else restored.endswith("moron")
+    assert len(channel.restore("a1" * 50_000)) == 100_000 and channel.restore(";:" * 50_000 + "a") == "a"
+
+
 def test_words_written_apart_are_found():
     channel = Channel.of(_count_letters(["you are an idiot and a loser", "such a moron said so", "more on that"] * 20))
     model = ToxicityModel(channel, {"idiot": 5.0, "moron": 5.0, "moron-": 5.0})
