@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from edgelens.config import fresh_folder
 from edgelens.llm import (
+    alignment,
     decontamination,
     disclosure,
     exact_dedup,
+    filter_audit,
+    language_model,
     main_text,
     mixing,
     piece_counts,
@@ -26,7 +29,7 @@ from edgelens.llm import (
 )
 from edgelens.llm.texts import held_out, share_package
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
 # From these scores on, a document counts as label 1.
@@ -125,3 +128,21 @@ def stored_tokens(docs: DataFrame) -> DataFrame:
     path = fresh_folder(docs.sparkSession, "token-ids")
     token_store.write_token_ids(docs, tokenizer_json(), path, END_OF_DOCUMENT)
     return token_store.token_digests(docs.sparkSession, path)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes at each place of every order, per language."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE), "rb") as file:
+        piece_model = file.read()
+    return alignment.align_tokenizers(table(spark, folder, "documents"), tokenizer_json(), piece_model)
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; one document in seven is kept out of the training counts."""
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(table(spark, folder, "documents"), unseen)
