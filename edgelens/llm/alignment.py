@@ -5,7 +5,8 @@ they end.  Where both end, a group of corresponding tokens ends.  Most stretches
 of a text are alike in both: then the two lists of ends agree entry by entry at
 some index shift, and whole runs are skipped by comparing ever longer slices.
 Only where the lists disagree is a group resolved token by token, which gives
-the next shift.
+the next shift.  Tokens of both end before white space, so a word that
+comes again, with the space before it, has the same groups and is aligned once.
 
 A model's token can stand in for another's if the two overlap often, so the
 overlapping pairs of ids are counted over the whole corpus and reported back
@@ -17,9 +18,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,18 +59,73 @@ ALIGNED = StructType(
         StructField("groups_sha256", StringType()),
     ]
 )
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 
 # White space after which no token of either tokenizer goes on.  A carriage
 # return ends some tokens, so a chunk isn't cut in front of it.
 SPACES = "\t-\r \x85\xa0  -     　"
 CHUNK = re.compile(rf"[{SPACES}]++(?:[^{SPACES}]++(?:\r[{SPACES}]*+)?)*+")
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 250_000
 CHUNK_CHARS = 48
 
 
-class ChunkTokens(dict):
-    """Ids of both tokenizers for a chunk of text, as 32-bit integers; None if they lose a byte of it."""
+def matching_runs(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """(i, j, run, i_end, j_end) from the increasing offsets at which tokens end.
+
+    From tokens i and j on, ``run`` tokens of both lists match one to one.  The
+    group after them reaches to before i_end and j_end; it is empty at the end
+    of the text.  Both lists end at the same offset.
+    """
+    i = j = 0
+    n = len(a)
+    while i < n:
+        start, start_b, probe = i, j, 1
+        while i < n:
+            ends = a[i : i + probe]
+            if ends == b[j : j + probe]:
+                i, j, probe = i + len(ends), j + len(ends), probe * 2
+            elif probe == 1:
+                break
+            else:
+                probe = probe // 2
+        end, end_b = i, j
+        if i < n:
+            while a[end] != b[end_b]:
+                if a[end] < b[end_b]:
+                    end += 1
+                else:
+                    end_b += 1
+            end, end_b = end + 1, end_b + 1
+        yield start, start_b, i - start, end, end_b
+        i, j = end, end_b
+
+
+def group_ends(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of both lists whether a group ends with it."""
+    a_last, b_last = bytearray(len(a_ends)), bytearray(len(b_ends))
+    for i, j, run, i_end, j_end in matching_runs(a_ends, b_ends):
+        a_last[i : i + run] = b_last[j : j + run] = b"\1" * run
+        a_last[i_end - 1] = b_last[j_end - 1] = 1
+    return np.frombuffer(a_last, np.uint8), np.frombuffer(b_last, np.uint8)
+
+
+def group_names(a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray, names: list[str]) -> list[str]:
+    """The ids of the groups with their marks, which joined read ``a1,a2|b1;a3|b2;``.
+
+    ``names`` holds for each id its text followed by a comma, a bar and a semicolon.
+    """
+    # A group's tokens of the first kind come before those of the second.
+    group = [np.cumsum(last, dtype=np.int64) - last for last in (a_last, b_last)]
+    order = np.argsort(np.r_[2 * group[0], 2 * group[1] + 1], kind="stable")
+    written = np.r_[a * 3 + a_last, b * 3 + b_last * 2][order]
+    return list(map(names.__getitem__, written.tolist()))
+
+
+class AlignedChunks(dict):
+    """For a chunk of text the token counts of both tokenizers, its groups and the id pairs of its links.
+
+    The entry is None if a tokenizer loses a byte of the chunk.
+    """
 
     def __init__(self, tokenizer_json: str, piece_model: bytes) -> None:
         super().__init__()
@@ -89,99 +145,62 @@ class ChunkTokens(dict):
             for n in pieces
         ]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in t], np.int64) for t in (self.a_bytes, self.b_bytes))
-        self.a_names, self.b_names = ([str(n) for n in range(len(t))] for t in (self.a_bytes, self.b_bytes))
+        self.names = [f"{n}{mark}" for n in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|;"]
         # The second tokenizer puts a space before a text; a letter takes it, and is cut off again.
         self.lead = len(self.b.encode("a"))
 
     def learn(self, chunks: list[str]) -> None:
+        """Align new chunks, all in one pass: where one ends, tokens of both end."""
         a_ids = [e.ids for e in self.a.encode_batch(chunks, add_special_tokens=False)]
-        b_ids = self.b.encode(["a" + chunk for chunk in chunks], num_threads=1)
+        b_ids = [ids[self.lead :] for ids in self.b.encode(["a" + chunk for chunk in chunks], num_threads=1)]
+        whole = []
         for chunk, a, b in zip(chunks, a_ids, b_ids, strict=True):
-            b = b[self.lead :]
-            written = chunk.encode()
-            whole = b"".join(map(self.a_bytes.__getitem__, a)) == written == b"".join(map(self.b_bytes.__getitem__, b))
-            self[chunk] = (array("i", a).tobytes(), array("i", b).tobytes()) if whole else None
-
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of both tokenizers for a space and ``text``, or None if either one's bytes differ from it."""
+            self[chunk] = None
+            if b"".join(map(self.a_bytes.__getitem__, a)) == chunk.encode() == b"".join(map(self.b_bytes.__getitem__, b)):
+                whole.append((chunk, a, b))
+        if not whole:
+            return
+        known, a_ids, b_ids = zip(*whole, strict=True)
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        written = group_names(a, b, *group_ends(a_ends.tolist(), b_ends.tolist()), self.names)
+        # Between two neighbouring ends lies exactly one pair of overlapping tokens.
+        ends = np.union1d(a_ends, b_ends)
+        pairs = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+        chunk_ends = np.cumsum([len(chunk.encode()) for chunk in known])
+        links = np.searchsorted(ends, chunk_ends) + 1
+        start = link = 0
+        for chunk, a, b, end in zip(known, a_ids, b_ids, links.tolist(), strict=True):
+            stop = start + len(a) + len(b)
+            self[chunk] = len(a), len(b), "".join(written[start:stop]), pairs[link:end].tobytes()
+            start, link = stop, end
+
+    def align(self, text: str | None) -> tuple[tuple[int, ...], str, np.ndarray]:
+        """(counts as in ``COUNTS``, digest of the groups, pair of each link) of a space and ``text``."""
         if len(self) >= REMEMBERED_CHUNKS:
             self.clear()
-        chunks = CHUNK.findall(" " + text)
+        chunks = CHUNK.findall(" " + (text or ""))
         unknown = [chunk for chunk in set(chunks) if chunk not in self]
         if unknown:
             self.learn(unknown)
-        ids = list(map(self.__getitem__, chunks))
+        found = list(map(self.__getitem__, chunks))
         for chunk in unknown:
             if len(chunk) > CHUNK_CHARS:
                 del self[chunk]
-        if not text or None in ids:
-            return None
-        a, b = zip(*ids, strict=True)
-        return np.frombuffer(b"".join(a), np.int32), np.frombuffer(b"".join(b), np.int32)
+        if not text or None in found:
+            return (0, 0, 0, 0), "", np.zeros(0, np.int64)
+        n_a, n_b, groups, pairs = zip(*found, strict=True)
+        digest = hashlib.sha256("".join(groups)[:-1].encode()).hexdigest()
+        pairs = np.frombuffer(b"".join(pairs), np.int64)
+        n_a, n_b = sum(n_a), sum(n_b)
+        return (n_a, n_b, n_a + n_b - len(pairs), len(pairs)), digest, pairs
 
 
 @lru_cache(maxsize=1)
-def chunk_tokens(tokenizer_json: str, piece_model: bytes) -> ChunkTokens:
+def aligned_chunks(tokenizer_json: str, piece_model: bytes) -> AlignedChunks:
     # Spark already runs one worker per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return ChunkTokens(tokenizer_json, piece_model)
-
-
-def matching_runs(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
-    """(i, j, run, i_end, j_end) from the increasing offsets at which tokens end.
-
-    From tokens i and j on, ``run`` tokens of both lists match one to one.  The
-    group after them reaches to before i_end and j_end; it is empty at the end
-    of the text.  Both lists end at the same offset.
-    """
-    i = j = 0
-    n = len(a)
-    while i < n:
-        start, start_b, probe = i, j, 1
-        while i < n:
-            ends = a[i : i + probe]
-            if ends == b[j : j + probe]:
-                i, j, probe = i + len(ends), j + len(ends), probe * 2
-            elif probe == 1:
-                break
-            else:
-                probe = probe // 2
-        end, end_b = i, j
-        if i < n:
-            while a[end] != b[end_b]:
-                if a[end] < b[end_b]:
-                    end += 1
-                else:
-                    end_b += 1
-            end, end_b = end + 1, end_b + 1
-        yield start, start_b, i - start, end, end_b
-        i, j = end, end_b
-
-
-def groups_text(a_ends: list[int], b_ends: list[int], a: list[str], b: list[str]) -> str:
-    """The groups as ``a1,a2|b1;a3|b2``, in order, from the ends and names of the tokens."""
-    groups: list[str] = []
-    for i, j, run, i_end, j_end in matching_runs(a_ends, b_ends):
-        if run:
-            groups += map("|".join, zip(a[i : i + run], b[j : j + run], strict=True))
-        if i_end > i + run:
-            groups.append(f"{','.join(a[i + run : i_end])}|{','.join(b[j + run : j_end])}")
-    return ";".join(groups)
-
-
-def align(tokens: ChunkTokens, text: str | None) -> tuple[tuple[int, ...], str, np.ndarray]:
-    """(counts as in ``COUNTS``, digest of the groups, pair of each link) of one text."""
-    encoded = tokens.encode(text or "")
-    if encoded is None:
-        return (0, 0, 0, 0), "", np.zeros(0, np.int64)
-    a, b = encoded
-    a_ends, b_ends = np.cumsum(tokens.a_sizes[a]), np.cumsum(tokens.b_sizes[b])
-    names = [list(map(t.__getitem__, ids.tolist())) for t, ids in ((tokens.a_names, a), (tokens.b_names, b))]
-    digest = hashlib.sha256(groups_text(a_ends.tolist(), b_ends.tolist(), *names).encode()).hexdigest()
-    # Between two neighbouring ends lies exactly one pair of overlapping tokens.
-    ends = np.union1d(a_ends, b_ends)
-    pairs = a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | b[np.searchsorted(b_ends, ends)]
-    return (len(a), len(b), len(a) + len(b) - len(ends), len(ends)), digest, pairs
+    return AlignedChunks(tokenizer_json, piece_model)
 
 
 def aligned_blocks(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
@@ -197,13 +216,13 @@ def aligned_blocks(docs: DataFrame, tokenizer_json: str, piece_model: bytes) ->
         return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, schema, strict=True)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, number = chunk_tokens(*models.value), TaskContext.get().partitionId() << 32
+        chunks, number = aligned_chunks(*models.value), TaskContext.get().partitionId() << 32
         ids, aligned, chars = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 text = text.as_py()
                 ids.append(doc_id)
-                aligned.append(align(tokens, text))
+                aligned.append(chunks.align(text))
                 chars += len(text or "")
                 if chars >= BLOCK_CHARS:
                     yield pack(number, ids, aligned)

@@ -62,6 +62,7 @@ TOTALS = StructType(
         StructField("pairs", BooleanType()),
         StructField("shelf", IntegerType()),
         StructField("asked_by", LongType()),
+        StructField("set_aside", BooleanType()),
         # Counts in the training documents that are kept, and in those set aside.
         StructField("kept", LONGS),
         StructField("deleted", LONGS),
@@ -82,8 +83,8 @@ SCORES = StructType(
     ]
 )
 
-BLOCK_CHARS = 32_000_000
-SHELF_TOKENS = 4_000_000
+BLOCK_CHARS = 12_000_000
+SHELF_TOKENS = 2_000_000
 # Contexts are grouped by the binary length of their count.
 BUCKETS, ESTIMATES = 64, 3
 EM_STEPS = 12
@@ -242,7 +243,7 @@ def count_keys(orders: DataFrame) -> DataFrame:
         trained[0] = np.count_nonzero(totals[0] + totals[1])
         offsets = pa.array(lists.offsets.to_numpy() - lists.offsets[0].as_py())
         answers = [pa.ListArray.from_arrays(offsets, total[place]) for total in totals]
-        return pa.table([shelf["pairs"], shelf["shelf"], shelf["block"], *answers, pa.array(trained)], schema=schema)
+        return pa.table([shelf["pairs"], shelf["shelf"], shelf["block"], shelf["deleted"], *answers, pa.array(trained)], schema=schema)
 
     return orders.groupBy("pairs", "shelf").applyInArrow(count, TOTALS)
 
@@ -338,8 +339,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     answers = totals.drop("distinct")
     aside = blocks.where("deleted")
-    asked = answers.join(aside.select(F.col("block").alias("asked_by")), "asked_by", "left_semi")
-    predicted = materialize(aside.groupBy("block").cogroup(asked.groupBy("asked_by")).applyInArrow(cases, CASES), "em-cases")
+    asked = answers.where("set_aside").groupBy("asked_by")
+    predicted = materialize(aside.groupBy("block").cogroup(asked).applyInArrow(cases, CASES), "em-cases")
     weights = learn_weights(predicted, tokens - deleted_tokens, words)
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:

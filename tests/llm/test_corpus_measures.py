@@ -92,7 +92,8 @@ def test_matching_runs_skip_one_to_one_stretches():
     for seed in range(200):
         chosen = random.Random(seed)
         a, b = (sorted({40, *chosen.sample(range(1, 40), chosen.randint(0, 39))}) for _ in range(2))
-        text = alignment.groups_text(a, b, list(map(str, a)), list(map(str, b)))
+        names = [f"{n}{mark}" for n in range(41) for mark in ",|;"]
+        text = "".join(alignment.group_names(np.array(a), np.array(b), *alignment.group_ends(a, b), names))[:-1]
         pairs = [tuple(side.split(",")[-1] for side in group.split("|")) for group in text.split(";")]
         assert pairs == [(str(end), str(end)) for end in sorted({*a} & {*b})]
 
@@ -101,7 +102,7 @@ def test_matching_runs_skip_one_to_one_stretches():
 def test_alignment(spark, rows):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL_FILE), "rb") as file:
         model = file.read()
-    tokens = alignment.ChunkTokens(jobs.tokenizer_json(), model)
+    tokens = alignment.AlignedChunks(jobs.tokenizer_json(), model)
     expected, counts = [], Counter()
     for doc_id, text, _ in rows:
         whole = (" " + (text or "")).encode()
