@@ -68,18 +68,21 @@ def bandwidth_documents(bandwidth: DataFrame, index_name: str) -> DataFrame:
     )
 
 
-def report_records(report: str, rows: DataFrame) -> DataFrame:
+def report_records(report: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
     """One JSON ``value`` per row of a request report, for a topic.
 
     Domain rows carry ``uriHost, totalIPCount, add_time, media_index``;
-    owner rows ``userId, totalIPCountSum, add_time, media_index``.
+    owner rows ``userId, totalIPCountSum, add_time, media_index``.  With
+    ``batch_id`` each also carries it as ``batchId``.
     """
+    batch = [] if batch_id is None else [F.lit(batch_id).cast("long").alias("batchId")]
     if report == "ip_totalcount":
         doc = F.struct(
             F.col("domain").alias("uriHost"),
             F.col("requests").alias("totalIPCount"),
             F.col("minute").alias("add_time"),
             F.col("day").alias("media_index"),
+            *batch,
         )
     elif report == "ip_totalcount_sum":
         doc = F.struct(
@@ -87,6 +90,7 @@ def report_records(report: str, rows: DataFrame) -> DataFrame:
             F.col("requests").alias("totalIPCountSum"),
             F.col("minute").alias("add_time"),
             F.col("day").alias("media_index"),
+            *batch,
         )
     else:
         raise ValueError(f"no topic record layout for report {report!r}")

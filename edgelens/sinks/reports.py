@@ -10,6 +10,7 @@ replaces exactly the partitions it produces and nothing else.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,18 +60,33 @@ def write_report(
     return _read_back(report, path)
 
 
+def _compacted_rows(partials: DataFrame, compacted: str) -> DataFrame:
+    """Rows of the table ``compacted``: none before its first day is merged."""
+    try:
+        return partials.sparkSession.read.schema(partials.schema).parquet(compacted)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return partials.limit(0)
+
+
 def compact_day(partials: DataFrame, compacted: str, day: str, keys: list[str], measures: list[str]) -> None:
     """Merge the partial rows of ``day``, one for each key, into the table ``compacted``.
 
     A stream leaves a few files per batch, which add up to thousands a day.  The
     merged rows carry the last ``batch_id`` that went into them, so
     ``current_report`` neither loses nor repeats rows that arrive later.
-    Running it again changes nothing, or takes in such rows.  The stream's own
-    files stay, and may be expired once their day is compacted.
+    Running it again merges the rows merged before with those of later batches
+    only.  So the stream's own files may be expired once their day is compacted.
     """
-    rows = partials.where(F.col("day") == day)
-    last = rows.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
-    merged = merge_partials(rows.where(F.col("batch_id") <= last), [k for k in keys if k != "day"], measures)
+    closed = _compacted_rows(partials, compacted).where(F.col("day") == day)
+    through = closed.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    late = partials.where((F.col("day") == day) & (F.col("batch_id") > through))
+    last = late.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return
+    rows = closed.where(F.col("batch_id") == through).unionByName(late.where(F.col("batch_id") <= last))
+    merged = merge_partials(rows, [k for k in keys if k != "day"], measures)
     merged.write.mode("overwrite").parquet(f"{compacted.rstrip('/')}/day={day}/batch_id={last}")
 
 
@@ -80,7 +96,7 @@ def current_report(partials: DataFrame, compacted: str, keys: list[str], measure
     Both tables are cut to the folders needed: only (day, last batch) of the
     compacted days, a few for each day, come to the driver.
     """
-    closed = partials.sparkSession.read.schema(partials.schema).parquet(compacted)
+    closed = _compacted_rows(partials, compacted)
     last = {r["day"]: r["last"] for r in closed.groupBy("day").agg(F.max("batch_id").alias("last")).collect()}
     if not last:
         return merge_partials(partials, keys, measures)

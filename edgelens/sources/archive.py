@@ -11,13 +11,29 @@ from edgelens.schemas import ARCHIVE_LINE
 # so a line break alone does not end one.
 RECORD_END = "\u001e\n"
 
+# Archived text never holds the first character of ``RECORD_END``: it and the
+# escape character itself are written as the escape character and a digit.
+ESCAPES = {"\u001b": "\u001b0", "\u001e": "\u001b1"}
+
+
+def archived_text(records: DataFrame) -> DataFrame:
+    """``records`` with ``value`` escaped for a text archive; ``read_text_archive`` restores it."""
+    value = F.col("value")
+    for plain, written in ESCAPES.items():
+        value = F.replace(value, F.lit(plain), F.lit(written))
+    return records.withColumn("value", value)
+
 
 def read_text_archive(spark: SparkSession, path: str, columns: str = "value string, day string") -> DataFrame:
-    """All records of a text archive written with ``RECORD_END``.
+    """All records of a text archive, whatever text they hold.
 
     ``columns`` are ``value`` and the folder levels to return.
     """
     lines = spark.read.schema(columns).option("lineSep", RECORD_END).text(path)
+    value = F.col("value")
+    for plain, written in reversed(ESCAPES.items()):
+        value = F.replace(value, F.lit(written), F.lit(plain))
+    lines = lines.withColumn("value", value)
     return lines.select(*(column.split()[0] for column in columns.split(", ")))
 
 

@@ -35,15 +35,12 @@ from edgelens.operators.owners import owner_dimension
 from edgelens.operators.requests import structure_logs, valid_requests, validity
 from edgelens.schemas import POSITION
 from edgelens.sinks.reports import publish_report, write_table
-from edgelens.sources.archive import RECORD_END
+from edgelens.sources.archive import RECORD_END, archived_text
 from edgelens.streaming.positions import remember, unseen
 
 REPORT_TRIGGER = {"processingTime": "60 seconds"}
 ARCHIVE_TRIGGER = {"processingTime": "300 seconds"}
 
-# Files that one batch writes for each day of a store or archive.
-FILES_PER_DAY = 4
-
 OwnerLoader = Callable[[], DataFrame]
 
 
@@ -125,13 +122,13 @@ def quarantine_batch(rejected: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def spread_by_day(rows: DataFrame, keys: list[str], files: int = FILES_PER_DAY) -> DataFrame:
-    """Bring the rows of each ``day`` into at most ``files`` tasks, and so files.
+def gather_by_day(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each ``day`` together, in as many tasks as their bytes need.
 
-    Without this every task would write a file for every day it has seen.
+    Without this every task would write a file for every day it has seen.  Spark
+    splits large days and joins small ones by its advisory partition size.
     """
-    share = F.pmod(F.xxhash64(*keys), F.lit(files))
-    return rows.repartition(F.col("day"), share) if "day" in rows.columns else rows.repartition(files, share)
+    return rows.hint("rebalance", "day") if "day" in rows.columns else rows.hint("rebalance")
 
 
 def _start(
@@ -149,12 +146,14 @@ def _start(
     positions = f"{checkpoint.rstrip('/')}/positions"
 
     def once(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen(batch, positions, batch_id).persist()
+        rows = batch.persist()
+        fresh = unseen(rows, positions, batch_id).persist()
         try:
             per_batch(fresh, batch_id)
             remember(fresh, positions, batch_id)
         finally:
             fresh.unpersist()
+            rows.unpersist()
 
     writer = records.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:
@@ -184,7 +183,7 @@ def stream_report(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         partial = report.build(batch, batch_id)
-        partial = spread_by_day(partial, partial.columns).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        partial = gather_by_day(partial).withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_table(partial, store, parts, replace_partitions=True)
 
     return _start(report.prepare(records), per_batch, checkpoint, trigger or REPORT_TRIGGER, name)
@@ -249,8 +248,10 @@ def publish_request_reports(
     rolls those counts up per owner (owner table re-read per batch; unowned
     traffic is one group) and publishes both as JSON records.  Without
     Kafka, records go to ``path/topic/batch_id=N`` text folders, replaced on
-    replay.  A Kafka topic stays at-least-once.  With ``quarantine`` the
-    records rejected at level full are kept apart in that table.
+    replay.  A Kafka topic gets the records of a batch that is repeated after a
+    failure again; each carries its ``batchId``, so readers can drop the
+    repeats.  With ``quarantine`` the records rejected at level full are kept
+    apart in that table.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -260,8 +261,8 @@ def publish_request_reports(
         domain_counts = rep.requests_by_domain(batch).persist()
         try:
             owner_counts = rep.requests_by_owner(domain_counts, owner_dimension(load_owners()))
-            values = report_records("ip_totalcount", domain_counts).unionByName(
-                report_records("ip_totalcount_sum", owner_counts)
+            values = report_records("ip_totalcount", domain_counts, batch_id).unionByName(
+                report_records("ip_totalcount_sum", owner_counts, batch_id)
             )
             if kafka_servers:
                 publish_report(values, topic, kafka_servers=kafka_servers)
@@ -315,7 +316,7 @@ def archive_stream(
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = spread_by_day(batch, POSITION).select("value", "day", F.lit(batch_id).alias("batch_id"))
+        lines = gather_by_day(archived_text(batch)).select("value", "day", F.lit(batch_id).alias("batch_id"))
         writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.option("lineSep", RECORD_END).partitionBy("day", "batch_id").text(path)
 
@@ -337,7 +338,7 @@ def archive_stream_per_batch(
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = spread_by_day(batch, POSITION).select("value", "day")
+        lines = gather_by_day(archived_text(batch)).select("value", "day")
         lines.write.mode("overwrite").option("lineSep", RECORD_END).partitionBy("day").text(
             f"{path.rstrip('/')}/batch_id={batch_id}"
         )

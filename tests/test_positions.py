@@ -32,3 +32,16 @@ def test_each_position_comes_out_once(spark, tmp_path, monkeypatch):
             assert len(got) == len(set(got)) and set(got) == set(rows) - seen
             remember(fresh, store, batch_id)
         seen |= set(rows)
+
+
+def test_only_touched_ranges_are_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(positions, "RANGE_BUCKETS", 2)
+    store = str(tmp_path)
+    for batch_id, start in enumerate((0, 70_000, 140_000)):
+        remember(spark.createDataFrame([("a", 0, start, "x"), ("b", 1, start + 5, "x")], SCHEMA), store, batch_id)
+    batch = spark.createDataFrame([("a", 0, 140_000, "x"), ("a", 0, 140_001, "x")], SCHEMA)
+    read = positions.known_bitmaps(batch, store, parts_before(3))
+    opened = {row.path for row in read.select("_metadata.file_path", "bucket").toDF("path", "bucket").collect()}
+    assert opened and all("part=2/offsets=2/" in path for path in opened)
+    assert "PartitionFilters: [isnotnull(offsets" in read._jdf.queryExecution().toString()
+    assert [row.kafka_offset for row in unseen(batch, store, 3).collect()] == [140_001]

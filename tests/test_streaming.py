@@ -7,6 +7,7 @@ micro-batch per file.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from edgelens.operators import reports as rep
 from edgelens.operators.requests import request_rows
 from edgelens.plans import live
-from edgelens.sinks.reports import write_table
+from edgelens.sinks.reports import compact_day, current_report, write_table
+from edgelens.sources.archive import RECORD_END, archived_text, read_text_archive
+from edgelens.streaming.jobs import gather_by_day
 from tests.records import flat, line, records
 
 T0 = dt.datetime(2017, 12, 3, 3, 6, 10)
@@ -95,6 +98,19 @@ def test_compacted_day_keeps_the_report(spark, tmp_path):
     assert _as_set(live.compacted_domain_requests(spark, folder, day, root)) == expected
 
 
+def test_late_records_join_a_compacted_day_whose_stream_files_are_gone(spark, tmp_path):
+    schema = "domain string, minute string, requests long, day string, batch_id long"
+    keys, measures, compacted = ["domain", "minute", "day"], ["requests"], str(tmp_path / "compacted")
+    early = [("a.example.com", "201712031106", n, "20171203", n) for n in (1, 2, 3)]
+    late = [("a.example.com", "201712031106", 10, "20171203", 4)]
+    compact_day(spark.createDataFrame(early, schema), compacted, "20171203", keys, measures)
+    # From here on the rows of the first three batches exist in the compacted table only.
+    for rows in (late, late, []):
+        partials = spark.createDataFrame(rows, schema)
+        assert [r.requests for r in current_report(partials, compacted, keys, measures).collect()] == [16]
+        compact_day(partials, compacted, "20171203", keys, measures)
+
+
 def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, tmp_path):
     b1, b2, b3 = _batch_files(spark)
     folder = str(tmp_path / "landing")
@@ -192,3 +208,26 @@ def test_per_batch_archive_matches_the_day_archive(spark, landed, tmp_path):
     assert per_batch.select("batch_id").distinct().count() == 3
     # each archived line sits in exactly one batch folder
     assert per_batch.groupBy("value").agg(F.countDistinct("batch_id").alias("n")).where("n > 1").count() == 0
+
+
+def test_any_text_is_archived_as_one_record(spark, tmp_path):
+    marks = ["\u001e", "\u001b", "\n", "\r", "0", "1", "\u001e\n", "x", " ", "é"]
+    chosen = random.Random(3)
+    texts = ["", *marks, *("".join(chosen.choices(marks, k=chosen.randint(2, 9))) for _ in range(500))]
+    batch = spark.createDataFrame([(text, "20171203") for text in texts], "value string, day string")
+    archived_text(batch).write.option("lineSep", RECORD_END).partitionBy("day").text(f"{tmp_path}/archive")
+    assert sorted(r.value for r in read_text_archive(spark, f"{tmp_path}/archive").collect()) == sorted(texts)
+
+
+def test_writing_tasks_grow_with_the_batch(spark, tmp_path):
+    def files(rows):
+        lines = spark.range(0, rows, 1, 4).select(F.sha2(F.col("id").cast("string"), 256).alias("value"))
+        lines = gather_by_day(lines.withColumn("day", F.lit("20171203")))
+        lines.write.mode("overwrite").partitionBy("day").text(str(tmp_path / str(rows)))
+        return len(list((tmp_path / str(rows) / "day=20171203").glob("*.txt")))
+
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100KB")
+    try:
+        assert files(100) == 1 and files(20_000) > 8
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
