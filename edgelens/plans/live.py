@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from edgelens.config import fresh_folder
 from edgelens.operators import reports as rep
+from edgelens.operators.summaries import response_times
 from edgelens.plans.inputs import Inputs
 from edgelens.sinks.reports import compact_day, current_report
 from edgelens.sources.archive import read_text_archive
@@ -270,6 +271,33 @@ def live_all_reports(
     return merged.select(*rep.ALL_REPORT_COLUMNS)
 
 
+def live_response_times(
+    spark: SparkSession,
+    folder: str,
+    root: str | None = None,
+    options: dict[str, str] | None = None,
+    first: str | None = None,
+    last: str | None = None,
+) -> DataFrame:
+    """Stream of response times and distinct clients per domain, for dashboards over any range of days.
+
+    The stream stores sketches per day and batch.  The days from ``first`` to
+    ``last`` are answered from these, each for itself and all together.
+    """
+    inputs = Inputs(spark, folder)
+    base = _root(spark, "live_response_times", root)
+    query = jobs.stream_report(
+        _records_stream(inputs, options),
+        jobs.response_time_partials(inputs.tz),
+        f"{base}/store",
+        f"{base}/checkpoint",
+        trigger=RUN_TO_END,
+    )
+    _finish(query)
+    schema = "domain string, requests long, times binary, clients binary, day string, batch_id long"
+    return response_times(spark.read.schema(schema).parquet(f"{base}/store"), first, last)
+
+
 def archive_stream(
     spark: SparkSession, folder: str, root: str | None = None, options: dict[str, str] | None = None
 ) -> DataFrame:

@@ -88,3 +88,19 @@ SELECT domain, day, CAST(row_number() OVER (
            PARTITION BY domain, day ORDER BY bytes DESC, requests DESC, object) AS INTEGER) AS position,
        object, requests, bytes
 FROM objects QUALIFY position <= 10"""
+
+
+EDGE_LOG_DELIVERY_SQL = f"""WITH {STRUCTURED_CTE},
+arrived AS (
+    SELECT edge_host, reject_reason, kafka_time, event_time,
+           strftime(kafka_time + INTERVAL 8 HOUR, '%Y%m%d%H') AS hour,
+           strftime(kafka_time + INTERVAL 8 HOUR, '%M') AS minute,
+           CAST(epoch_us(kafka_time) - epoch_us(event_time) AS DOUBLE) / 1000000 AS delay
+    FROM structured
+)
+SELECT h.edge_host, t.hour, count(a.hour) AS records, count(a.reject_reason) AS rejected,
+       count(*) FILTER (a.delay > 60) AS late, max(a.delay) AS max_delay_sec,
+       CAST(60 - count(DISTINCT a.minute) AS INTEGER) AS silent_minutes
+FROM (SELECT DISTINCT edge_host FROM arrived) h CROSS JOIN (SELECT DISTINCT hour FROM arrived) t
+LEFT JOIN arrived a ON a.edge_host IS NOT DISTINCT FROM h.edge_host AND a.hour = t.hour
+GROUP BY h.edge_host, t.hour"""

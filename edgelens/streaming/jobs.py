@@ -33,6 +33,8 @@ from edgelens.operators.enrich import add_client
 from edgelens.operators.iprange import GeoIndex, geolocate
 from edgelens.operators.owners import owner_dimension
 from edgelens.operators.requests import structure_logs, valid_requests, validity
+from edgelens.operators.summaries import response_summaries
+from edgelens.operators.traffic import add_service_fields
 from edgelens.schemas import POSITION
 from edgelens.sinks.reports import publish_report, write_table
 from edgelens.sources.archive import RECORD_END, archived_text
@@ -298,6 +300,14 @@ def all_report_partials(load_owners: OwnerLoader, geo: GeoIndex, tz: str = LOCAL
     return BatchReport(narrow_requests("full", columns, tz, derive=derive), build)
 
 
+def response_time_partials(tz: str = LOCAL_TZ) -> BatchReport:
+    """Requests, response times and clients per (domain, day) of one batch, as mergeable sketches."""
+    return BatchReport(
+        narrow_requests("bytes", ["domain", "day", "elapsed_ms", "client_ip"], tz, derive=add_service_fields),
+        lambda batch, batch_id: response_summaries(batch),
+    )
+
+
 # ----------------------------------------------------------------- archive
 
 

@@ -221,7 +221,7 @@ def test_any_text_is_archived_as_one_record(spark, tmp_path):
 
 def test_writing_tasks_grow_with_the_batch(spark, tmp_path):
     def files(rows):
-        lines = spark.range(0, rows, 1, 4).select(F.sha2(F.col("id").cast("string"), 256).alias("value"))
+        lines = spark.range(0, rows, 1, 20).select(F.sha2(F.col("id").cast("string"), 256).alias("value"))
         lines = gather_by_day(lines.withColumn("day", F.lit("20171203")))
         lines.write.mode("overwrite").partitionBy("day").text(str(tmp_path / str(rows)))
         return len(list((tmp_path / str(rows) / "day=20171203").glob("*.txt")))
