@@ -2,11 +2,11 @@
 
 Addresses and numbers of persons are found by pattern.  Removing them is not
 enough if a rare word beside them, such as a name, leads to the same person.
-So the corpus is asked how much information each nearby term carries about a
-protected value: with the pointwise mutual information of the two relative to
-the information of the value itself, 1 means that the term always comes with
-the value and 0 that it says nothing.  Terms at or above a threshold are
-marked too, and are generalised or removed with the rest.
+So the corpus is asked which terms reveal a protected value: if documents with a
+term mostly hold the same value, the term leaves little to know about it.  What
+it leaves is measured in bits, as the surprise at finding the value in a document
+with the term.  Terms that leave less than a threshold are marked too, and are
+generalised or removed with the rest.
 Everything runs as DataFrame operations.
 """
 
@@ -28,11 +28,13 @@ PATTERNS = {
 }
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
-# A term is marked if it is near one value in this many different contexts and
-# carries this share of the value's information.
-MIN_CONTEXTS = 3
-DISCLOSURE = 0.9
-CONTEXT_CHARS = 100
+# A term is marked if it leaves at most this many bits about a value.  One unrelated
+# document is added to those with the term, so that a single one proves nothing:
+# a pair seen in two documents of two leaves 0.58 bits, in one of one a whole bit.
+BITS_LEFT = 0.75
+# Documents that have this share of their terms only in common are copies of each
+# other, which says nothing about single terms.
+COPY_SHARE = 0.2
 TERM = r"[\p{L}\p{N}]"
 
 SPAN = "struct<start:int,kind:int,stop:int>"
@@ -96,94 +98,66 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}]+"), "")
 
 
-def _contexts(text: Column, spans: Column) -> Column:
-    """For each span the protected value and the terms within ``CONTEXT_CHARS`` of it."""
+def revealing_terms(searched: DataFrame, bits_left: float = BITS_LEFT) -> DataFrame:
+    """(term) for the terms that reveal a protected value somewhere in the corpus.
 
-    def context(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substring(text, first + 1, span["start"] - first)
-        after = F.substring(text, span["stop"] + 1, F.lit(CONTEXT_CHARS))
-        # Words that the window cuts in two are left out.
-        before = F.when(first > 0, F.regexp_replace(before, f"^{TERM}+", "")).otherwise(before)
-        after = F.when(F.length(after) == CONTEXT_CHARS, F.regexp_replace(after, f"{TERM}+$", "")).otherwise(after)
-        return F.struct(
-            F.substring(text, span["start"] + 1, span["stop"] - span["start"]).alias("value"),
-            _terms(F.concat_ws(" ", before, after)).alias("terms"),
-        )
-
-    return F.transform(spans, context)
-
-
-def revealing_terms(
-    docs: DataFrame, found: DataFrame, disclosure: float = DISCLOSURE, min_contexts: int = MIN_CONTEXTS
-) -> DataFrame:
-    """(term, disclosure) for the terms that reveal a protected value.
-
-    ``found`` holds the ``contexts`` of each document.  Probabilities are
-    shares of all documents.  Copies of a passage are one context, so a word is
-    not marked just because its document was copied.
+    ``searched`` has ``text`` and its ``base`` spans.  All terms of a document count,
+    however far they are from the value.  Only values in two different texts can
+    be judged; they are few, so terms are paired with these alone, and pairs as
+    well as terms are counted before they are joined.
     """
-    near = found.select("row", F.explode("contexts").alias("c")).select(
-        "row", "c.value", F.xxhash64("c.terms").alias("context"), F.explode("c.terms").alias("term")
+    text = F.col("text")
+    value = F.explode(F.array_distinct(F.transform("base", lambda s: F.substring(text, s["start"] + 1, s["stop"] - s["start"]))))
+    held = searched.where(F.size("base") > 0).select(
+        value.alias("value"), F.xxhash64("text").alias("key"), F.array_distinct(_terms(sanitised(text, F.col("base")))).alias("terms")
     )
-    together = near.groupBy("value", "term").agg(
-        F.countDistinct("context").alias("contexts"), F.countDistinct("row").alias("n_both")
+    held = materialize(held, "protected-values")
+    several = F.min("key") < F.max("key")
+    values = held.groupBy("value").agg(several.alias("several"), F.count("*").alias("n_value"), F.max(F.size("terms")).alias("n_terms"))
+    values = values.where("several").drop("several")
+    pairs = (
+        held.join(values.select("value"), "value", "left_semi")
+        .select("value", "key", F.explode("terms").alias("term"))
+        .groupBy("value", "term")
+        .agg(several.alias("several"), F.count("*").alias("n_both"))
+        .where("several")
     )
-    together = materialize(together.where(F.col("contexts") >= min_contexts), "nearby-terms")
-    values = found.select("row", F.explode("contexts").alias("c")).select("row", "c.value").distinct()
-    values = values.groupBy("value").agg(F.count("*").alias("n_value"))
+    terms = searched.select(F.explode(F.array_distinct(_terms(text))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    left = F.log2((F.col("n_term") + 1) / F.col("n_both"))
+    revealing = pairs.join(terms.withColumnRenamed("term", "word"), (F.col("term") == F.col("word")) & (left <= bits_left))
 
-    words = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    counted = words.join(together.select("term").distinct(), "term")
-    terms = counted.groupBy("term").agg(F.count("*").alias("n_term"))
-    n_docs = F.lit(float(found.count()))
+    known = F.log2(F.lit(float(max(searched.count(), 1))) / F.col("n_value"))
+    found = revealing.groupBy("value").agg(F.collect_set("term").alias("found")).join(values, "value")
+    # A value that most documents hold has nothing to reveal.
+    single = (known > bits_left) & (F.size("found") <= F.greatest(F.col("n_terms") * COPY_SHARE, F.lit(1)))
+    return found.where(single).select(F.explode("found").alias("term")).distinct()
 
-    pairs = together.join(terms, "term").join(values, "value")
-    information = F.log2(n_docs / F.col("n_value"))
-    shared = F.log2(F.col("n_both") * n_docs / (F.col("n_value") * F.col("n_term")))
-    strength = F.when(information > 0, shared / information).otherwise(0.0)
-    return pairs.groupBy("term").agg(F.max(strength).alias("disclosure")).where(F.col("disclosure") >= disclosure)
 
-
-def find_personal_data(
-    docs: DataFrame, disclosure: float = DISCLOSURE, min_contexts: int = MIN_CONTEXTS
-) -> DataFrame:
-    """(doc_id, text_key, base, terms) for every row of ``docs``.
+def find_personal_data(docs: DataFrame, bits_left: float = BITS_LEFT) -> DataFrame:
+    """(doc_id, base, terms) for every row of ``docs``.
 
     ``base`` and ``terms`` are sorted arrays of (start, kind, stop) in code
     points: the addresses and numbers found by pattern, with ``kind`` an index
     of ``KINDS``, and the terms that reveal them, with the kind after those.
     A null text counts as empty.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    searched = texts.select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), "text", personal_spans(F.col("text")).alias("base")
-    )
-    found = materialize(
-        searched.select(
-            "doc_id",
-            "row",
-            F.xxhash64("text").alias("text_key"),
-            "base",
-            F.when(F.size("base") > 0, _contexts(F.col("text"), F.col("base"))).alias("contexts"),
+    text = F.coalesce("text", F.lit(""))
+    # Written once with its rows numbered, so that later steps find the same rows.
+    searched = materialize(
+        docs.select("doc_id", text.alias("text")).select(
+            "doc_id", "text", F.monotonically_increasing_id().alias("row"), personal_spans(F.col("text")).alias("base")
         ),
         "personal-data",
     )
-    revealing = materialize(revealing_terms(texts, found, disclosure, min_contexts), "revealing-terms")
+    revealing = materialize(revealing_terms(searched, bits_left), "revealing-terms")
+    words = searched.select("row", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    held = words.join(revealing, "term").groupBy("row").agg(F.array_sort(F.collect_set("term")).alias("held"))
+    held = materialize(held, "held-terms")
 
-    # Equal texts have equal spans, so each is searched for its terms once.
-    held = texts.select(F.xxhash64("text").alias("text_key"), F.explode(_terms(F.col("text"))).alias("term"))
-    held = held.join(revealing.select("term"), "term").groupBy("text_key").agg(F.collect_set("term").alias("terms"))
-    one_of = F.concat(
-        F.lit(f"(?iu)(?<!{TERM})(?:"), F.array_join(F.array_sort("terms"), "|"), F.lit(f")(?!{TERM})")
-    )
-    keyed = texts.select("text", F.xxhash64("text").alias("text_key")).join(held, "text_key").withColumn("one_of", one_of)
-    spans = keyed.select("text_key", find_spans(F.col("text"), F.col("one_of"), len(KINDS)).alias("terms"))
-    spans = spans.groupBy("text_key").agg(F.first("terms").alias("terms"))
+    one_of = F.concat(F.lit(f"(?iu)(?<!{TERM})(?:"), F.array_join("held", "|"), F.lit(f")(?!{TERM})"))
     none = F.array().cast(f"array<{SPAN}>")
-    return found.join(spans, "text_key", "left").select(
-        "doc_id", "text_key", "base", F.coalesce("terms", none).alias("terms")
-    )
+    found = F.when(F.col("held").isNotNull(), find_spans(F.col("text"), one_of, len(KINDS))).otherwise(none)
+    return searched.join(held, "row", "left").select("doc_id", "base", found.alias("terms"))
 
 
 def spans_text(spans: Column) -> Column:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -121,6 +122,53 @@ def test_terms_that_reveal_a_person_are_marked(spark):
     assert found[30].terms == []
 
 
+def test_terms_far_from_a_value_and_in_two_documents_are_marked(spark):
+    filler = " ".join(f"and then {n}" for n in range(60))
+    rows = [
+        (1, f"Dear Quixworth, {filler} yours, q@x.example.org", "a"), (2, f"A call from Quixworth. {filler} See q@x.example.org!", "a"),
+        # Near copies of one passage say nothing about its words.
+        (3, "Plumtree ate seven green figs beside old Barnaby, 10.1.2.3", "a"), (4, "Plumtree ate seven green figs beside old Barnaby 10.1.2.3 twice", "a"),
+        # One document alone doesn't either.
+        (5, "Lonely Wickham has 10.9.9.9", "a"),
+    ]
+    rows += [(n, f"{filler} dear call from a yours see", "a") for n in range(6, 30)]
+    found = {r.doc_id: r for r in disclosure.find_personal_data(documents(spark, rows)).collect()}
+    marked = {n: [text[s.start : s.stop] for s in found[n].terms] for n, text, _ in rows}
+    assert marked.pop(1) == marked.pop(2) == ["Quixworth"] and not any(marked.values())
+
+
+def test_base_spans_equal_the_plain_patterns(spark):
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def valid(kind, hit):
+        digits = [int(c) for c in hit if c.isdigit()]
+        doubled = sum(sum(divmod(2 * d, 10)) if n % 2 else d for n, d in enumerate(reversed(digits)))
+        return {
+            "email": True,
+            "ip": kind != "ip" or all(int(part) <= 255 for part in hit.split(".")),
+            "card": 12 <= len(digits) <= 19 and doubled % 10 == 0,
+            "phone": 9 <= len(digits) <= 15,
+        }[kind]
+
+    chosen = random.Random(6)
+    pieces = ["a", "b.c", "@", "@x.y", ".", "-", " ", "+1", "(2) ", "10.0.0.1", "255", "256", "4111 1111 1111 1111", "7", "\U0001f600", "\n"]
+    rows = [(n, "".join(chosen.choices(pieces, k=chosen.randint(1, 14))), "a") for n in range(3_000)]
+    for row in disclosure.find_personal_data(documents(spark, rows)).collect():
+        text = rows[row.doc_id][1]
+        expected = [
+            (hit.start(), n, hit.end())
+            for n, (kind, pattern) in enumerate(plain.items())
+            for hit in re.finditer(pattern, text)
+            if valid(kind, hit[0])
+        ]
+        assert [tuple(span) for span in row.base] == sorted(expected), text
+
+
 def test_classifiers_learn_and_take_any_text(spark, odd, empty):
     good = [(n, f"Quiet prose number {n}, with a comma and an end.", "a") for n in range(100)]
     bad = [(n, f"BUY!! NOW!! {n}!! you idiot", "a") for n in range(100, 200)]
