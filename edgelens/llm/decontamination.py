@@ -34,6 +34,17 @@ def shingles(of: Column, build, size: int = SHINGLE_WORDS) -> Column:
     return F.when(F.size(of) > 0, F.transform(starts, lambda i: build(of, i, size)))
 
 
+def all_runs(of: Column, build, short_sizes: list[int]) -> Column:
+    """The shingles of a document, and its runs of the length of each item too short for a shingle."""
+    return F.concat(shingles(of, build), *(shingles(of, build, size) for size in short_sizes))
+
+
+def short_item_sizes(items: DataFrame) -> list[int]:
+    """Numbers of words, below that of a shingle, which occur among the items: four at most."""
+    sizes = items.select(F.size(words(F.col("text"))).alias("n")).where(F.col("n").between(1, SHINGLE_WORDS - 1))
+    return sorted(row["n"] for row in sizes.distinct().collect())
+
+
 def hashed(of: Column, start: Column, size: int) -> Column:
     return F.xxhash64(*(F.get(of, start + (n - 1)) for n in range(size)))
 
@@ -69,19 +80,20 @@ def find_contained_items(docs: DataFrame, items: DataFrame, threshold: float = T
 
     ``containment`` is the share of the item's distinct five-word shingles,
     letter case ignored, that occur in the document.  A text of one to four
-    words is one shingle; a text without words contains nothing and is
-    contained nowhere.  Repeated rows give one result, and rows without an id
+    words is one shingle, and an item of that kind is looked for among all runs of
+    as many words; a text without words contains nothing and is contained nowhere.  Repeated rows give one result, and rows without an id
     none.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     items = items.where("item_id is not null").select("item_id", "text")
     sketches = materialize(item_sketches(items, threshold), "item-sketches")
 
+    short = short_item_sizes(items)
     parts = docs.select("doc_id", words(F.col("text")).alias("words"))
     hashes = parts.select(
         "doc_id",
         F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1)).alias("n"),
-        F.explode(shingles(F.col("words"), hashed)).alias("hash"),
+        F.explode(all_runs(F.col("words"), hashed, short)).alias("hash"),
     )
     hits = hashes.join(sketches, "hash").where("n >= least_shingles").select("doc_id").distinct()
     candidates = materialize(hits, "contaminated-candidates")
@@ -89,7 +101,7 @@ def find_contained_items(docs: DataFrame, items: DataFrame, threshold: float = T
     own = items.select("item_id", F.explode(shingles(words(F.col("text")), joined)).alias("shingle")).distinct()
     own = own.withColumn("n", F.count("*").over(Window.partitionBy("item_id")))
     suspects = docs.join(candidates, "doc_id").select("doc_id", words(F.col("text")).alias("words"))
-    held = suspects.select("doc_id", F.explode(shingles(F.col("words"), joined)).alias("shingle"))
+    held = suspects.select("doc_id", F.explode(all_runs(F.col("words"), joined, short)).alias("shingle"))
     shared = held.join(own, "shingle").groupBy("doc_id", "item_id", "n").agg(F.countDistinct("shingle").alias("shared"))
     containment = F.col("shared") / F.col("n")
     return shared.where(containment >= threshold).select("doc_id", "item_id", containment.alias("containment"))

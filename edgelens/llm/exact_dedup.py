@@ -1,72 +1,25 @@
-"""Exact duplicates through an extendible-hash index on shared files.
+"""Exact duplicates: which row stays for every text, found by comparing the texts' bytes.
 
-Texts are filed by the leading bits of their hash.  A directory starts with
-one bucket and doubles until no bucket holds more texts than allowed, so the
-buckets stay even however many texts there are.  Tasks own ranges of buckets;
-texts that share a hash are chained and told apart by comparing their bytes.
+Copies are counted where they are read, so a text that a third of all rows
+share costs one row a task.  Only these counts are grouped by hash and text.
 Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgelens.config import fresh_folder, materialize
+from edgelens.config import materialize
 from edgelens.llm.texts import SPACE_CLASS
 
-# Distinct texts that one bucket file of the index may hold, and the number of
-# leading hash bits at which doubling ends.  They shape the files, not results.
-BUCKET_TEXTS = 50_000
-MAX_DEPTH = 20
-
 
 def normalised(text: Column) -> Column:
     """The text with each run of ASCII white space as one space; null becomes ''."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE_CLASS + "+", " ")
 
 
-def bucket_of(key: Column, depth: int) -> Column:
-    """The first ``depth`` bits of a 64-bit key as a number."""
-    return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
-
-
-def split_buckets(keys: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> dict[tuple[int, int], int]:
-    """The directory {(depth, first bits): texts} in which no bucket is overfull.
-
-    An overfull bucket is split by its next bit, and the directory doubles
-    when that bit is beyond its depth.  Only bucket counts reach the driver:
-    fewer than ``4 * texts / bucket_texts`` of them at each doubling.
-    """
-    total = keys.count()
-    directory, overfull, depth = {}, {0: total}, 0
-    while overfull:
-        final = {k: n for k, n in overfull.items() if n <= bucket_texts or depth == MAX_DEPTH}
-        directory |= {(depth, k): n for k, n in final.items()}
-        parents = [k for k in overfull if k not in final]
-        if not parents:
-            break
-        depth += 1
-        parent = bucket_of(F.col("key"), depth - 1)
-        counts = keys.where(parent.isin(parents)).groupBy(bucket_of(F.col("key"), depth).alias("bucket")).count()
-        overfull = {row["bucket"]: row["count"] for row in counts.collect()}
-    return directory
-
-
-def bucket_column(directory: dict[tuple[int, int], int]) -> Column:
-    """Name of the bucket, its leading bits, that holds ``key``."""
-    levels = sorted({depth for depth, _ in directory})
-    found = [
-        F.when(
-            bucket_of(F.col("key"), depth).isin([k for d, k in directory if d == depth]),
-            F.lpad(F.bin(bucket_of(F.col("key"), depth)), depth, "0") if depth else F.lit("all"),
-        )
-        for depth in levels
-    ]
-    return F.coalesce(*found, F.lit("all"))
-
-
-def exact_duplicates(docs: DataFrame, key_bits: int = 64, bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
+def exact_duplicates(docs: DataFrame, key_bits: int = 64) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row of ``docs``.
 
     Texts are equal if they are identical once each run of ASCII white space
@@ -75,7 +28,7 @@ def exact_duplicates(docs: DataFrame, key_bits: int = 64, bucket_texts: int = BU
     without a doc_id are counted, and kept only if no equal text has an id.
     ``text_sha256`` is the digest of the normalised text.
 
-    ``key_bits`` shortens the hash; fewer bits only make more chains.
+    ``key_bits`` shortens the hash; fewer bits only make more texts meet.
     """
     text = normalised(F.col("text"))
     key = F.shiftleft(F.xxhash64("text"), 64 - key_bits)
@@ -84,15 +37,8 @@ def exact_duplicates(docs: DataFrame, key_bits: int = 64, bucket_texts: int = BU
         texts.select("doc_id", "key", F.unhex(F.sha2("text", 256)).alias("digest")), "text-keys"
     )
 
-    # Grouping compares the bytes of the texts.  Copies are counted before the
-    # shuffle, so a text that a third of all rows share costs one row a task.
     classes = texts.groupBy("key", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    filed = classes.withColumn("digest", F.unhex(F.sha2("text", 256))).drop("text")
-    bucket = bucket_column(split_buckets(entries.select("key").distinct(), bucket_texts))
-    path = fresh_folder(docs.sparkSession, "text-index")
-    filed = filed.withColumn("bucket", bucket)
-    filed.repartition("bucket").write.partitionBy("bucket").parquet(path)
-    index = docs.sparkSession.read.schema(filed.schema).parquet(path)
+    index = classes.withColumn("digest", F.unhex(F.sha2("text", 256))).drop("text")
     return entries.join(index, ["key", "digest"]).select(
         "doc_id",
         "keep_id",

@@ -37,6 +37,8 @@ INLINE = {
     "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
     "sup", "time", "tt", "u", "var", "wbr", "br",
 }
+# Icons and controls that may stand inside a line of text without dividing it.
+IN_LINE = {"svg", "button", "select", "object"}
 PARAGRAPHS = {"p", "pre", "blockquote", "td", "dd", "li", "div", "section", "article", "main", "body"}
 # A start tag on the left ends an open element on the right.
 ENDS = {
@@ -56,6 +58,10 @@ CHROME_WORDS = {
 }
 # Names such as has-sidebar or comments-closed tell how a page is laid out, not what an element is.
 LAYOUT_WORDS = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled"}
+# Inside an article a longer name needs more than one such word: "share-price" is
+# about a price.  These words only say what kind of part it is.
+PART_WORDS = {"area", "bar", "block", "box", "button", "buttons", "container", "inner", "links", "list", "posts", "section", "slot", "wrapper"}
+READER_WORDS = {"comment", "comments", "disqus", "replies", "respond"}
 # Text that readers or lawyers wrote is no article even if it is far longer than the article.
 FOREIGN_WORDS = {"comment", "comments", "disqus", "replies", "respond", "cookie", "cookies", "consent", "gdpr"}
 # What a letter in an element with such a name counts for, against one outside.
@@ -81,12 +87,25 @@ TEXTS = StructType(
 )
 
 
-def name_words(value: str) -> set[str]:
-    """Words in class or id names, without names that only describe the layout."""
-    names = ({w.lower() for w in NAME_PARTS.findall(name)} for name in value.split())
+def name_words(value: str, whole: bool = False) -> set[str]:
+    """Words in class or id names, without names that only describe the layout.
+
+    With ``whole`` a name counts only if all its words speak of page chrome, or
+    one of readers' comments.
+    """
+    names = [{w.lower() for w in NAME_PARTS.findall(name)} for name in value.split()]
+    if whole:
+        known = CHROME_WORDS | PART_WORDS
+        names = [n for n in names if {w for w in n if not w.isdigit()} <= known or n & READER_WORDS]
     return set().union(*(words for words in names if not words & LAYOUT_WORDS))
 
 
+def is_doubtful(attrs: str) -> bool:
+    """Whether a part of a class or id name speaks of page chrome."""
+    named = (value for name, *value in ATTRIBUTE.findall(attrs) if name.lower() in ("class", "id"))
+    return any(name_words("".join(value)) & CHROME_WORDS for value in named)
+
+
 def text_worth(tag: str, attrs: str, in_article: bool) -> float:
     """What the text of an element counts for: 1 if nothing speaks against it.
 
@@ -107,7 +126,7 @@ def text_worth(tag: str, attrs: str, in_article: bool) -> float:
         if name == "role" and value.lower() in CHROME_ROLES:
             return 0.0
         if name in ("class", "id"):
-            words = name_words(value)
+            words = name_words(value, whole=in_article)
             if words & CHROME_WORDS and (tag not in NEVER_CHROME or words & {"comment", "comments", "ad", "ads"}):
                 worth = min(worth, FOREIGN_WORTH if words & FOREIGN_WORDS else CHROME_WORTH)
     return worth
@@ -119,6 +138,8 @@ class PageTree:
     def __init__(self, page: str) -> None:
         self.tags, self.parents, self.worth, self.in_link = ["#root"], [0], [1.0], [False]
         self.article = [False]
+        # Elements of an article that go if they are mostly links.
+        self.doubtful: set[int] = set()
         # Pieces of text in page order: (element, block number, text).
         self.pieces: list[tuple[int, int, str]] = []
         self.block = 0
@@ -139,7 +160,8 @@ class PageTree:
             tag = (found["tag"] or found["tag2"] or "").lower()
             if not tag:
                 continue
-            if tag not in INLINE:
+            divides = tag not in INLINE | IN_LINE and (tag in PARAGRAPHS or not any(open_tags[t] for t in IN_LINE))
+            if divides:
                 self.block += 1
             if found["close"] or found["close2"]:
                 self._close(tag, stack, open_tags)
@@ -150,7 +172,7 @@ class PageTree:
                 if tag == "br":
                     self.pieces.append((stack[-1], self.block, " "))
             else:
-                if tag not in INLINE and open_tags["p"]:
+                if divides and open_tags["p"]:
                     self._close("p", stack, open_tags)
                 for other in ENDS.get(tag, ()):
                     if self.tags[stack[-1]] == other:
@@ -162,6 +184,8 @@ class PageTree:
         parent = stack[-1]
         self.article.append(self.article[parent] or tag in ARTICLES)
         self.worth.append(text_worth(tag, attrs, self.article[parent]) if self.worth[parent] else 0.0)
+        if attrs and self.article[parent] and is_doubtful(attrs):
+            self.doubtful.add(len(self.tags))
         self.in_link.append(self.in_link[parent] or tag == "a")
         self.parents.append(parent)
         self.tags.append(tag)
@@ -285,7 +309,7 @@ def main_text(page: str | None) -> str:
         if kept[element] or around[element]:
             continue
         if not around[parent]:
-            kept[element] = kept[parent]
+            kept[element] = kept[parent] and not (element in tree.doubtful and density[element] > MOST_LINKED)
         elif tree.tags[element] in INLINE:
             around[element] = True
         else:

@@ -8,6 +8,8 @@ To spread that join over a cluster, the trie is built once for each of
 ``budget + 1`` bit blocks, with that block first.  Two fingerprints within
 the budget agree in one block at least, so in one of the tries they hang below
 the same block node, and the subtree below each such node is joined on its own.
+A subtree that is too large for one task is divided in the same way once more,
+by blocks of the other bits.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
@@ -35,6 +37,8 @@ LINKS = StructType([StructField("a", LongType()), StructField("b", LongType())])
 
 # Shingle hashes counted, and node pairs walked, at a time: bounds of memory.
 HASHES_AT_ONCE = 1 << 18
+# Fingerprints below one block node from which on they are divided by a second block.
+SUBTREE_FINGERPRINTS = 20_000
 PAIRS_AT_ONCE = 1 << 20
 
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -133,6 +137,45 @@ def join_tries(values: np.ndarray, shared_bits: int, budget: int) -> np.ndarray:
     return labels
 
 
+def _turned(bits: Column, by: int, fixed: int) -> Column:
+    """``bits`` with all but the first ``fixed`` turned left by ``by`` places."""
+    if not by:
+        return bits
+    rest = (1 << BITS - fixed) - 1
+    signed = F.lit(rest if fixed else -1).cast("long")
+    low = bits.bitwiseAND(signed)
+    turned = F.shiftleft(low, by).bitwiseOR(F.shiftrightunsigned(low, BITS - fixed - by)).bitwiseAND(signed)
+    return bits.bitwiseAND(F.lit(~rest if fixed else 0).cast("long")).bitwiseOR(turned)
+
+
+def subtrees(distinct: DataFrame, budget: int = MAX_DIFFERING_BITS) -> DataFrame:
+    """(shared, trie, subtree, doc_id, bits): the fingerprints of each subtree that is joined on its own.
+
+    Those of one subtree have the first ``shared`` bits of ``bits`` in common.
+    """
+    blocks = budget + 1
+    width = BITS // blocks
+    second = (BITS - width) // blocks
+    rows = distinct.where(F.col("doc_id").isNotNull())
+
+    def by_block(rows: DataFrame, fixed: int, step: int, trie: Column) -> DataFrame:
+        tries = F.array(
+            *(F.struct((trie * blocks + n).alias("trie"), _turned(F.col("bits"), n * step, fixed).alias("bits")) for n in range(blocks))
+        )
+        exploded = rows.select("doc_id", F.inline(tries))
+        return exploded.select(
+            F.lit(fixed + step).alias("shared"), "trie", F.shiftrightunsigned("bits", BITS - fixed - step).alias("subtree"), "doc_id", "bits"
+        )
+
+    first = by_block(rows.select("doc_id", F.col("fingerprint").alias("bits")), 0, width, F.lit(0))
+    large = first.groupBy("trie", "subtree").count().where(F.col("count") > SUBTREE_FINGERPRINTS).drop("count")
+    large = materialize(large, "large-subtrees")
+    if large.isEmpty():
+        return first
+    again = by_block(first.join(large, ["trie", "subtree"], "left_semi"), width, second, F.col("trie"))
+    return first.join(large, ["trie", "subtree"], "left_anti").select(*again.columns).unionByName(again)
+
+
 def near_links(distinct: DataFrame, budget: int = MAX_DIFFERING_BITS) -> DataFrame:
     """Links (a, b) that connect all documents of ``distinct`` within ``budget`` bits.
 
@@ -140,40 +183,39 @@ def near_links(distinct: DataFrame, budget: int = MAX_DIFFERING_BITS) -> DataFra
     at most one link for each entry, whatever the number of near pairs in it;
     following the links reaches every document that following the pairs would.
     """
-    blocks = budget + 1
-    width = BITS // blocks
-    bits = F.col("fingerprint")
-    turned = [bits] + [
-        F.shiftleft(bits, n * width).bitwiseOR(F.shiftrightunsigned(bits, BITS - n * width)) for n in range(1, blocks)
-    ]
-    turned = F.explode(F.array(*(F.struct(F.lit(n).alias("block"), b.alias("bits")) for n, b in enumerate(turned))))
-    tries = distinct.where(F.col("doc_id").isNotNull()).select("doc_id", turned.alias("t"))
-    tries = tries.select("doc_id", "t.block", "t.bits")
-    tries = tries.withColumn("subtree", F.shiftrightunsigned("bits", BITS - width))
-    spread = tries.repartition("block", "subtree").sortWithinPartitions("block", "subtree")
-
-    def links(ids: np.ndarray, bits: np.ndarray) -> pa.RecordBatch:
+    place = ["shared", "trie", "subtree"]
+    spread = subtrees(distinct, budget).repartition(*place).sortWithinPartitions(*place)
+
+    def links(shared: int, ids: np.ndarray, bits: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(bits, kind="stable")
-        ids, labels = ids[order], join_tries(bits[order], width, budget)
+        ids, labels = ids[order], join_tries(bits[order], shared, budget)
         linked = np.flatnonzero(labels != np.arange(len(labels)))
         return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[labels[linked]])], names=["a", "b"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Join whole subtrees; the last one of a batch waits for the next batch."""
-        keys, ids, bits = np.zeros((2, 0), np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        """Join whole subtrees; the last one of a batch waits for its end in a later batch."""
+        waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+        def ready() -> Iterator[pa.RecordBatch]:
+            if waiting:
+                keys, ids, bits = (np.concatenate(parts, axis=-1) for parts in zip(*waiting, strict=True))
+                for trie in np.unique(keys[:2], axis=1).T:
+                    own = (keys[:2] == trie[:, None]).all(axis=0)
+                    yield links(int(trie[0]), ids[own], bits[own])
+                waiting.clear()
+
         for batch in batches:
-            columns = {n: batch[n].to_numpy(zero_copy_only=False) for n in batch.schema.names}
-            keys = np.c_[keys, np.stack([columns["block"].astype(np.int64), columns["subtree"]])]
-            ids = np.r_[ids, columns["doc_id"]]
-            bits = np.r_[bits, columns["bits"].astype(np.int64).view(np.uint64)]
-            for block in np.unique(keys[0]):
-                done = (keys[0] == block) & (keys != keys[:, -1:]).any(axis=0)
-                if done.any():
-                    yield links(ids[done], bits[done])
-            waiting = (keys == keys[:, -1:]).all(axis=0)
-            keys, ids, bits = keys[:, waiting], ids[waiting], bits[waiting]
-        if len(ids):
-            yield links(ids, bits)
+            columns = {n: batch[n].to_numpy(zero_copy_only=False).astype(np.int64) for n in batch.schema.names}
+            keys, ids, bits = np.stack([columns[n] for n in place]), columns["doc_id"], columns["bits"].view(np.uint64)
+            if waiting and (waiting[-1][0][:, -1] != keys[:, 0]).any():
+                yield from ready()
+            others = np.flatnonzero((keys != keys[:, -1:]).any(axis=0))
+            start = others[-1] + 1 if len(others) else 0
+            if start:
+                waiting.append((keys[:, :start], ids[:start], bits[:start]))
+                yield from ready()
+            waiting.append((keys[:, start:], ids[start:], bits[start:]))
+        yield from ready()
 
     return spread.mapInArrow(join, LINKS)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from edgelens.llm import decontamination, disclosure, exact_dedup, jobs, main_text, mixing, piece_counts, quality
 from edgelens.llm import simhash, token_store, toxicity
+from edgelens.llm.components import connected
 
 # The last columns have names that the operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, size string, rate string, words string"
@@ -45,7 +46,7 @@ def empty(spark):
 
 def test_exact_duplicates(odd, empty):
     for key_bits in (64, 1):  # with one bit nearly all texts share a hash
-        found = {(r.doc_id, r.text_sha256[:6]): r for r in exact_dedup.exact_duplicates(odd, key_bits, bucket_texts=2).collect()}
+        found = {(r.doc_id, r.text_sha256[:6]): r for r in exact_dedup.exact_duplicates(odd, key_bits).collect()}
         digest = hashlib.sha256(b"One text, twice here").hexdigest()
         assert found[2, digest[:6]].asDict() == {
             "doc_id": 2, "keep_id": 1, "group_size": 2, "kept": False, "text_sha256": digest
@@ -64,9 +65,29 @@ def test_near_duplicates(odd, empty):
     assert simhash.near_duplicates(empty).count() == simhash.keep_one_of_each(empty).count() == 0
 
 
-def test_long_chains_are_one_component(spark):
-    from edgelens.llm.components import connected
+@pytest.mark.parametrize("most", [10**6, 30])
+def test_near_pairs_are_found_across_all_blocks(spark, monkeypatch, most):
+    """Compare all pairs; many fingerprints share a block, and with a low bound those are divided again."""
+    monkeypatch.setattr(simhash, "SUBTREE_FINGERPRINTS", most)
+    chosen = random.Random(7)
+    values = {chosen.getrandbits(64) for _ in range(60)} | {0xABCD << 48 | chosen.getrandbits(48) for _ in range(150)}
+    for value in sorted(values):
+        for bits in (2, 3, 4):
+            values.add(value ^ sum(1 << bit for bit in chosen.sample(range(64), bits)))
+    values = sorted(values)
+    component = list(range(len(values)))
+    for i, a in enumerate(values):
+        for j in range(i):
+            if (a ^ values[j]).bit_count() <= 3 and component[i] != component[j]:
+                old, new = max(component[i], component[j]), min(component[i], component[j])
+                component = [new if c == old else c for c in component]
+    rows = [(n, v - (1 << 64) if v >> 63 else v) for n, v in enumerate(values)]
+    links = simhash.near_links(spark.createDataFrame(rows, "doc_id long, fingerprint long"))
+    roots = {r.node: r.root for r in connected(links).collect()}
+    assert [roots.get(n, n) for n in range(len(values))] == component and len(set(component)) < len(values)
+
 
+def test_long_chains_are_one_component(spark):
     links = spark.range(1, 41).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in connected(links).collect()} == {(n, 1) for n in range(2, 42)}
 
@@ -102,6 +123,27 @@ def test_decontamination(spark, odd, empty):
     assert decontamination.find_contained_items(odd, items.limit(0)).count() == 0
 
 
+def test_contained_items_equal_brute_force(spark):
+    chosen = random.Random(9)
+    texts = [" ".join(chosen.choices("abcd", k=chosen.choice([0, 1, 2, 3, 4, 5, 7, 12, 40]))) for _ in range(120)]
+    items = spark.createDataFrame(list(enumerate(texts[:40])), "item_id long, text string")
+
+    def runs(text, size):
+        words = text.split()
+        return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} if words else set()
+
+    expected = set()
+    for n, text in enumerate(texts):
+        for item, wanted in enumerate(texts[:40]):
+            parts = runs(wanted, min(5, len(wanted.split()) or 1))
+            held = parts & (runs(text, 5) | runs(text, len(wanted.split()) or 1) if len(wanted.split()) < 5 else runs(text, 5))
+            if parts and len(held) >= 0.8 * len(parts):
+                expected.add((n, item))
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)])
+    found = decontamination.find_contained_items(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected) > 100
+
+
 def test_personal_data(spark, odd, empty, tmp_path):
     text = "é jo@x.example.org 10.0.0.1 300.1.1.1 4111 1111 1111 1111 or +1 (202) 555-0100, a@b"
     docs = documents(spark, [(1, text, "a"), (2, None, "a"), (3, "7 " * 50_000, "a")])

@@ -133,3 +133,13 @@ def test_words_written_apart_are_found():
         assert model.strength(text) == 5, text
     for text in ("more on that", "a b c d e f", "an id", None):
         assert model.strength(text) == 0, text
+
+
+def test_articles_keep_parts_whose_names_only_sound_like_chrome():
+    parts = ['<div class="social-history">One</div>', '<section id="menu-of-the-day">Two</section>',
+             '<p class="share-price">Three</p>', '<p class="notice-period">Four</p>']
+    chrome = ['<div class="share-buttons">x</div>', '<div class="ad">x</div>', '<div id="user-comments">x</div>',
+              '<ul class="related-reading"><li><a href="/">x</a></li></ul>', '<p class="cookie-notice">x</p>']
+    line = '<p>An <svg class="icon"><g><path d=""/></g></svg> icon and a <button>x</button> button <select><option>x</select> here</p>'
+    page = f"<body><article><p>{'Long text, with commas. ' * 9}</p>{''.join(parts + chrome)}{line}</article></body>"
+    assert main_text(page).split("\n")[1:] == ["One", "Two", "Three", "Four", "An icon and a button here"]
