@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, ShortType, StructField, StructType
 
 from edgelens.config import materialize
 from edgelens.llm.texts import share_package
@@ -53,7 +53,9 @@ ORDERS = StructType(
         StructField("shelf", IntegerType()),
         StructField("block", LongType()),
         StructField("deleted", BooleanType()),
-        StructField("keys", LONGS),
+        # The 48 bits of each key after those of the shelf: fewer bytes to shuffle.
+        StructField("high", ArrayType(ShortType(), False)),
+        StructField("low", INTS),
         StructField("counts", INTS),
     ]
 )
@@ -83,7 +85,7 @@ SCORES = StructType(
     ]
 )
 
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 8_000_000
 SHELF_TOKENS = 2_000_000
 # Contexts are grouped by the binary length of their count.
 BUCKETS, ESTIMATES = 64, 3
@@ -206,13 +208,14 @@ def key_orders(blocks: DataFrame, shelf_bits: int) -> DataFrame:
                     cuts = np.r_[np.searchsorted(keys, shelves), len(keys)]
                     full = np.flatnonzero(np.diff(cuts))
                     offsets = np.r_[cuts[full], len(keys)].astype(np.int32)
+                    rest = keys << np.uint64(shelf_bits) >> np.uint64(16)
+                    lists = (rest >> np.uint64(32)).astype(np.uint16).view(np.int16), rest.astype(np.uint32).view(np.int32), counts
                     columns = [
                         pa.array(np.full(len(full), is_pair)),
                         pa.array(full.astype(np.int32)),
                         pa.array(np.full(len(full), block["block"].as_py())),
                         pa.array(np.full(len(full), block["deleted"].as_py())),
-                        pa.ListArray.from_arrays(offsets, keys.view(np.int64)),
-                        pa.ListArray.from_arrays(offsets, counts).cast(schema.field("counts").type),
+                        *(pa.ListArray.from_arrays(offsets, x).cast(t) for x, t in zip(lists, schema.types[-3:], strict=True)),
                     ]
                     yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
@@ -234,8 +237,9 @@ def count_keys(orders: DataFrame) -> DataFrame:
 
     def count(shelf: pa.Table) -> pa.Table:
         shelf = shelf.combine_chunks()
-        lists = shelf["keys"].chunk(0)
-        keys, counts = lists.flatten().to_numpy(), shelf["counts"].chunk(0).flatten().to_numpy()
+        lists = shelf["counts"].chunk(0)
+        high, low, counts = (shelf[n].chunk(0).flatten().to_numpy() for n in ("high", "low", "counts"))
+        keys = high.view(np.uint16).astype(np.int64) << 32 | low.view(np.uint32)
         distinct, place = np.unique(keys, return_inverse=True)
         set_aside = np.repeat(shelf["deleted"].to_numpy(), np.diff(lists.offsets.to_numpy()))
         totals = [np.bincount(place, counts * part, len(distinct)).astype(np.int64) for part in (~set_aside, set_aside)]
@@ -320,7 +324,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     is the one under counts of single words, each plus one.
 
     A null text counts as empty: its end is its only token.  Repeated rows count
-    each, rows without a doc_id too.  Words are told apart by 64-bit hashes.
+    each, rows without a doc_id too.  Words and pairs are told apart
+    by hashes; of a billion, a few are taken for another, however large the corpus.
     Without training rows all words are equally likely.  No documents give no rows.
     """
     blocks = materialize(token_blocks(docs, held_out), "token-blocks")
