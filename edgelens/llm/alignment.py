@@ -229,6 +229,8 @@ def aligned_blocks(docs: DataFrame, tokenizer_json: str, piece_model: bytes) ->
                     ids, aligned, chars, number = [], [], 0, number + 1
         if ids:
             yield pack(number, ids, aligned)
+        # The worker process lives on while the executor does other work.
+        chunks.clear()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, BLOCKS)
 
