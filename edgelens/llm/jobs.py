@@ -21,11 +21,13 @@ from edgelens.llm import (
     language_model,
     main_text,
     mixing,
+    phrases,
     piece_counts,
     quality,
     simhash,
     token_store,
     toxicity,
+    word_pieces,
 )
 from edgelens.llm.texts import held_out, share_package
 
@@ -57,6 +59,12 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return piece_counts.count_pieces(table(spark, folder, "documents"), tokenizer_json())
 
 
+def document_word_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Words, pieces and unknown words of every document under the folder's vocabulary, to judge how well it fits."""
+    vocabulary = table(spark, folder, "word_pieces").select("piece").collect()
+    return word_pieces.count_word_pieces(table(spark, folder, "documents"), [row["piece"] for row in vocabulary])
+
+
 def _with_decision(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
@@ -96,6 +104,11 @@ def contained_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_contained_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def benchmark_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items occur word for word in which documents, and how often."""
+    return phrases.find_phrases(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of personal data in every document.
 
