@@ -20,7 +20,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -150,30 +149,40 @@ class AlignedChunks(dict):
         self.lead = len(self.b.encode("a"))
 
     def learn(self, chunks: list[str]) -> None:
-        """Align new chunks, all in one pass: where one ends, tokens of both end."""
-        a_ids = [e.ids for e in self.a.encode_batch(chunks, add_special_tokens=False)]
-        b_ids = [ids[self.lead :] for ids in self.b.encode(["a" + chunk for chunk in chunks], num_threads=1)]
-        whole = []
-        for chunk, a, b in zip(chunks, a_ids, b_ids, strict=True):
-            self[chunk] = None
-            if b"".join(map(self.a_bytes.__getitem__, a)) == chunk.encode() == b"".join(map(self.b_bytes.__getitem__, b)):
-                whole.append((chunk, a, b))
-        if not whole:
+        """Align new chunks, all in one pass: where one ends, tokens of both end.
+
+        If a tokenizer loses a byte, halves are tried until its chunk stands alone.
+        """
+        if self._learn_joined(chunks):
+            return
+        if len(chunks) == 1:
+            self[chunks[0]] = None
             return
-        known, a_ids, b_ids = zip(*whole, strict=True)
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
+        half = len(chunks) // 2
+        self.learn(chunks[:half])
+        self.learn(chunks[half:])
+
+    def _learn_joined(self, chunks: list[str]) -> bool:
+        """Align the text that the chunks make up; False if a tokenizer loses a byte of it."""
+        text = "".join(chunks)
+        a_ids = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        b_ids = self.b.encode("a" + text)[self.lead :]
+        if not b"".join(map(self.a_bytes.__getitem__, a_ids)) == text.encode() == b"".join(map(self.b_bytes.__getitem__, b_ids)):
+            return False
+        a, b = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         written = group_names(a, b, *group_ends(a_ends.tolist(), b_ends.tolist()), self.names)
         # Between two neighbouring ends lies exactly one pair of overlapping tokens.
         ends = np.union1d(a_ends, b_ends)
         pairs = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
-        chunk_ends = np.cumsum([len(chunk.encode()) for chunk in known])
-        links = np.searchsorted(ends, chunk_ends) + 1
-        start = link = 0
-        for chunk, a, b, end in zip(known, a_ids, b_ids, links.tolist(), strict=True):
-            stop = start + len(a) + len(b)
-            self[chunk] = len(a), len(b), "".join(written[start:stop]), pairs[link:end].tobytes()
-            start, link = stop, end
+        pairs = pairs.tobytes()
+        chunk_ends = np.cumsum([len(chunk.encode()) for chunk in chunks])
+        stops = [(np.searchsorted(of, chunk_ends) + 1).tolist() for of in (a_ends, b_ends, ends)]
+        i = j = link = 0
+        for chunk, i_end, j_end, end in zip(chunks, *stops, strict=True):
+            self[chunk] = i_end - i, j_end - j, "".join(written[i + j : i_end + j_end]), pairs[8 * link : 8 * end]
+            i, j, link = i_end, j_end, end
+        return True
 
     def align(self, text: str | None) -> tuple[tuple[int, ...], str, np.ndarray]:
         """(counts as in ``COUNTS``, digest of the groups, pair of each link) of a space and ``text``."""
@@ -181,8 +190,11 @@ class AlignedChunks(dict):
             self.clear()
         chunks = CHUNK.findall(" " + (text or ""))
         unknown = [chunk for chunk in set(chunks) if chunk not in self]
-        if unknown:
-            self.learn(unknown)
+        # White space at the end of a text would run into that of the chunk after it.
+        last = [chunk for chunk in unknown if chunk[-1].isspace()]
+        for together in ([chunk for chunk in unknown if not chunk[-1].isspace()], *([chunk] for chunk in last)):
+            if together:
+                self.learn(together)
         found = list(map(self.__getitem__, chunks))
         for chunk in unknown:
             if len(chunk) > CHUNK_CHARS:
