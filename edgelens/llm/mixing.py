@@ -96,7 +96,7 @@ def mixed_amounts(docs: DataFrame, **targets) -> DataFrame:
 
     ``taken`` is the number of words that the mix takes from the document,
     repeats counted; it is 0, one or two times its size.  A null source is a
-    source of its own.
+    source of its own.  Rows of a source that have no doc_id are taken equally often.
     """
     sized = sized_documents(docs)
     plan = source_plan(sized, **targets).withColumnRenamed("source", "of")
