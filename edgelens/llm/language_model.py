@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, LongType, ShortType, StructField, StructType
 
-from edgelens.config import materialize
+from edgelens.config import PACKED_ROWS, materialize
 from edgelens.llm.texts import share_package
 
 LONGS, INTS = ArrayType(LongType()), ArrayType(IntegerType(), False)
@@ -328,12 +328,15 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     by hashes; of a billion, a few are taken for another, however large the corpus.
     Without training rows all words are equally likely.  No documents give no rows.
     """
-    blocks = materialize(token_blocks(docs, held_out), "token-blocks")
+    # Hashes and places hardly repeat within a block, so a dictionary of them would only take space.
+    plain = PACKED_ROWS | {"parquet.enable.dictionary": "false"}
+    blocks = materialize(token_blocks(docs, held_out), "token-blocks", plain)
     sizes = blocks.select(F.inline(F.arrays_zip("held_out", "n_tokens"))).agg(
         F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.lit(0))
     )
     n_all, tokens = sizes.first()
-    totals = materialize(count_keys(key_orders(blocks, max(1, (n_all // SHELF_TOKENS).bit_length()))), "key-totals")
+    shelf_bits = max(1, (n_all // SHELF_TOKENS).bit_length())
+    totals = materialize(count_keys(key_orders(blocks, shelf_bits)), "key-totals", PACKED_ROWS)
     words = totals.where("not pairs").agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
     deleted_tokens = blocks.where("deleted").select(F.explode("n_tokens").alias("n")).agg(F.sum("n")).first()[0] or 0
 
@@ -345,7 +348,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     answers = totals.drop("distinct")
     aside = blocks.where("deleted")
     asked = answers.where("set_aside").groupBy("asked_by")
-    predicted = materialize(aside.groupBy("block").cogroup(asked).applyInArrow(cases, CASES), "em-cases")
+    predicted = materialize(aside.groupBy("block").cogroup(asked).applyInArrow(cases, CASES), "em-cases", PACKED_ROWS)
     weights = learn_weights(predicted, tokens - deleted_tokens, words)
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from edgelens.config import share_package
+
 # White space as the word rules of this package understand it: the space and
 # the five ASCII control characters from tab to carriage return.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
@@ -44,18 +44,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     return docs.drop(label).join(F.broadcast(chosen), "doc_id")
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where the driver found it.
-
-    On a cluster whose machines don't have that folder the package comes with
-    ``--py-files``; the extra entry then does nothing.
-    """
-    settings = spark.sparkContext.environment
-    known = settings.get("PYTHONPATH", "").split(os.pathsep)
-    own = str(Path(__file__).resolve().parents[2])
-    settings["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(p for p in [*known, own] if p))
-
-
 def map_batches(
     df: DataFrame, schema: StructType, batch_rows: Callable[[dict[str, list]], dict[str, list]]
 ) -> DataFrame:

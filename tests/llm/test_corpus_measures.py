@@ -14,9 +14,11 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from edgelens.config import PACKED_ROWS, materialize
 from edgelens.llm import alignment, filter_audit, jobs, language_model
 
 SCHEMA = "doc_id long, text string, lang string, part string, failed string, block string, deleted string, held_out string"
@@ -175,3 +177,34 @@ def test_weights_maximise_the_likelihood(spark):
     grid = [(x / 20, y / 20, 1 - (x + y) / 20) for x in range(1, 20) for y in range(1, 20 - x)]
     found = weights[:, language_model.bucket(np.array([4]))[0]]
     assert found.sum() == pytest.approx(1) and likelihood(found) > max(map(likelihood, grid)) - 0.5
+
+
+def test_packed_rows_are_read_a_few_at_a_time(spark):
+    packed = spark.range(0, 12, 1, 1).selectExpr("id", "transform(sequence(1, 600000), n -> xxhash64(id, n)) as words")
+    stored = materialize(packed, "packed-rows", PACKED_ROWS)
+    groups = []
+    for path in stored.inputFiles():
+        file = pq.ParquetFile(path.removeprefix("file://")).metadata
+        groups += [file.row_group(n).num_rows for n in range(file.num_row_groups)]
+    assert sum(groups) == 12 and max(groups) <= 2
+
+
+@pytest.mark.parametrize("operator", ["language model"])
+def test_blocks_of_documents_are_stored_as_packed_rows(spark, monkeypatch, operator):
+    stored = {}
+
+    def noted(df, purpose, options=None):
+        stored[purpose] = options or {}
+        return materialize(df, purpose, options)
+
+    docs = spark.createDataFrame([(n, f"some text {n}") for n in range(20)], "doc_id long, text string")
+    if operator == "alignment":
+        monkeypatch.setattr(alignment, "materialize", noted)
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL_FILE), "rb") as file:
+            alignment.align_tokenizers(docs, jobs.tokenizer_json(), file.read())
+        packed = ["aligned-blocks"]
+    else:
+        monkeypatch.setattr(language_model, "materialize", noted)
+        language_model.score_documents(docs, F.lit(False))
+        packed = ["token-blocks", "key-totals", "em-cases"]
+    assert all(PACKED_ROWS.items() <= stored[purpose].items() for purpose in packed)
