@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from edgelens.config import materialize
+from edgelens.config import PACKED_ROWS, materialize
 from edgelens.llm.piece_counts import byte_alphabet
 from edgelens.llm.texts import share_package
 
@@ -269,7 +269,7 @@ def align_tokenizers(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -
     tokens: zeros and an empty digest.  Repeated rows count each; rows without
     a doc_id are kept.  No documents give no rows.
     """
-    blocks = materialize(aligned_blocks(docs, tokenizer_json, piece_model), "aligned-blocks")
+    blocks = materialize(aligned_blocks(docs, tokenizer_json, piece_model), "aligned-blocks", PACKED_ROWS)
     totals = materialize(pair_counts(blocks), "token-pairs")
     asked = blocks.select(F.col("block").alias("asked_by"), F.posexplode("pairs").alias("place", "pair"))
     answers = asked.join(totals, "pair").select("asked_by", "place", "count", "best")

@@ -189,7 +189,7 @@ def test_packed_rows_are_read_a_few_at_a_time(spark):
     assert sum(groups) == 12 and max(groups) <= 2
 
 
-@pytest.mark.parametrize("operator", ["language model"])
+@pytest.mark.parametrize("operator", ["language model", "alignment"])
 def test_blocks_of_documents_are_stored_as_packed_rows(spark, monkeypatch, operator):
     stored = {}
 
