@@ -44,6 +44,23 @@ def test_heavy_networks_equal_brute_force(spark):
     assert networks.heavy_networks(table.limit(0)).count() == 0
 
 
+def test_heavy_networks_need_no_hash_table_per_prefix_length(spark):
+    table = spark.createDataFrame([("a", "h", 1)] * 5, "domain string, hour string, ip_number long")
+    plan = networks.heavy_networks(table)._jdf.queryExecution().sparkPlan().toString()
+    # Two steps each to count addresses (also for the totals), add up totals and collect the result.
+    assert plan.count("HashAggregate") <= 8
+
+
+def test_heavy_networks_larger_than_a_batch(spark):
+    rows = spark.range(30_000).selectExpr("'a' domain", "'h' hour", "id + (9L << 24) ip_number")
+    found = networks.heavy_networks(rows.union(rows.selectExpr("'b'", "hour", "ip_number"))).collect()
+    for domain in "ab":
+        of = [row for row in found if row.domain == domain]
+        # 512 addresses are the first to be a hundredth of 30,000; the last 304 pass on up to 8 bits.
+        assert sorted(row.own_requests for row in of) == [304] + [512] * 58
+        assert all(row.domain_requests == 30_000 for row in of)
+
+
 def test_frequent_paths_equal_brute_force(spark):
     chosen = random.Random(8)
     views = []
