@@ -31,36 +31,50 @@ from pyspark.sql import functions as F
 OTHER = "Other"
 
 
-def client_labels(agent: Column) -> Column:
-    """``struct<browser, os>`` for a user-agent column."""
-    u = F.upper(agent)
-    open_at = F.instr(u, "(")
-    close_at = F.instr(u, ")")
-    has_inner = close_at > open_at + F.lit(1)
-    inner = F.substring(u, open_at + F.lit(1), close_at - open_at - F.lit(2))
-    parts = F.split(F.regexp_replace(inner, r";+\z", ""), ";")
-    words = F.split(F.regexp_replace(u, r" +\z", ""), " ")
-    n_words = F.size(words)
-    last_word = F.get(words, n_words - F.lit(1))
-
+def agent_rule(upper: Column) -> Column:
+    """``struct<_parts, _words, _rule>`` of an upper-cased agent; without an inner part rule 7 applies."""
+    open_at = F.instr(upper, "(")
+    close_at = F.instr(upper, ")")
+    has_inner = F.coalesce(close_at > open_at + F.lit(1), F.lit(False))
+    inner = F.substring(upper, open_at + F.lit(1), close_at - open_at - F.lit(2))
     rule = (
-        F.when(u.contains("MSIE"), 1)
-        .when(u.contains("FIREFOX") & ~u.contains("NAVIGATOR"), 2)
-        .when(u.contains("OPERA"), 3)
-        .when(u.contains("SAFARI") & ~u.contains("CHROME"), 4)
-        .when(u.contains("CHROME"), 5)
-        .when(u.contains("NAVIGATOR"), 6)
+        F.when(~has_inner, 7)
+        .when(upper.contains("MSIE"), 1)
+        .when(upper.contains("FIREFOX") & ~upper.contains("NAVIGATOR"), 2)
+        .when(upper.contains("OPERA"), 3)
+        .when(upper.contains("SAFARI") & ~upper.contains("CHROME"), 4)
+        .when(upper.contains("CHROME"), 5)
+        .when(upper.contains("NAVIGATOR"), 6)
         .otherwise(7)
     )
+    return F.struct(
+        F.split(F.rtrim(inner, F.lit(";")), ";").alias("_parts"),
+        F.split(F.rtrim(upper), " ").alias("_words"),
+        rule.alias("_rule"),
+    )
+
+
+def rule_labels(parts: Column, words: Column, rule: Column) -> Column:
+    """``struct<browser, os>`` that the rule takes from the parts and words."""
+    n_words = F.size(words)
     browser = (
         F.when(rule == 1, F.get(parts, 1))
         .when(rule == 3, F.get(words, 0))
         .when(rule == 5, F.get(words, n_words - F.lit(2)))
-        .when(rule.isin(2, 4, 6), last_word)
+        .when(rule != 7, F.get(words, n_words - F.lit(1)))
     )
     os = F.when(rule == 3, F.get(parts, 0)).when(rule != 7, F.get(parts, 2))
-    known = agent.isNotNull() & has_inner & browser.isNotNull() & os.isNotNull()
+    known = browser.isNotNull() & os.isNotNull()
     return F.struct(
         F.when(known, F.trim(browser)).otherwise(F.lit(OTHER)).alias("browser"),
         F.when(known, F.trim(os)).otherwise(F.lit(OTHER)).alias("os"),
     )
+
+
+def client_labels(agent: Column) -> Column:
+    """``struct<browser, os>`` for a user-agent column.
+
+    For many rows ``operators.enrich.add_client`` is faster: it computes each step once.
+    """
+    found = agent_rule(F.upper(agent))
+    return rule_labels(*(found.getField(name) for name in ("_parts", "_words", "_rule")))

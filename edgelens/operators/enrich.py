@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgelens.functions.user_agent import client_labels as client_label_expr
+from edgelens.functions.user_agent import agent_rule, rule_labels
 from edgelens.schemas import POSITION
 
 ENRICHED_COLUMNS = POSITION + [
@@ -24,11 +24,16 @@ ENRICHED_COLUMNS = POSITION + [
 
 
 def add_client(df: DataFrame, agent_col: str = "user_agent") -> DataFrame:
-    """Add ``browser`` and ``os`` labels classified from the user agent."""
-    labels = client_label_expr(F.col(agent_col))
-    return df.withColumn("_client", labels).withColumn("browser", F.col("_client.browser")).withColumn(
-        "os", F.col("_client.os")
-    ).drop("_client")
+    """Add ``browser`` and ``os`` labels classified from the user agent.
+
+    Each step is emitted through a one-row generator.  As one expression,
+    every use of the upper-cased agent would be computed anew, dozens of times a row.
+    """
+    kept = [c for c in df.columns if c not in ("browser", "os")]
+    steps = df.select("*", F.inline(F.array(F.struct(F.upper(F.col(agent_col)).alias("_agent")))))
+    steps = steps.select("*", F.inline(F.array(agent_rule(F.col("_agent")))))
+    labels = rule_labels(F.col("_parts"), F.col("_words"), F.col("_rule"))
+    return steps.select(*kept, F.inline(F.array(labels)))
 
 
 def client_labels(requests: DataFrame) -> DataFrame:

@@ -342,7 +342,8 @@ def all_minute_reports(enriched: DataFrame, owner_dim: DataFrame) -> DataFrame:
         ]
     )
     return (
-        owned.select("minute", "requests", F.inline(F.array_compact(shares)))
+        owned.select("minute", "requests", F.inline(shares))
+        .where(F.col("report").isNotNull())
         .groupBy("report", *_KEYS, "minute")
         .agg(F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
         .withColumn("day", _day_of())

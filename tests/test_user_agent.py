@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgelens.functions.user_agent import client_labels
+from edgelens.operators.enrich import add_client
 
 CASES = [
     ("Testzilla/1.2 (sample; MSIE 77.5b; Windows NT 99.2; Desk)", "MSIE 77.5B", "WINDOWS NT 99.2"),
@@ -63,3 +64,10 @@ def test_no_python_udf_in_plan(spark):
     df = spark.createDataFrame([(c[0],) for c in CASES], "ua string").select(client_labels(F.col("ua")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_each_step_is_computed_once(spark):
+    agents = spark.createDataFrame([(i, case[0]) for i, case in enumerate(CASES)], "i int, user_agent string")
+    labelled = add_client(agents)
+    assert [tuple(row)[2:] for row in labelled.orderBy("i").collect()] == [tuple(case[1:]) for case in CASES]
+    assert labelled._jdf.queryExecution().optimizedPlan().toString().lower().count("upper(") == 1
