@@ -67,6 +67,13 @@ CHUNK = re.compile(rf"[{SPACES}]++(?:[^{SPACES}]++(?:\r[{SPACES}]*+)?)*+")
 REMEMBERED_CHUNKS = 250_000
 CHUNK_CHARS = 48
 
+# Texts are aligned in groups of about this size, and their new chunks this many at once.
+GROUP_CHARS = 200_000
+LEARNED_AT_ONCE = 2_000
+
+# A text without tokens.
+NOTHING = (0, 0, 0, 0), "", np.zeros(0, np.int64)
+
 
 def matching_runs(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
     """(i, j, run, i_end, j_end) from the increasing offsets at which tokens end.
@@ -128,6 +135,7 @@ class AlignedChunks(dict):
 
     def __init__(self, tokenizer_json: str, piece_model: bytes) -> None:
         super().__init__()
+        self.met_again: set[str] = set()
         self.a = Tokenizer.from_str(tokenizer_json)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
@@ -173,7 +181,8 @@ class AlignedChunks(dict):
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         written = group_names(a, b, *group_ends(a_ends.tolist(), b_ends.tolist()), self.names)
         # Between two neighbouring ends lies exactly one pair of overlapping tokens.
-        ends = np.union1d(a_ends, b_ends)
+        ends = np.sort(np.r_[a_ends, b_ends], kind="stable")
+        ends = ends[np.r_[True, ends[1:] != ends[:-1]]]
         pairs = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
         pairs = pairs.tobytes()
         chunk_ends = np.cumsum([len(chunk.encode()) for chunk in chunks])
@@ -184,29 +193,48 @@ class AlignedChunks(dict):
             i, j, link = i_end, j_end, end
         return True
 
-    def align(self, text: str | None) -> tuple[tuple[int, ...], str, np.ndarray]:
-        """(counts as in ``COUNTS``, digest of the groups, pair of each link) of a space and ``text``."""
-        if len(self) >= REMEMBERED_CHUNKS:
-            self.clear()
-        chunks = CHUNK.findall(" " + (text or ""))
-        unknown = [chunk for chunk in set(chunks) if chunk not in self]
+    def align(self, texts: list[str | None]) -> list[tuple[tuple[int, ...], str, np.ndarray]]:
+        """For each text (counts as in ``COUNTS``, digest of the groups, pair of each link) of a space and it."""
+        cut = [CHUNK.findall(" " + (text or "")) for text in texts]
+        chunks = set().union(*cut)
+        unknown = [chunk for chunk in chunks if chunk not in self]
+        self.met_again.update(chunks.difference(unknown))
         # White space at the end of a text would run into that of the chunk after it.
         last = [chunk for chunk in unknown if chunk[-1].isspace()]
-        for together in ([chunk for chunk in unknown if not chunk[-1].isspace()], *([chunk] for chunk in last)):
-            if together:
-                self.learn(together)
-        found = list(map(self.__getitem__, chunks))
+        inner = [chunk for chunk in unknown if not chunk[-1].isspace()] if last else unknown
+        for start in range(0, len(inner), LEARNED_AT_ONCE):
+            self.learn(inner[start : start + LEARNED_AT_ONCE])
+        for chunk in last:
+            self.learn([chunk])
+        aligned = [self._joined(chunks) if text else NOTHING for text, chunks in zip(texts, cut, strict=True)]
         for chunk in unknown:
             if len(chunk) > CHUNK_CHARS:
                 del self[chunk]
-        if not text or None in found:
-            return (0, 0, 0, 0), "", np.zeros(0, np.int64)
+        if len(self) >= REMEMBERED_CHUNKS:
+            self.forget()
+        return aligned
+
+    def _joined(self, chunks: list[str]) -> tuple[tuple[int, ...], str, np.ndarray]:
+        found = list(map(self.__getitem__, chunks))
+        if None in found:
+            return NOTHING
         n_a, n_b, groups, pairs = zip(*found, strict=True)
         digest = hashlib.sha256("".join(groups)[:-1].encode()).hexdigest()
         pairs = np.frombuffer(b"".join(pairs), np.int64)
         n_a, n_b = sum(n_a), sum(n_b)
         return (n_a, n_b, n_a + n_b - len(pairs), len(pairs)), digest, pairs
 
+    def forget(self) -> None:
+        """Keep the chunks that came again since the last time, unless they fill half the memory."""
+        kept = {chunk: self[chunk] for chunk in self.met_again if chunk in self}
+        self.clear()
+        if 2 * len(kept) < REMEMBERED_CHUNKS:
+            self.update(kept)
+
+    def clear(self) -> None:
+        super().clear()
+        self.met_again.clear()
+
 
 @lru_cache(maxsize=1)
 def aligned_chunks(tokenizer_json: str, piece_model: bytes) -> AlignedChunks:
@@ -229,20 +257,22 @@ def aligned_blocks(docs: DataFrame, tokenizer_json: str, piece_model: bytes) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks, number = aligned_chunks(*models.value), TaskContext.get().partitionId() << 32
-        ids, aligned, chars = [], [], 0
+        ids, aligned, texts, waiting, chars = [], [], [], 0, 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                text = text.as_py()
                 ids.append(doc_id)
-                aligned.append(chunks.align(text))
-                chars += len(text or "")
+                texts.append(text.as_py())
+                waiting += len(texts[-1] or "")
+                if waiting >= GROUP_CHARS:
+                    aligned += chunks.align(texts)
+                    texts, waiting, chars = [], 0, chars + waiting
                 if chars >= BLOCK_CHARS:
                     yield pack(number, ids, aligned)
                     ids, aligned, chars, number = [], [], 0, number + 1
         if ids:
-            yield pack(number, ids, aligned)
+            yield pack(number, ids, aligned + chunks.align(texts))
         # The worker process lives on while the executor does other work.
-        chunks.clear()
+        chunks.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, BLOCKS)
 

@@ -189,6 +189,21 @@ def test_packed_rows_are_read_a_few_at_a_time(spark):
     assert sum(groups) == 12 and max(groups) <= 2
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+def test_alignment_remembers_words_that_come_again(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL_FILE), "rb") as file:
+        chunks = alignment.AlignedChunks(jobs.tokenizer_json(), file.read())
+    monkeypatch.setattr(alignment, "REMEMBERED_CHUNKS", 40)
+    learned = []
+    monkeypatch.setattr(chunks, "learn", lambda new, learn=chunks.learn: (learned.extend(new), learn(new)))
+    texts = [f"often {' '.join(f'once{i}x{n}' for n in range(9))} \r" for i in range(30)]
+    one_by_one = [chunks.align([text])[0] for text in texts]
+    assert learned.count(" often") == 1 and len(chunks) <= 50
+    chunks.clear()
+    together = chunks.align([*texts, None, ""])
+    assert [found[:2] for found in together] == [*(found[:2] for found in one_by_one), *[((0, 0, 0, 0), "")] * 2]
+
+
 @pytest.mark.parametrize("operator", ["language model", "alignment"])
 def test_blocks_of_documents_are_stored_as_packed_rows(spark, monkeypatch, operator):
     stored = {}
