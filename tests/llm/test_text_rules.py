@@ -9,12 +9,14 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+from edgelens.llm import token_store
 from edgelens.llm.jobs import tokenizer_json
 from edgelens.llm.main_text import main_text
 from edgelens.llm.piece_counts import counter_of, vocabulary_pieces
@@ -85,6 +87,32 @@ def test_chunks_have_the_ids_of_the_whole_text(parts):
     assert np.frombuffer(chunk_ids(content).encode(text), "<u4").tolist() == expected
 
 
+PARTS = ["the", "Ab", "été", " ", " ", " ", "  ", "\n", "\t", "'s", ",", "!!", "12", "<|endoftext|>", "漢字", "\r\n", "\u00a0", "x."]
+
+
+@needs_tokenizer
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from(PARTS)).map("".join), min_size=1, max_size=5))
+def test_texts_encoded_together_have_their_own_ids(texts):
+    known = chunk_ids(tokenizer_json())
+    ids, ends = known.encode_all(pa.array(texts, pa.string()))
+    found = [part.tolist() for part in np.split(ids, ends)]
+    assert found == [*(known.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts), []]
+
+
+@needs_tokenizer
+def test_words_that_come_again_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_store, "REMEMBERED_WORDS", 8)
+    known, asked = token_store.ChunkIds(tokenizer_json()), []
+    encode = known.letters_only
+    monkeypatch.setattr(known, "letters_only", lambda text: asked.append(text) or encode(text))
+    for new in ("one two three", "four five six", "seven eight nine", "ten eleven twelve"):
+        known.encode_all(pa.array([f"- again, {new}", f"- again. {new}! (again) again"]))
+    assert asked.count(" again") == 1 and len(asked) == 13 and len(known.words) <= 8
+    known.encode_all(pa.array(["- " + "long" * 100]))
+    assert max(map(len, known.words.to_pylist())) < 10
+
+
 @given(st.text(alphabet="aB \t é,", max_size=40))
 def test_fingerprint_is_the_majority_of_the_shingle_hashes(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", text.encode().lower())
