@@ -51,6 +51,9 @@ EDGES = re.compile(r"^[^\w@$!|+(€]+|(?<![^\w@$€])[^\w@$€]++$|(?<=\w)([^\w]
 PLAIN = re.compile(r"[^\W\d_]+")
 LONG_RUN = re.compile(r"(.)\1\1+")
 DOUBLED = re.compile(r"([^\W\d_])\1")
+RUN = re.compile(r"(.)\1+")
+# Marks that often follow a word and never disguise its last letter.
+MARKS = frozenset(".,;:?!)\"'")
 # How often a letter is doubled that should not be, at a guess.
 WRONGLY_DOUBLED = math.log(0.1)
 
@@ -65,15 +68,22 @@ SPLIT_WORDS = 0.01
 # A stem is evidence if it occurs in so many toxic documents of the sample.
 LEAST_DOCUMENTS = 3
 REMEMBERED_WORDS = 150_000
+# Letters whose triples are counted at a time.
+COUNTED_LETTERS = 1 << 20
 
 
 def _count_letters(texts: list[str | None]) -> np.ndarray:
     """How often each three letters follow each other in ``texts``."""
     total = np.zeros(SIZE**3, np.int64)
+    triples, size = [], 0
     for text in texts:
         codes = CODES[np.frombuffer(f"  {text or ''} ".encode("utf-32-le"), np.uint32)].astype(np.int32)
-        total += np.bincount((codes[:-2] * SIZE + codes[1:-1]) * SIZE + codes[2:], minlength=SIZE**3)
-    return total
+        triples.append((codes[:-2] * SIZE + codes[1:-1]) * SIZE + codes[2:])
+        size += len(codes)
+        if size >= COUNTED_LETTERS:
+            total += np.bincount(np.concatenate(triples), minlength=SIZE**3)
+            triples, size = [], 0
+    return total + np.bincount(np.concatenate(triples), minlength=SIZE**3) if triples else total
 
 
 def letter_triples(docs: DataFrame) -> np.ndarray:
@@ -103,9 +113,14 @@ class Channel:
     log_p: np.ndarray
     # The same numbers in one list, which is faster to look up one by one.
     flat: list[float] = field(init=False, repr=False)
+    # For a letter between two others: 1 if it is likelier twice than once, when written twice and more often.
+    twice: tuple[bytes, bytes] = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
         self.flat = self.log_p.ravel().tolist()
+        same = np.arange(SIZE)
+        doubled = self.log_p[:, same, same][:, :, None] + self.log_p[same, same]
+        self.twice = ((doubled > self.log_p + WRONGLY_DOUBLED).tobytes(), (doubled > self.log_p).tobytes())
 
     @classmethod
     def of(cls, triples: np.ndarray) -> Channel:
@@ -114,6 +129,9 @@ class Channel:
 
     def restore(self, token: str) -> str:
         """The word behind a lower-case token; '' if no letter is in it."""
+        word = token[:-1] if token[-1:] in MARKS else token
+        if word.isalpha():
+            return self.decode(word)
         if PLAIN.fullmatch(token) and not DOUBLED.search(token):
             return token
         # Runs are cut to three, which stand for any longer run.
@@ -131,6 +149,8 @@ class Channel:
         space for a space or for nothing.  Letters that the model does not know
         stand for themselves.
         """
+        if token.isalpha():
+            return RUN.sub(self._once_or_twice, token)
         log_p = self.flat
         # Best path for each last two letters; its word is a chain (earlier part, last letters).
         paths = {(0, 0): (0.0, None)}
@@ -172,6 +192,18 @@ class Channel:
             parts.append(letters)
         return "".join(reversed(parts))
 
+    def _once_or_twice(self, run: re.Match[str]) -> str:
+        """What a repeated letter stands for on the most likely path through a word of letters only.
+
+        A letter's chance depends on the two before it, so paths that part at a
+        run meet again at the next letter: the neighbours decide each run alone.
+        """
+        word, start, end = run.string, run.start(), run.end()
+        before = LETTERS.get(word[start - 1], 0) if start else 0
+        after = LETTERS.get(word[end], 0) if end < len(word) else 0
+        twice = self.twice[end - start > 2][(before * SIZE + LETTERS.get(run[1], 0)) * SIZE + after]
+        return run[1] * (1 + twice)
+
     def restore_words(self, token: str) -> list[str]:
         """The words that a token may be: several if it is letters written apart, or if a letter is doubled."""
         if " " in token:
@@ -184,13 +216,19 @@ class Channel:
         return self._log_probability("".join(parts)) + math.log(SPLIT_WORDS) > self._log_probability(" ".join(parts))
 
     def _log_probability(self, text: str) -> float:
-        codes = [0, 0, *(LETTERS.get(c, 0) for c in text), 0]
-        return sum(self.log_p[abc] for abc in zip(codes, codes[1:], codes[2:], strict=False))
+        log_p, a, b, total = self.flat, 0, 0, 0.0
+        for c in (*[LETTERS.get(letter, 0) for letter in text], 0):
+            total += log_p[(a * SIZE + b) * SIZE + c]
+            a, b = b, c
+        return total
 
 
 def tokens(text: str | None) -> set[str]:
     """Lower-case tokens of a text; letters written apart are tokens as well, put together and with their spaces."""
-    words = (text or "").lower().split()
+    return _tokens_of((text or "").lower().split())
+
+
+def _tokens_of(words: list[str]) -> set[str]:
     found = set(words)
     single = [i for i, word in enumerate(words) if len(word) == 1]
     start = 0
@@ -227,38 +265,54 @@ class ToxicityModel:
     # What a part of a telling word may begin with, and the first letters of such words.
     openings: set[str] = field(init=False, repr=False)
     heads: set[str] = field(init=False, repr=False)
+    # The first letters of words put together that are telling or may become so with more words.
+    begun: set[str] = field(init=False, repr=False)
+    # The strongest evidence of a beginning or of a shorter one, for single words and for words put together.
+    beginnings: dict[str, float] = field(init=False, repr=False)
+    joined_beginnings: dict[str, float] = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
         words = {word.rstrip("-") for word, strength in self.evidence.items() if strength > 0}
         self.openings = {word[:n] for word in words for n in range(1, len(word))}
         self.heads = {word[: JOINED_STEMS[0]] for word in words}
+        self.begun = self.heads | {word[: JOINED_STEMS[0]] for word in self.openings}
+        self.beginnings, self.joined_beginnings = self._strongest_up_to(STEMS), self._strongest_up_to(JOINED_STEMS)
+
+    def _strongest_up_to(self, lengths: tuple[int, ...]) -> dict[str, float]:
+        evidence = self.evidence
+        ends = [stem[:-1] for stem in evidence if stem.endswith("-") and len(stem) - 1 in lengths]
+        return {word: max(evidence.get(word[:n] + "-", 0.0) for n in lengths if n <= len(word)) for word in ends}
 
     def strength_of_parts(self, words: list[str], strongest: float = 0.0) -> float:
         """The strongest evidence of a word that is split over several of ``words``, at least ``strongest``."""
-        openings, heads, evidence = self.openings, self.heads, self.evidence
-        for start, whole in enumerate(words):
-            if whole not in openings:
-                continue
-            end = start + 1
+        openings, heads, begun = self.openings, self.heads, self.begun
+        whole_words, beginnings = self.evidence.get, self.joined_beginnings.get
+        pairs = enumerate(zip(words, words[1:], strict=False))
+        for start in [n for n, (a, b) in pairs if a in openings and (a + b)[: JOINED_STEMS[0]] in begun]:
+            whole, end = words[start], start + 1
             while whole in openings and end < len(words):
                 whole += words[end]
                 end += 1
                 if whole[: JOINED_STEMS[0]] not in heads:
                     continue
-                found = max(evidence.get(s, 0.0) for s in (whole, *(whole[:n] + "-" for n in JOINED_STEMS if len(whole) >= n)))
+                found = max(whole_words(whole, 0.0), beginnings(whole[:6]) or beginnings(whole[:5]) or 0.0)
                 if found > strongest and self.channel.is_one_word(words[start:end]):
                     strongest = found
         return strongest
 
     def _strength_of_token(self, token: str) -> float:
         words = self.channel.restore_words(token)
-        found = max((self.evidence.get(s, 0.0) for word in words for s in stems(word)), default=0.0)
+        found, beginnings = 0.0, self.beginnings.get
+        for word in words:
+            start = beginnings(word[:6]) or beginnings(word[:5]) or beginnings(word[:4]) or beginnings(word[:3]) or 0.0
+            found = max(found, start, self.evidence.get(word, 0.0))
         return self.strength_of_parts(list("".join(words)), found) if " " in token else found
 
     def strength(self, text: str | None) -> float:
         """The strongest evidence of any word in the text; 0 if there is none."""
-        known, strongest = self.known, self.strength_of_parts((text or "").lower().split())
-        for token in tokens(text):
+        words = (text or "").lower().split()
+        known, strongest = self.known, 0.0
+        for token in _tokens_of(words):
             found = known.get(token)
             if found is None:
                 found = self._strength_of_token(token)
@@ -267,7 +321,7 @@ class ToxicityModel:
                 known[token] = found
             if found > strongest:
                 strongest = found
-        return strongest
+        return self.strength_of_parts(words, strongest)
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-self.slope * (self.strength(text) - self.middle))))

@@ -61,6 +61,19 @@ def test_decoding_finds_the_likeliest_of_all_readings():
         assert totals[channel.decode(token)] == pytest.approx(max(totals.values())), token
 
 
+def test_repeated_letters_are_the_likeliest_of_all_readings():
+    channel = Channel.of(_count_letters(["you are an idiot and a loser", "the moron said so", "all better letters"] * 20))
+    chosen = random.Random(4)
+    for _ in range(300):
+        # Made-up stretched words; the model does not know the Cyrillic letter.
+        token = "".join(letter * chosen.choice((1, 1, 2, 3)) for letter in chosen.choices("aelmotrд", k=chosen.randint(1, 8)))
+        totals = {}
+        for word, price in readings(token).items():
+            codes = [0, 0, *(LETTERS.get(c, 0) for c in word), 0]
+            totals[word] = price + sum(channel.log_p[abc] for abc in zip(codes, codes[1:], codes[2:], strict=False))
+        assert totals[channel.decode(token)] == pytest.approx(max(totals.values())), token
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_targets_equal_repeated_sharing(spark, seed):
     chosen = random.Random(seed)

@@ -163,6 +163,16 @@ def test_words_written_apart_are_found():
         assert model.strength(text) == 0, text
 
 
+def test_parts_are_weighed_only_if_they_could_tell_more(monkeypatch):
+    channel = Channel.of(_count_letters(["such a moron said so", "an idiot"] * 20))
+    model, weighed = ToxicityModel(channel, {"moron": 5.0, "moron-": 5.0, "idiot": 6.0}), []
+    is_one_word = Channel.is_one_word
+    monkeypatch.setattr(Channel, "is_one_word", lambda self, parts: weighed.append(parts) or is_one_word(self, parts))
+    # Made-up insults.
+    assert model.strength("two mo rons and a moron") == 5 and not weighed
+    assert model.strength("an id iot and a moron") == 6 and weighed == [["id", "iot"]]
+
+
 def test_articles_keep_parts_whose_names_only_sound_like_chrome():
     parts = ['<div class="social-history">One</div>', '<section id="menu-of-the-day">Two</section>',
              '<p class="share-price">Three</p>', '<p class="notice-period">Four</p>']
